@@ -201,3 +201,31 @@ def open_board(board: DataFrame, order: str = "priority", limit: int | None = 50
     if limit is None:
         return ranked(rows, spec).select("rank", *BOARD_COLUMNS)
     return top_k(rows, spec, limit).select("rank", *BOARD_COLUMNS)
+
+
+def incremental_refresh(
+    stored: DataFrame,
+    before: dict[str, DataFrame],
+    after: dict[str, DataFrame],
+    changed: dict[str, DataFrame],
+) -> DataFrame:
+    """The stored board updated for a set of source changes; equals a full rebuild.
+
+    `before` and `after` hold `incidents` and `assignments` of the two states
+    (the incidents' account and the links decide who is affected); `after` also
+    holds current `accounts` and `technicians`. `changed` holds the changed keys:
+    `incidents` (incident_id), `accounts` (account_id), `technicians`
+    (technician_id) and `assignments` (incident_id of changed links).
+    """
+    affected = affected_incidents(
+        changed["incidents"],
+        changed["accounts"],
+        changed["technicians"],
+        changed["assignments"],
+        [before["incidents"], after["incidents"]],
+        [before["assignments"], after["assignments"]],
+    )
+    rebuilt = board_for(
+        affected, after["incidents"], after["accounts"], after["technicians"], after["assignments"]
+    )
+    return refresh_board(stored, affected, rebuilt)

@@ -137,3 +137,15 @@ ENTITY_LOGS = {
     "order": ("order_log", "order_id"),
     "technician": ("technician_log", "technician_id"),
 }
+
+# Newest raw incident version per key, as a stream keeps it between batches.
+INCIDENT_VERSIONS = StructType([f for f in INCIDENT_LOG.fields if f.name != "landed_at"])
+
+EXECUTIVE_SUMMARY = StructType(
+    [
+        StructField("total_open_incidents", L, True),
+        StructField("open_p1_incidents", L, True),
+        StructField("orders_in_provisioning", L, True),
+        StructField("available_technicians", L, True),
+    ]
+)

@@ -1,0 +1,70 @@
+"""Tables published once per micro-batch, safe to replay.
+
+Parquet has no in-place update, so a stream that maintains a table writes each
+new state to a fresh folder and then records it in a small commit table
+(`_commits`). Readers take the newest committed version. A micro-batch that is
+replayed after a failure writes a new folder for the same version and commits
+it again, so readers never see a half-written state and nothing is applied
+twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+
+COMMITS = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("path", StringType(), False),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.commits_path = f"{self.root}/_commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def latest_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest committed version (below `before`, if given)."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        row = commits.orderBy(F.col("version").desc(), F.col("committed_at").desc()).select(
+            "path"
+        ).first()
+        return None if row is None else row["path"]
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest committed state (below `before`), or an empty table."""
+        path = self.latest_path(before)
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def publish(self, df: DataFrame, version: int) -> str:
+        """Write `df` as `version` to a new folder, then commit it."""
+        path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
+        commit = self.spark.createDataFrame([(version, path)], "version bigint, path string")
+        commit.select(
+            "version", "path", F.current_timestamp().alias("committed_at")
+        ).write.mode("append").parquet(self.commits_path)
+        return path
