@@ -40,9 +40,9 @@ def stream_dispatch_board(
 ) -> StreamingQuery:
     """Start the board stream; publishes `out/ops_replica` and `out/dispatch_board`."""
     configure_session(spark)
-    state = VersionedTable(spark, f"{out}/incident_versions", INCIDENT_VERSIONS)
-    replica = VersionedTable(spark, f"{out}/ops_replica", OPS_MIRROR)
-    board = VersionedTable(spark, f"{out}/dispatch_board", DISPATCH_BOARD)
+    state = VersionedTable(spark, f"{out}/incident_versions", INCIDENT_VERSIONS).create()
+    replica = VersionedTable(spark, f"{out}/ops_replica", OPS_MIRROR).create()
+    board = VersionedTable(spark, f"{out}/dispatch_board", DISPATCH_BOARD).create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("incident_id").distinct()
@@ -85,7 +85,7 @@ def stream_executive_summary(
     landings and many versions of an incident count once, and a batch can lower
     a count when an incident leaves the open statuses.
     """
-    kpis = VersionedTable(spark, f"{out}/executive_summary", EXECUTIVE_SUMMARY)
+    kpis = VersionedTable(spark, f"{out}/executive_summary", EXECUTIVE_SUMMARY).create()
 
     def on_state(incidents: DataFrame, batch_id: int) -> None:
         kpis.publish(executive_summary(incidents, orders, technicians), batch_id)

@@ -60,7 +60,7 @@ def stream_current_state(
     called with each newly published state.
     """
     configure_session(spark)
-    table = VersionedTable(spark, out, SERVICE_INCIDENT)
+    table = VersionedTable(spark, out, SERVICE_INCIDENT).create()
     latest = latest_versions(incident_stream(spark, landing, max_files_per_trigger), as_of)
 
     def publish(changed: DataFrame, batch_id: int) -> None:

@@ -32,6 +32,11 @@ class VersionedTable:
         self.schema = schema
         self.commits_path = f"{self.root}/_commits"
 
+    def create(self) -> VersionedTable:
+        """Make sure the commit table exists (an empty append writes only its schema)."""
+        self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.commits_path)
+        return self
+
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMITS).parquet(self.commits_path)
