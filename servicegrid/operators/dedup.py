@@ -30,29 +30,37 @@ def _split(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[li
     return keys, order, rest
 
 
-def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def latest_by_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_order: bool = False
+) -> DataFrame:
     """Keep, per key, the row whose `order` columns are greatest, compared left to right.
 
     NULL sorts lowest within each column. A NULL key forms one group of its own.
-    Columns keep their input order.
+    Columns keep their input order. Pass `unique_order=True` when rows that tie
+    on `order` are known to be identical (a landing sequence number, say): then
+    the other columns are not compared, so later projections can prune them
+    down to the scan.
     """
     keys, order, rest = _split(df, keys, order)
-    spec = [F.col(c).desc_nulls_last() for c in order + rest]
-    w = Window.partitionBy(*keys).orderBy(*spec)
+    spec = [F.col(c).desc_nulls_last() for c in order + ([] if unique_order else rest)]
+    w = Window.partitionBy(*keys).orderBy(*(spec or [F.col(k) for k in keys]))
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
-def first_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_by_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], unique_order: bool = False
+) -> DataFrame:
     """Like `latest_by_key`, but keeps the row whose `order` columns are least."""
     keys, order, rest = _split(df, keys, order)
-    spec = [F.col(c).asc_nulls_first() for c in order] + [F.col(c).desc_nulls_last() for c in rest]
+    spec = [F.col(c).asc_nulls_first() for c in order]
+    spec += [] if unique_order else [F.col(c).desc_nulls_last() for c in rest]
     w = Window.partitionBy(*keys).orderBy(*spec)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 
 def distinct_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Collapse rows recorded more than once, where equal `keys` promise identical rows."""
-    return latest_by_key(df, keys, [])
+    return latest_by_key(df, keys, [], unique_order=True)
 
 
 def fold_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -39,9 +39,12 @@ def stamp_updated_at(log: DataFrame, as_of: str) -> DataFrame:
 
 
 def _latest_versions(log: DataFrame, key: str, as_of: str) -> DataFrame:
-    order = ["updated_at", "_seq"] if "_seq" in log.columns else ["updated_at"]
     keep = [c for c in log.columns if c not in ("landed_at", "_ingested_at")]
-    return latest_by_key(stamp_updated_at(log.select(*keep), as_of), [key], order)
+    rows = stamp_updated_at(log.select(*keep), as_of)
+    if "_seq" in log.columns:
+        # Rows with equal `_seq` are the same landing, so (updated_at, _seq) decides.
+        return latest_by_key(rows, [key], ["updated_at", "_seq"], unique_order=True)
+    return latest_by_key(rows, [key], ["updated_at"])
 
 
 # Conforming projections, one per entity. Enum text is upper-cased but not

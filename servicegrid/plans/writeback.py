@@ -22,7 +22,8 @@ DISPATCHED_NOTE = "Agent dispatch approved — %s assigned"
 
 
 def _latest_request(edits: DataFrame, keys: list[str]) -> DataFrame:
-    return latest_by_key(edits, keys, ["request_id"])
+    """Per key, the change with the greatest request id (ids are unique within a batch)."""
+    return latest_by_key(edits, keys, ["request_id"], unique_order=True)
 
 
 def upsert_overlay(writeback: DataFrame, edits: DataFrame) -> DataFrame:
@@ -87,6 +88,7 @@ def propose_assignments(bridge: DataFrame, requests: DataFrame) -> DataFrame:
         req.select("incident_id", "technician_id", "request_id", "requested_at", "user_id"),
         ["incident_id", "technician_id"],
         ["request_id"],
+        unique_order=True,
     )
     rows = first.select(
         "incident_id",
@@ -212,7 +214,7 @@ def merge_snapshot(base: DataFrame, updates: DataFrame, key: str = "incident_id"
         b,
     )
     both = b.unionByName(u)
-    latest = latest_by_key(both, [key], ["updated_at", "_is_update", "_request"])
+    latest = latest_by_key(both, [key], ["updated_at", "_is_update", "_request"], unique_order=True)
     return latest.select(*base.columns)
 
 

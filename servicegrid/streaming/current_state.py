@@ -39,8 +39,9 @@ def incident_stream(
 def latest_versions(changes: DataFrame, as_of: str) -> DataFrame:
     """Per incident, the newest raw version so far (streaming or batch)."""
     stamped = stamp_updated_at(changes.drop("landed_at"), as_of)
-    keep = fold_latest if stamped.isStreaming else latest_by_key
-    return keep(stamped, ["incident_id"], ["updated_at", "_seq"])
+    if stamped.isStreaming:
+        return fold_latest(stamped, ["incident_id"], ["updated_at", "_seq"])
+    return latest_by_key(stamped, ["incident_id"], ["updated_at", "_seq"], unique_order=True)
 
 
 def stream_current_state(
