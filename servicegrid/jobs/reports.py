@@ -50,6 +50,11 @@ def open_board_newest(spark: SparkSession, root: str, as_of: str | None = None)
     return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "newest", 20)
 
 
+def open_board_by_severity(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every open board row at mirror status, ranked by urgency only (no limit)."""
+    return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "severity", None)
+
+
 # KPI views.
 
 def open_incidents_by_market(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:

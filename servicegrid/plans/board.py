@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servicegrid.config import ACTIVE_ASSIGNMENT_STATUSES, OPEN_STATUSES
-from servicegrid.functions.columns import is_in, priority_order
+from servicegrid.functions.columns import is_in, priority_order, severity_rank
 from servicegrid.operators.joins import left_join_fanout
 from servicegrid.operators.ranking import ranked, top_k
 from servicegrid.plans.state import read_overlay
@@ -187,15 +187,25 @@ def list_board(
 def open_board(board: DataFrame, order: str = "priority", limit: int | None = 50) -> DataFrame:
     """Open rows of the stored board at mirror status, in a report order.
 
-    `priority`: urgency, oldest first; `newest`: most recently opened first.
-    Ties go to the incident id, then the technician id (NULL first).
+    `priority`: urgency, oldest first; `newest`: most recently opened first;
+    `severity`: urgency only. Ties go to the incident id, then the technician
+    id (NULL first).
     """
     rows = board.where(is_in("incident_status", OPEN_STATUSES))
-    tail = [F.col("incident_id").asc(), F.col("technician_id").asc_nulls_first()]
+    # Repeated links of one pair tie on the stated keys; the link's own time and
+    # status make the order total.
+    tail = [
+        F.col("incident_id").asc(),
+        F.col("technician_id").asc_nulls_first(),
+        F.col("assigned_at").asc_nulls_first(),
+        F.col("assignment_status").asc_nulls_first(),
+    ]
     if order == "priority":
         spec = priority_order(*tail)
     elif order == "newest":
         spec = [F.col("opened_at").desc_nulls_last(), *tail]
+    elif order == "severity":
+        spec = [severity_rank("severity").asc(), *tail]
     else:
         raise ValueError(f"unknown board order {order!r}")
     if limit is None:
