@@ -12,6 +12,7 @@ def left_join_fanout(
     one: DataFrame,
     many: DataFrame,
     on: Sequence[str],
+    many_keys: DataFrame | None = None,
 ) -> DataFrame:
     """`one LEFT JOIN many USING (on)`, where `one` has at most one row per key.
 
@@ -22,16 +23,29 @@ def left_join_fanout(
     sees one row per key of `many` because the distinct keys are reduced in the
     map tasks first. A plain left outer join would buffer all of the hot key's
     rows in one task.
+
+    Both branches read `one` through the same non-NULL-key filter, so Spark
+    computes it once and reuses the shuffle; rows of `one` with a NULL key
+    (which match nothing) pass through a third branch that shuffles nothing.
+    `many_keys`, if given, is a cheaper plan with the same keys as `many`.
     """
     on = list(on)
     extra = [f for f in many.schema.fields if f.name not in on]
-    matched = many.join(one, on, "inner")
-    present = many.select(*on).distinct()
-    unmatched = one.join(present, on, "left_anti").select(
-        *one.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
-    )
+    some_key = F.lit(True)
+    for k in on:
+        some_key = some_key & F.col(k).isNotNull()
+    keyed = one.where(some_key)
+    matched = many.join(keyed, on, "inner")
+    present = (many_keys if many_keys is not None else many).select(*on).distinct()
+    pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in extra]
+    unmatched = keyed.join(present, on, "left_anti").select(*one.columns, *pad)
+    keyless = one.where(~some_key).select(*one.columns, *pad)
     cols = one.columns + [f.name for f in extra]
-    return matched.select(*cols).unionByName(unmatched.select(*cols))
+    return (
+        matched.select(*cols)
+        .unionByName(unmatched.select(*cols))
+        .unionByName(keyless.select(*cols))
+    )
 
 
 def keys_present(child: DataFrame, parent_keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

@@ -73,16 +73,18 @@ def dispatch_board(
         "technician_name",
         F.col("status").alias("technician_status"),
     )
+    active = active_links(assignments)
     links = (
-        active_links(assignments)
-        .withColumnRenamed("technician_id", "_link_technician")
+        active.withColumnRenamed("technician_id", "_link_technician")
         .join(tech, "_link_technician", "left")
         .select(
             "incident_id", "technician_id", "technician_name", "technician_status",
             "assignment_status", "assigned_at",
         )
     )
-    return left_join_fanout(with_account, links, ["incident_id"]).select(*BOARD_COLUMNS)
+    return left_join_fanout(
+        with_account, links, ["incident_id"], many_keys=active.select("incident_id")
+    ).select(*BOARD_COLUMNS)
 
 
 def board_for(
