@@ -21,7 +21,7 @@ def job(name):
     raise LookupError(name)
 
 
-FOLDERS = ("sf0.01", "odd")
+FOLDERS = tuple(os.environ.get("REFERENCE_FOLDERS", "sf0.01,odd").split(","))
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
