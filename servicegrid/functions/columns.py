@@ -15,6 +15,7 @@ from servicegrid.config import FEED_ID_PREFIXES, OPEN_STATUSES
 
 
 def col(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -49,10 +50,12 @@ def is_in(c: str | Column, values: Iterable[str]) -> Column:
 
 
 def is_open(status: str | Column) -> Column:
+    """Status is exactly OPEN, IN_PROGRESS or DISPATCHED."""
     return is_in(status, OPEN_STATUSES)
 
 
 def is_feed_incident(incident_id: str | Column) -> Column:
+    """The incident id comes from the live or streamed feed (case matters)."""
     c = col(incident_id)
     cond = c.startswith(FEED_ID_PREFIXES[0])
     for prefix in FEED_ID_PREFIXES[1:]:
@@ -83,9 +86,11 @@ def count_where(cond: Column) -> Column:
 
 
 def nullif_empty(c: str | Column) -> Column:
+    """NULL for empty text, else the value."""
     x = col(c)
     return F.when(x == "", F.lit(None)).otherwise(x)
 
 
 def typed_null(dtype) -> Column:
+    """A NULL literal of the given type."""
     return F.lit(None).cast(dtype)

@@ -28,6 +28,7 @@ def pk_uniqueness(spark: SparkSession, root: str, as_of: str | None = None) -> D
 def fk_orphan_rate(
     spark: SparkSession, root: str, as_of: str | None = None, max_pct: float = 0.01
 ) -> DataFrame:
+    """Share of non-NULL foreign keys naming no parent, for the five declared relationships."""
     t = ServiceTables(spark, root, as_of)
     return quality.fk_orphan_rates(
         t.incidents, t.accounts, t.orders, t.technicians, t.assignments, t.replica, max_pct
@@ -37,10 +38,16 @@ def fk_orphan_rate(
 def row_count_parity(
     spark: SparkSession, root: str, as_of: str | None = None, tolerance_pct: float = 0.1
 ) -> DataFrame:
+    """Cutover check: the serving copy holds as many incidents as the current table, within a
+    tolerance.
+    """
     t = ServiceTables(spark, root, as_of)
     return parity(t.incidents, t.replica, tolerance_pct)
 
 
 def writeback_roundtrip(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Cutover check: has every operator edit in the serving copy reached the writeback
+    table, and how late?
+    """
     t = ServiceTables(spark, root, as_of)
     return quality.writeback_roundtrip(t.replica, t.writeback)

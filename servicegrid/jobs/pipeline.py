@@ -34,7 +34,7 @@ def changed_keys(batch: dict[str, DataFrame], assignments: DataFrame | None = No
     spark = next(iter(batch.values())).sparkSession
 
     def keys(entity: str, col: str) -> DataFrame:
-        log, key = ENTITY_LOGS[entity]
+        key = ENTITY_LOGS[entity][1]
         if entity in batch:
             return batch[entity].select(F.col(key).alias(col)).distinct()
         return spark.createDataFrame([], f"{col} string")

@@ -33,18 +33,24 @@ def current_incidents(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def current_accounts(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One row per customer account: the newest conformed version from the account log."""
     return ServiceTables(spark, root, as_of).accounts
 
 
 def current_orders(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One row per service order: the newest conformed version from the order log."""
     return ServiceTables(spark, root, as_of).orders
 
 
 def current_technicians(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """One row per field technician: the newest conformed version from the technician log."""
     return ServiceTables(spark, root, as_of).technicians
 
 
 def incident_ops_mirror(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The ops mirror: status, technician and notes of every current incident, authored by
+    the pipeline.
+    """
     return ServiceTables(spark, root, as_of).mirror
 
 
@@ -54,6 +60,7 @@ def effective_incidents(spark: SparkSession, root: str, as_of: str | None = None
 
 
 def console_overlay_status(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The console's fallback view of incidents, overlaying the serving copy alone."""
     t = ServiceTables(spark, root, as_of)
     return state.console_overlay_status(t.incidents, t.replica)
 
@@ -73,6 +80,7 @@ def expectation_report(spark: SparkSession, root: str, as_of: str | None = None)
 
 
 def required_columns(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """NULL counts of every NOT NULL column of the four current entity tables."""
     return quality.required_columns(_entity_tables(ServiceTables(spark, root, as_of)))
 
 

@@ -35,16 +35,21 @@ def market_health(spark: SparkSession, root: str, as_of: str | None = None) -> D
 
 
 def lookup_incidents(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The incidents named in the dispatch requests, whatever their status, at live status."""
     t = ServiceTables(spark, root, as_of)
     return triage.lookup_incidents(t.effective, t.dispatch_requests)
 
 
 def lookup_technicians(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """The current technicians named in the dispatch requests."""
     t = ServiceTables(spark, root, as_of)
     return triage.lookup_technicians(t.technicians, t.dispatch_requests)
 
 
 def validate_dispatch(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Check each dispatch request: existence, shared market, availability warning and
+    proposal text.
+    """
     t = ServiceTables(spark, root, as_of)
     checked = triage.validate_dispatch(t.dispatch_requests, t.effective, t.technicians)
     return triage.dispatch_checks(checked)

@@ -14,6 +14,7 @@ from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import board as board_plans
 from servicegrid.plans import replica as replica_plans
 from servicegrid.plans import reports, triage
+from servicegrid.plans import state as state_plans
 from servicegrid.plans import writeback as wb_plans
 from servicegrid.schemas import AUDIT_LOG
 from servicegrid.sources.landing import write_snapshot
@@ -44,6 +45,9 @@ def update_status(
 def propose_assignments(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
+    """Add a PROPOSED link for each requested pair the bridge lacks; store and return the
+    bridge.
+    """
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.propose_assignments(t.assignments, t.dispatch_requests)
     return write_snapshot(nxt, f"{_out(spark, 'propose', out)}/bridge_incident_technician")
@@ -52,6 +56,7 @@ def propose_assignments(
 def confirm_assignments(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
+    """Upsert each requested pair as one CONFIRMED link; store and return the bridge."""
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.confirm_assignments(t.assignments, t.dispatch_requests)
     return write_snapshot(nxt, f"{_out(spark, 'confirm', out)}/bridge_incident_technician")
@@ -80,25 +85,28 @@ def approve_dispatch(
 ) -> DataFrame:
     """Validate and apply the dispatch batch; store every changed table; report outcomes.
 
-    The validated batch is stored first, and the bridge, overlay, audit log and
-    board are all derived from that stored copy.
+    Current incidents are stored once and reused by validation and both board
+    builds, so the log is deduplicated once. The validated batch is stored
+    next, and the bridge, overlay, audit log and board are all derived from
+    that stored copy, so a rerun writes the same states.
     """
     t = ServiceTables(spark, root, as_of)
     out = _out(spark, "approve", out)
+    incidents = write_snapshot(t.incidents, f"{out}/service_incident")
+    effective = state_plans.effective_incidents(incidents, t.writeback)
     validated = write_snapshot(
-        triage.validate_dispatch(t.dispatch_requests, t.effective, t.technicians),
+        triage.validate_dispatch(t.dispatch_requests, effective, t.technicians),
         f"{out}/validated_requests",
     )
-    audit_path = f"{out}/agent_audit_log"
     result = wb_plans.approve_dispatch(
         validated, t.assignments, t.writeback, spark.createDataFrame([], AUDIT_LOG)
     )
     bridge = write_snapshot(result["bridge"], f"{out}/bridge_incident_technician")
     write_snapshot(result["writeback"], f"{out}/service_incident_ops_writeback")
-    result["audit"].write.mode("append").parquet(audit_path)
-    stored = board_plans.dispatch_board(t.incidents, t.accounts, t.technicians, t.assignments)
+    result["audit"].write.mode("append").parquet(f"{out}/agent_audit_log")
+    stored = board_plans.dispatch_board(incidents, t.accounts, t.technicians, t.assignments)
     affected = result["approved_incidents"]
-    rebuilt = board_plans.board_for(affected, t.incidents, t.accounts, t.technicians, bridge)
+    rebuilt = board_plans.board_for(affected, incidents, t.accounts, t.technicians, bridge)
     write_snapshot(board_plans.refresh_board(stored, affected, rebuilt), f"{out}/dispatch_board")
     return result["outcomes"]
 

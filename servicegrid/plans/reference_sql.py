@@ -15,14 +15,17 @@ PRELUDE = "_prelude"
 
 
 def reference_names() -> list[str]:
+    """Names of the queries that have a reference statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
 
 
 def compose(prelude: str, body: str) -> str:
+    """Prefix a query's SELECT with the shared definitions."""
     return f"{prelude.rstrip()}\n{body.strip()}\n"
 
 
 def prelude_sql() -> str:
+    """The shared definitions every reference statement starts with."""
     return (SQL_DIR / f"{PRELUDE}.sql").read_text()
 
 

@@ -32,6 +32,7 @@ def live_kpis(effective: DataFrame, orders: DataFrame, technicians: DataFrame) -
 
 
 def open_by_market(effective: DataFrame) -> DataFrame:
+    """Open and open-P1 incidents per market."""
     return effective.where(is_open("status")).groupBy("market").agg(
         F.count(F.lit(1)).cast("long").alias("open_count"),
         count_where(F.col("severity") == "P1").alias("p1_count"),
@@ -39,6 +40,7 @@ def open_by_market(effective: DataFrame) -> DataFrame:
 
 
 def open_by_severity(effective: DataFrame) -> DataFrame:
+    """Open incidents per severity with its urgency rank."""
     counted = effective.where(is_open("status")).groupBy("severity").agg(
         F.count(F.lit(1)).cast("long").alias("incident_count")
     )
@@ -46,6 +48,7 @@ def open_by_severity(effective: DataFrame) -> DataFrame:
 
 
 def recent_open_incidents(effective: DataFrame, limit: int = 10) -> DataFrame:
+    """The newest opened open incidents."""
     rows = effective.where(is_open("status"))
     order = [F.col("opened_at").desc_nulls_last(), F.col("incident_id").asc()]
     return top_k(rows, order, limit).select(
@@ -55,6 +58,7 @@ def recent_open_incidents(effective: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def recent_feed_incidents(effective: DataFrame, limit: int = 15) -> DataFrame:
+    """The newest opened incidents from the live and streamed feeds, any status."""
     rows = effective.where(is_feed_incident("incident_id"))
     order = [F.col("opened_at").desc_nulls_last(), F.col("incident_id").asc()]
     return top_k(rows, order, limit).select(
@@ -73,6 +77,7 @@ def console_open_by_market(overlay_status: DataFrame) -> DataFrame:
 # Mirror-status dashboard charts.
 
 def service_mix(incidents: DataFrame, mirror: DataFrame | None = None) -> DataFrame:
+    """Open incidents per service type; a missing type is 'Unknown'."""
     rows = at_mirror_status(incidents, mirror).where(is_open("status"))
     return rows.groupBy(F.coalesce(F.col("service_type"), F.lit("Unknown")).alias("service_type")).agg(
         F.count(F.lit(1)).cast("long").alias("incident_count")
@@ -80,6 +85,7 @@ def service_mix(incidents: DataFrame, mirror: DataFrame | None = None) -> DataFr
 
 
 def status_mix(incidents: DataFrame, mirror: DataFrame | None = None) -> DataFrame:
+    """Incidents per status, for the open statuses and RESOLVED."""
     rows = at_mirror_status(incidents, mirror).where(
         is_in("status", (*OPEN_STATUSES, "RESOLVED"))
     )
@@ -104,6 +110,7 @@ def open_incidents(incidents: DataFrame) -> DataFrame:
 
 
 def count_open(incidents: DataFrame, market: str, severity: str) -> DataFrame:
+    """Open incidents with exactly this market and severity, as one row (0 when none)."""
     rows = incidents.where(
         (F.col("market") == market) & (F.col("severity") == severity) & is_open("status")
     )
@@ -126,10 +133,12 @@ def market_severity_matrix(by_market: DataFrame) -> DataFrame:
 
 
 def severity_totals(by_market: DataFrame) -> DataFrame:
+    """Open incidents per severity, summed over markets."""
     return by_market.groupBy("severity").agg(F.sum("open_incidents").cast("long").alias("total"))
 
 
 def rank_markets(by_market: DataFrame) -> DataFrame:
+    """Market and severity groups ranked by open count, then market, then severity."""
     order = [
         F.col("open_incidents").desc(),
         F.col("market").asc_nulls_first(),
@@ -141,6 +150,7 @@ def rank_markets(by_market: DataFrame) -> DataFrame:
 
 
 def slowest_resolution(mttr: DataFrame, limit: int = 12) -> DataFrame:
+    """Groups with the longest mean time to resolve, rounded to one decimal."""
     rows = mttr.withColumn("avg_hours", F.round("avg_hours_to_resolve", 1))
     order = [
         F.col("avg_hours").desc(),
@@ -152,10 +162,12 @@ def slowest_resolution(mttr: DataFrame, limit: int = 12) -> DataFrame:
 
 
 def orders_by_status(sla: DataFrame) -> DataFrame:
+    """Orders per status from the fulfillment view."""
     return sla.groupBy("status").agg(F.sum("order_count").cast("long").alias("order_count"))
 
 
 def provisioning_slice(sla: DataFrame) -> DataFrame:
+    """Fulfillment rows in provisioning, as market, service type and count."""
     return sla.where(F.col("status") == "PROVISIONING").select("market", "service_type", "order_count")
 
 
@@ -172,12 +184,14 @@ def technician_capacity(utilization: DataFrame) -> DataFrame:
 # Current-table console charts.
 
 def provisioning_by_market(orders: DataFrame) -> DataFrame:
+    """Orders in provisioning per market."""
     return orders.where(F.col("status") == "PROVISIONING").groupBy("market").agg(
         F.count(F.lit(1)).cast("long").alias("order_count")
     )
 
 
 def technician_availability(technicians: DataFrame) -> DataFrame:
+    """Available and busy technicians per market; other statuses count in neither."""
     return technicians.groupBy("market").agg(
         count_where(F.col("status") == "AVAILABLE").alias("available_count"),
         count_where(is_in("status", ("DISPATCHED", "OFF_DUTY"))).alias("busy_count"),
@@ -185,6 +199,7 @@ def technician_availability(technicians: DataFrame) -> DataFrame:
 
 
 def technician_roster(technicians: DataFrame, market: str | None = None) -> DataFrame:
+    """Technicians (of one market, if given) ranked by status, then highest skill."""
     rows = technicians if not market else technicians.where(F.col("market") == market.upper())
     order = [
         F.col("status").asc_nulls_first(),
@@ -197,6 +212,7 @@ def technician_roster(technicians: DataFrame, market: str | None = None) -> Data
 
 
 def table_counts(incidents: DataFrame, replica: DataFrame) -> DataFrame:
+    """Row counts of the incident table and of the serving copy."""
     tagged = incidents.select(F.lit("service_incident").alias("table_name")).unionByName(
         replica.select(F.lit("ops_replica").alias("table_name"))
     )
@@ -206,6 +222,7 @@ def table_counts(incidents: DataFrame, replica: DataFrame) -> DataFrame:
 # Audit, overlay and run-history lists.
 
 def recent_audit(audit: DataFrame, agent: str = AGENT_AUTHOR, limit: int = 15) -> DataFrame:
+    """The newest audit rows of one agent."""
     rows = audit.where(F.col("agent_name") == agent)
     order = [F.col("created_at").desc(), F.col("request_id").desc(), F.col("tool_name").asc()]
     return top_k(rows, order, limit).select(
@@ -214,6 +231,7 @@ def recent_audit(audit: DataFrame, agent: str = AGENT_AUTHOR, limit: int = 15) -
 
 
 def recent_overlay(overlay: DataFrame, limit: int = 12) -> DataFrame:
+    """The most recently updated overlay rows."""
     order = [F.col("updated_at").desc(), F.col("incident_id").asc()]
     return top_k(overlay, order, limit).select(
         "rank", "incident_id", "status", "ops_notes", "updated_at", "updated_by"

@@ -52,6 +52,7 @@ def _latest_versions(log: DataFrame, key: str, as_of: str) -> DataFrame:
 # timestamps; every other column passes through.
 
 def conform_accounts(rows: DataFrame) -> DataFrame:
+    """Trim account names of spaces; upper-case market and tier."""
     return rows.select(
         F.col("account_id").cast("string").alias("account_id"),
         strip_spaces("account_name").alias("account_name"),
@@ -62,6 +63,9 @@ def conform_accounts(rows: DataFrame) -> DataFrame:
 
 
 def conform_incidents(rows: DataFrame) -> DataFrame:
+    """Trim titles; upper-case market, severity, status, service type; parse the text times
+    as UTC.
+    """
     return rows.select(
         F.col("incident_id").cast("string").alias("incident_id"),
         F.col("customer_account_id"),
@@ -80,6 +84,7 @@ def conform_incidents(rows: DataFrame) -> DataFrame:
 
 
 def conform_orders(rows: DataFrame) -> DataFrame:
+    """Upper-case service type, status and market; parse the promised date."""
     return rows.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_account_id"),
@@ -92,6 +97,7 @@ def conform_orders(rows: DataFrame) -> DataFrame:
 
 
 def conform_technicians(rows: DataFrame) -> DataFrame:
+    """Trim technician names; upper-case market, status and skill level."""
     return rows.select(
         F.col("technician_id").cast("string").alias("technician_id"),
         strip_spaces("technician_name").alias("technician_name"),
@@ -103,18 +109,22 @@ def conform_technicians(rows: DataFrame) -> DataFrame:
 
 
 def current_accounts(log: DataFrame, as_of: str) -> DataFrame:
+    """Current accounts from the account log."""
     return conform_accounts(_latest_versions(log, "account_id", as_of))
 
 
 def current_incidents(log: DataFrame, as_of: str) -> DataFrame:
+    """Current incidents from the incident log."""
     return conform_incidents(_latest_versions(log, "incident_id", as_of))
 
 
 def current_orders(log: DataFrame, as_of: str) -> DataFrame:
+    """Current orders from the order log."""
     return conform_orders(_latest_versions(log, "order_id", as_of))
 
 
 def current_technicians(log: DataFrame, as_of: str) -> DataFrame:
+    """Current technicians from the technician log."""
     return conform_technicians(_latest_versions(log, "technician_id", as_of))
 
 

@@ -115,6 +115,7 @@ def lookup_incidents(effective: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def lookup_technicians(technicians: DataFrame, ids: DataFrame) -> DataFrame:
+    """The named technicians; unknown ids give nothing."""
     wanted = ids.select("technician_id").distinct()
     return technicians.join(wanted, "technician_id", "left_semi").select(
         "technician_id", "technician_name", "market", "skill_level", "status"

@@ -7,7 +7,6 @@ order in which tables are written.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     IntegerType,
     LongType,
@@ -112,7 +111,6 @@ EXPECTATION_REPORT = _schema(
     ("table_name", S), ("rule_name", S), ("passed", L), ("failed", L),
 )
 TABLE_COUNTS = _schema(("table_name", S), ("row_count", L))
-BOOL = BooleanType()
 
 # Input tables by file name.
 DECLARED = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from servicegrid.plans import board, metrics, state
 from servicegrid.schemas import INCIDENT_LOG
 from servicegrid.streaming import board as board_stream
-from servicegrid.streaming.current_state import published_state, stream_current_state
+from servicegrid.streaming.current_state import published_state
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
 
