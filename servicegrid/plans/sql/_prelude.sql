@@ -79,8 +79,8 @@ by_market AS (
 ),
 mttr AS (
   SELECT market, service_type,
-         avg(date_sub('hour', opened_at,
-                      coalesce(resolved_at, TIMESTAMPTZ '2026-06-05 12:00:00+00'))) AS avg_hours_to_resolve,
+         avg(date_sub('hour', timezone('UTC', opened_at),
+                      timezone('UTC', coalesce(resolved_at, TIMESTAMPTZ '2026-06-05 12:00:00+00')))) AS avg_hours_to_resolve,
          count(*) AS incident_count
   FROM ci WHERE opened_at >= TIMESTAMPTZ '2026-05-06 00:00:00+00'
   GROUP BY market, service_type
