@@ -8,6 +8,8 @@ tables write them under a fresh folder of the session's shared scratch folder
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,6 +95,20 @@ def _write_observed(df: DataFrame, path: str, name: str, extra: list | None = No
     return obs.get
 
 
+def _write_all(writes: dict[str, tuple[DataFrame, str, list]]) -> dict[str, dict]:
+    """Run independent writes as concurrent Spark jobs; return each one's metrics.
+
+    The tables share no stage, so submitting them together lets the scheduler
+    fill the cluster instead of running one small job after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = {
+            name: pool.submit(_write_observed, df, path, name, extra)
+            for name, (df, path, extra) in writes.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _refresh(spark: SparkSession, root: str, as_of: str, out: str) -> tuple[list, dict]:
     """Write the entity tables and the mirror; return expectation rows and row counts."""
     built = {
@@ -103,16 +119,20 @@ def _refresh(spark: SparkSession, root: str, as_of: str, out: str) -> tuple[list
             read_landing(spark, root, "technician_log"), as_of
         ),
     }
+    metrics = _write_all(
+        {
+            name: (df, f"{out}/{name}", rule_columns(quality.EXPECTATIONS[name]))
+            for name, df in built.items()
+        }
+    )
     rows, counts = [], {}
-    for name, df in built.items():
-        rules = quality.EXPECTATIONS[name]
-        metrics = _write_observed(df, f"{out}/{name}", name, rule_columns(rules))
-        counts[name] = int(metrics["_rows"])
-        for rule in rules:
-            rows.append((name, rule, int(metrics[rule]), int(metrics["_rows"] - metrics[rule])))
+    for name, m in metrics.items():
+        counts[name] = int(m["_rows"])
+        for rule in quality.EXPECTATIONS[name]:
+            rows.append((name, rule, int(m[rule]), int(m["_rows"] - m[rule])))
     incidents = spark.read.parquet(f"{out}/service_incident")
-    metrics = _write_observed(state.ops_mirror(incidents), f"{out}/service_incident_ops", "mirror")
-    counts["service_incident_ops"] = int(metrics["_rows"])
+    mirror = _write_observed(state.ops_mirror(incidents), f"{out}/service_incident_ops", "mirror")
+    counts["service_incident_ops"] = int(mirror["_rows"])
     return rows, counts
 
 
@@ -167,10 +187,13 @@ def bootstrap_service_state(
     )
     bridge = insert_missing(prev_bridge, t.assignments, ["incident_id", "technician_id"])
     wb = insert_missing(prev_wb, t.writeback, ["incident_id"])
-    m = _write_observed(bridge, f"{out}/bridge_incident_technician", "bridge")
-    counts.append(("bridge_incident_technician", int(m["_rows"])))
-    m = _write_observed(wb, f"{out}/service_incident_ops_writeback", "writeback")
-    counts.append(("service_incident_ops_writeback", int(m["_rows"])))
+    seeded = _write_all(
+        {
+            "bridge_incident_technician": (bridge, f"{out}/bridge_incident_technician", []),
+            "service_incident_ops_writeback": (wb, f"{out}/service_incident_ops_writeback", []),
+        }
+    )
+    counts += [(name, int(m["_rows"])) for name, m in seeded.items()]
     read = spark.read.parquet
     board = board_plans.dispatch_board(
         read(f"{out}/service_incident"),

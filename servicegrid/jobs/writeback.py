@@ -17,7 +17,7 @@ from servicegrid.plans import reports, triage
 from servicegrid.plans import state as state_plans
 from servicegrid.plans import writeback as wb_plans
 from servicegrid.schemas import AUDIT_LOG
-from servicegrid.sources.landing import write_snapshot
+from servicegrid.sources.landing import write_snapshot, write_snapshots
 
 
 def _out(spark: SparkSession, job: str, out: str | None) -> str:
@@ -101,9 +101,14 @@ def approve_dispatch(
     result = wb_plans.approve_dispatch(
         validated, t.assignments, t.writeback, spark.createDataFrame([], AUDIT_LOG)
     )
-    bridge = write_snapshot(result["bridge"], f"{out}/bridge_incident_technician")
-    write_snapshot(result["writeback"], f"{out}/service_incident_ops_writeback")
-    result["audit"].write.mode("append").parquet(f"{out}/agent_audit_log")
+    written = write_snapshots(
+        {
+            "bridge": (result["bridge"], f"{out}/bridge_incident_technician"),
+            "writeback": (result["writeback"], f"{out}/service_incident_ops_writeback"),
+            "audit": (result["audit"], f"{out}/agent_audit_log"),
+        }
+    )
+    bridge = written["bridge"]
     stored = board_plans.dispatch_board(incidents, t.accounts, t.technicians, t.assignments)
     affected = result["approved_incidents"]
     rebuilt = board_plans.board_for(affected, incidents, t.accounts, t.technicians, bridge)

@@ -7,6 +7,8 @@ that lost a column fails loudly instead of reporting empty values.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,3 +101,14 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def write_snapshots(tables: dict[str, tuple[DataFrame, str]]) -> dict[str, DataFrame]:
+    """Write independent snapshots as concurrent Spark jobs; return a scan of each.
+
+    The tables share no stage, so submitting them together lets the scheduler
+    fill the cluster instead of running one small job after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write_snapshot, df, path) for name, (df, path) in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
