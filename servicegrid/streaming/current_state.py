@@ -65,7 +65,12 @@ def stream_current_state(
     latest = latest_versions(incident_stream(spark, landing, max_files_per_trigger), as_of)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        rows = conform_incidents(changed)
+        # The batch comes out of the stateful aggregate; it is written once to a
+        # per-batch folder (rewritten as-is on replay) and merged from there, so
+        # the aggregate never runs twice for one batch.
+        staged = f"{out}/_changes/b{batch_id:012d}"
+        conform_incidents(changed).write.mode("overwrite").parquet(staged)
+        rows = spark.read.schema(SERVICE_INCIDENT).parquet(staged)
         nxt = replace_by_key(table.read(before=batch_id), rows, ["incident_id"])
         path = table.publish(nxt, batch_id)
         if on_state is not None:
