@@ -73,7 +73,10 @@ def orphan_rate(
     relationship: str,
     max_pct: float,
 ) -> DataFrame:
-    """Share of non-NULL child keys that name no parent, as one report row."""
+    """Share of non-NULL child keys that name no parent, as one report row.
+
+    With no child keys the share is NULL, and so is `passed`.
+    """
     keys = child.select(F.col(child_key).alias("_k")).where(F.col("_k").isNotNull())
     parents = parent.select(F.col(parent_key).alias("_k"))
     marked = keys_present(keys, parents, ["_k"], "_found")
@@ -89,7 +92,7 @@ def orphan_rate(
         F.when(F.col("child_keys") == 0, F.lit(None).cast("double")).otherwise(pct).alias(
             "orphan_pct"
         ),
-        F.coalesce(pct <= F.lit(max_pct), F.lit(False)).alias("passed"),
+        (pct <= F.lit(max_pct)).alias("passed"),
     )
 
 

@@ -1,6 +1,6 @@
 SELECT relationship, child_keys, orphans,
        CASE WHEN child_keys = 0 THEN NULL ELSE 100.0 * orphans / child_keys END AS orphan_pct,
-       coalesce(CASE WHEN child_keys = 0 THEN NULL ELSE 100.0 * orphans / child_keys END <= 0.01, false) AS passed
+       CASE WHEN child_keys = 0 THEN NULL ELSE 100.0 * orphans / child_keys END <= 0.01 AS passed
 FROM (
 SELECT 'service_incident.customer_account_id -> customer_account.account_id' AS relationship, count(*) AS child_keys,
        count(*) FILTER (WHERE p.k IS NULL) AS orphans

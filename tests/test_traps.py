@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from servicegrid.operators.checks import orphan_rate
 from servicegrid.plans import board, metrics, quality, reports, state, triage, writeback
 from servicegrid.sources.landing import MissingColumnsError, read_declared
 from servicegrid.schemas import INCIDENT_LOG, WRITEBACK
@@ -184,3 +185,10 @@ def test_missing_column_is_an_error(spark, tmp_path):
         read_declared(spark, str(tmp_path / "log"), INCIDENT_LOG)
     with pytest.raises(MissingColumnsError):
         read_declared(spark, str(tmp_path / "log"), WRITEBACK)
+
+
+def test_orphan_rate_of_an_empty_child_is_null(spark):
+    empty = spark.createDataFrame([], "k string")
+    parent = spark.createDataFrame([("a",)], "k string")
+    row = orphan_rate(empty, "k", parent, "k", "c -> p", 0.01).first()
+    assert (row.child_keys, row.orphans, row.orphan_pct, row.passed) == (0, 0, None, None)
