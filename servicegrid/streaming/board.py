@@ -3,27 +3,36 @@
 Incident changes arrive as files; accounts, technicians and assignments are
 read as they stand. Each micro-batch folds its rows into the incident state,
 upserts the changed incidents' mirror rows into the replica, then rebuilds only
-those incidents' board rows. Every table is published per batch id (see
-`versions`), so a batch replayed after a failure recomputes from the same
-previous versions and neither doubles nor loses rows.
+those incidents' board rows. Every table is published per batch id and per
+bucket (see `buckets` and `versions`), so a batch replayed after a failure
+recomputes from the same previous versions and neither doubles nor loses rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from servicegrid.config import configure_session
 from servicegrid.operators.upsert import replace_by_key
 from servicegrid.plans import board as board_plans
-from servicegrid.plans.metrics import executive_summary
+from servicegrid.functions.columns import is_open
+from servicegrid.plans.metrics import headline_counts
 from servicegrid.plans.state import conform_incidents, ops_mirror
-from servicegrid.schemas import DISPATCH_BOARD, EXECUTIVE_SUMMARY, INCIDENT_VERSIONS, OPS_MIRROR
+from servicegrid.schemas import (
+    DISPATCH_BOARD,
+    EXECUTIVE_SUMMARY,
+    INCIDENT_VERSIONS,
+    OPS_MIRROR,
+    SERVICE_INCIDENT,
+)
 from servicegrid.streaming.current_state import (
     incident_stream,
     latest_versions,
     stream_current_state,
 )
+from servicegrid.streaming.buckets import BucketedTable
 from servicegrid.streaming.versions import VersionedTable
 
 
@@ -37,27 +46,42 @@ def stream_dispatch_board(
     technicians: DataFrame,
     assignments: DataFrame,
     max_files_per_trigger: int | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the board stream; publishes `out/ops_replica` and `out/dispatch_board`."""
+    """Start the board stream; publishes `out/ops_replica` and `out/dispatch_board`.
+
+    All three tables (incident state, replica, board) are bucketed by incident
+    id, so a batch reads and rewrites only the buckets of the incidents it
+    touches.
+    """
     configure_session(spark)
-    state = VersionedTable(spark, f"{out}/incident_versions", INCIDENT_VERSIONS).create()
-    replica = VersionedTable(spark, f"{out}/ops_replica", OPS_MIRROR).create()
-    board = VersionedTable(spark, f"{out}/dispatch_board", DISPATCH_BOARD).create()
+    state = BucketedTable(spark, f"{out}/incident_versions", INCIDENT_VERSIONS, "incident_id", buckets)
+    replica = BucketedTable(spark, f"{out}/ops_replica", OPS_MIRROR, "incident_id", buckets)
+    board = BucketedTable(spark, f"{out}/dispatch_board", DISPATCH_BOARD, "incident_id", buckets)
+    for table in (state, replica, board):
+        table.create()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         changed = batch.select("incident_id").distinct()
+        touched = state.touched(changed)
         folded = latest_versions(
-            state.read(before=batch_id).unionByName(batch.drop("landed_at")), as_of
+            state.read(before=batch_id, buckets=touched).unionByName(batch.drop("landed_at")),
+            as_of,
         )
-        path = state.publish(folded, batch_id)
-        incidents = conform_incidents(spark.read.schema(INCIDENT_VERSIONS).parquet(path))
-        touched = ops_mirror(incidents.join(changed, "incident_id", "left_semi"))
+        state.publish(folded, batch_id, touched, may_empty=False)
+        incidents = conform_incidents(state.read(buckets=touched))
+        mirror_rows = ops_mirror(incidents.join(changed, "incident_id", "left_semi"))
         replica.publish(
-            replace_by_key(replica.read(before=batch_id), touched, ["incident_id"]), batch_id
+            replace_by_key(replica.read(before=batch_id, buckets=touched), mirror_rows, ["incident_id"]),
+            batch_id,
+            touched,
+            may_empty=False,
         )
         rebuilt = board_plans.board_for(changed, incidents, accounts, technicians, assignments)
         board.publish(
-            board_plans.refresh_board(board.read(before=batch_id), changed, rebuilt), batch_id
+            board_plans.refresh_board(board.read(before=batch_id, buckets=touched), changed, rebuilt),
+            batch_id,
+            touched,
         )
 
     return (
@@ -78,29 +102,50 @@ def stream_executive_summary(
     orders: DataFrame,
     technicians: DataFrame,
     max_files_per_trigger: int | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
-    """Recompute the headline KPIs on the incident state after every batch.
+    """Keep the headline KPIs current while incident changes stream in.
 
-    Counting runs over the folded state (one row per incident), so repeated
-    landings and many versions of an incident count once, and a batch can lower
-    a count when an incident leaves the open statuses.
+    Counting is per incident over the folded state, so repeated landings and
+    many versions of an incident count once, and a batch can lower a count when
+    an incident leaves the open statuses. Each batch adds only the difference
+    between its incidents' previous and new rows to the previous KPI row, so
+    its cost follows the batch, not the state. Orders and technicians are read
+    as they stand when the stream starts.
     """
+    configure_session(spark)
     kpis = VersionedTable(spark, f"{out}/executive_summary", EXECUTIVE_SUMMARY).create()
+    no_incidents = spark.createDataFrame([], SERVICE_INCIDENT)
+    static = headline_counts(no_incidents, orders, technicians).first()
 
-    def on_state(incidents: DataFrame, batch_id: int) -> None:
-        kpis.publish(executive_summary(incidents, orders, technicians), batch_id)
+    def on_change(before: DataFrame, after: DataFrame, batch_id: int) -> None:
+        signed = after.select(F.lit(1).alias("_s"), "status", "severity").unionByName(
+            before.select(F.lit(-1).alias("_s"), "status", "severity")
+        )
+        open_ = is_open("status")
+        delta = signed.agg(
+            F.sum(F.when(open_, F.col("_s")).otherwise(0)).alias("d_open"),
+            F.sum(F.when(open_ & (F.col("severity") == "P1"), F.col("_s")).otherwise(0)).alias("d_p1"),
+        ).first()
+        prev = kpis.read(before=batch_id).first()
+        total, p1 = (prev[0], prev[1]) if prev is not None else (0, 0)
+        row = (
+            total + (delta.d_open or 0),
+            p1 + (delta.d_p1 or 0),
+            static.orders_in_provisioning,
+            static.available_technicians,
+        )
+        kpis.publish(spark.createDataFrame([row], EXECUTIVE_SUMMARY), batch_id)
 
     return stream_current_state(
         spark, landing, checkpoint, f"{out}/service_incident", as_of,
-        max_files_per_trigger, on_state,
+        max_files_per_trigger, on_change, buckets,
     )
 
 
-def published(spark: SparkSession, out: str, name: str) -> DataFrame:
+def published(spark: SparkSession, out: str, name: str, buckets: int = 16) -> DataFrame:
     """The newest published version of `name` under `out`."""
-    schemas = {
-        "ops_replica": OPS_MIRROR,
-        "dispatch_board": DISPATCH_BOARD,
-        "executive_summary": EXECUTIVE_SUMMARY,
-    }
-    return VersionedTable(spark, f"{out}/{name}", schemas[name]).read()
+    if name == "executive_summary":
+        return VersionedTable(spark, f"{out}/{name}", EXECUTIVE_SUMMARY).read()
+    schemas = {"ops_replica": OPS_MIRROR, "dispatch_board": DISPATCH_BOARD}
+    return BucketedTable(spark, f"{out}/{name}", schemas[name], "incident_id", buckets).read()

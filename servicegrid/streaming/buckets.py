@@ -1,0 +1,114 @@
+"""Keyed tables published per hash bucket, so a micro-batch rewrites only what it touches.
+
+Rows are spread over a fixed number of buckets by a hash of the key. A batch
+reads the newest committed files of the buckets its changes fall in, merges,
+writes those buckets to a fresh folder and then records one commit row per
+bucket. Readers take, per bucket, the newest committed folder. A small batch
+on a large table therefore costs the size of the buckets it touches, not the
+table; a replayed batch writes a new folder for the same version and commits
+it again, so readers never see a half-written bucket and nothing is applied
+twice.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
+BUCKET = "_bucket"
+COMMITS = StructType(
+    [
+        StructField("version", LongType(), False),
+        StructField("bucket", IntegerType(), False),
+        StructField("path", StringType(), True),
+        StructField("committed_at", TimestampType(), False),
+    ]
+)
+
+
+class BucketedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, buckets: int = 16):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.key = key
+        self.buckets = buckets
+        self.commits_path = f"{self.root}/_commits"
+
+    def bucket_of(self, key: Column | None = None) -> Column:
+        """The bucket of a key: a stable hash, so every run places a key alike."""
+        k = key if key is not None else F.col(self.key)
+        return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
+
+    def create(self) -> BucketedTable:
+        """Make sure the commit table exists (an empty append writes only its schema)."""
+        self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.commits_path)
+        return self
+
+    def touched(self, keys: DataFrame) -> list[int]:
+        """Buckets holding any of `keys` (at most `buckets` values reach the driver)."""
+        rows = keys.select(self.bucket_of(F.col(self.key)).alias("b")).distinct().collect()
+        return sorted(r.b for r in rows)
+
+    def _latest(self, before: int | None, buckets: list[int] | None) -> list[str]:
+        commits = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        if buckets is not None:
+            commits = commits.where(F.col("bucket").isin(buckets))
+        newest = Window.partitionBy("bucket").orderBy(
+            F.col("version").desc(), F.col("committed_at").desc()
+        )
+        rows = (
+            commits.withColumn("_rn", F.row_number().over(newest))
+            .where((F.col("_rn") == 1) & F.col("path").isNotNull())
+            .select("path")
+            .collect()
+        )
+        return [r.path for r in rows]
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The newest committed rows (of versions below `before`, of `buckets` if given)."""
+        paths = self._latest(before, buckets)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def publish(
+        self, rows: DataFrame, version: int, buckets: list[int], may_empty: bool = True
+    ) -> None:
+        """Replace the given buckets with `rows` (their whole new content) as `version`.
+
+        Pass `may_empty=False` for upserts, where every touched bucket keeps at
+        least the changed rows; otherwise the written folder is listed to find
+        buckets left empty.
+        """
+        if not buckets:
+            return
+        folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
+        tagged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
+        # One task per bucket writes one file per bucket folder, instead of every
+        # task writing a small file into every bucket it holds rows of.
+        tagged.repartition(len(buckets), BUCKET).write.mode("overwrite").partitionBy(
+            BUCKET
+        ).parquet(folder)
+        present = set(buckets)
+        if may_empty:
+            try:
+                written = self.spark.read.parquet(folder).select(BUCKET).distinct().collect()
+                present = {r[0] for r in written}
+            except AnalysisException:
+                # Nothing was written: every touched bucket is now empty.
+                present = set()
+        commits = [
+            (version, b, f"{folder}/{BUCKET}={b}" if b in present else None) for b in buckets
+        ]
+        self.spark.createDataFrame(
+            commits, "version bigint, bucket int, path string"
+        ).select(
+            "version", "bucket", "path", F.current_timestamp().alias("committed_at")
+        ).write.mode("append").parquet(self.commits_path)

@@ -23,7 +23,7 @@ from servicegrid.operators.dedup import fold_latest, latest_by_key
 from servicegrid.operators.upsert import replace_by_key
 from servicegrid.plans.state import conform_incidents, stamp_updated_at
 from servicegrid.schemas import INCIDENT_LOG, SERVICE_INCIDENT
-from servicegrid.streaming.versions import VersionedTable
+from servicegrid.streaming.buckets import BucketedTable
 
 
 def incident_stream(
@@ -51,17 +51,20 @@ def stream_current_state(
     out: str,
     as_of: str,
     max_files_per_trigger: int | None = None,
-    on_state: Callable[[DataFrame, int], None] | None = None,
+    on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    buckets: int = 16,
 ) -> StreamingQuery:
     """Start the fold; it processes what has landed, publishing `out` after each batch.
 
     Runs with an available-now trigger: it consumes every file present, in as
     many micro-batches as `max_files_per_trigger` gives, then stops; run it
-    again later to resume from `checkpoint`. `on_state(state, batch_id)` is
-    called with each newly published state.
+    again later to resume from `checkpoint`. The table is published in
+    `buckets` hash buckets of the incident id, and a batch rewrites only the
+    buckets its incidents fall in. After each batch, `on_change(before, after,
+    batch_id)` gets the previous and the new rows of the incidents it changed.
     """
     configure_session(spark)
-    table = VersionedTable(spark, out, SERVICE_INCIDENT).create()
+    table = BucketedTable(spark, out, SERVICE_INCIDENT, "incident_id", buckets).create()
     latest = latest_versions(incident_stream(spark, landing, max_files_per_trigger), as_of)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
@@ -71,10 +74,12 @@ def stream_current_state(
         staged = f"{out}/_changes/b{batch_id:012d}"
         conform_incidents(changed).write.mode("overwrite").parquet(staged)
         rows = spark.read.schema(SERVICE_INCIDENT).parquet(staged)
-        nxt = replace_by_key(table.read(before=batch_id), rows, ["incident_id"])
-        path = table.publish(nxt, batch_id)
-        if on_state is not None:
-            on_state(spark.read.schema(SERVICE_INCIDENT).parquet(path), batch_id)
+        touched = table.touched(rows)
+        prev = table.read(before=batch_id, buckets=touched)
+        table.publish(replace_by_key(prev, rows, ["incident_id"]), batch_id, touched, may_empty=False)
+        if on_change is not None:
+            before = prev.join(rows.select("incident_id"), "incident_id", "left_semi")
+            on_change(before, rows, batch_id)
 
     return (
         latest.writeStream.outputMode("update")
@@ -85,6 +90,6 @@ def stream_current_state(
     )
 
 
-def published_state(spark: SparkSession, out: str) -> DataFrame:
+def published_state(spark: SparkSession, out: str, buckets: int = 16) -> DataFrame:
     """The newest published current-state table."""
-    return VersionedTable(spark, out, SERVICE_INCIDENT).read()
+    return BucketedTable(spark, out, SERVICE_INCIDENT, "incident_id", buckets).read()

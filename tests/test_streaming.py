@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from servicegrid.operators.upsert import replace_by_key
 from servicegrid.plans import board, metrics, state
 from servicegrid.schemas import INCIDENT_LOG
 from servicegrid.streaming import board as board_stream
+from servicegrid.streaming.buckets import COMMITS, BucketedTable
 from servicegrid.streaming.current_state import published_state
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
@@ -74,3 +78,23 @@ def test_board_stream_equals_full_board(spark, tmp_path):
     assert rows(board_stream.published(spark, out, "dispatch_board")) == rows(
         board.dispatch_board(inc, acc, techs, links))
     assert rows(board_stream.published(spark, out, "ops_replica")) == rows(state.ops_mirror(inc))
+
+
+def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
+    schema = "k string, v int"
+    table = BucketedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, "k", 8).create()
+    first = spark.createDataFrame([(f"key{i}", i) for i in range(40)], schema)
+    all_buckets = table.touched(first)
+    table.publish(first, 0, all_buckets, may_empty=False)
+    change = spark.createDataFrame([("key3", 300)], schema)
+    touched = table.touched(change)
+    assert len(touched) == 1
+    table.publish(replace_by_key(table.read(before=1, buckets=touched), change, ["k"]), 1, touched,
+                  may_empty=False)
+    commits = spark.read.schema(COMMITS).parquet(table.commits_path)
+    assert commits.where(F.col("version") == 1).count() == 1
+    got = {r.k: r.v for r in table.read().collect()}
+    assert len(got) == 40 and got["key3"] == 300 and got["key4"] == 4
+    emptied = table.read(buckets=touched).where(F.col("k") == "nothing")
+    table.publish(emptied, 2, touched)
+    assert table.read().count() == 40 - len(table.read(before=2, buckets=touched).collect())
