@@ -21,7 +21,7 @@ STORED = (
 def register_views(spark: SparkSession, folder: str, as_of: str) -> list[str]:
     """Register the stored tables under `folder` and the five KPI views as temp views.
 
-    After this, `spark.sql("SELECT * FROM metric_sdp_executive_summary")` and
+    After this, `spark.sql("SELECT * FROM metric_executive_summary")` and
     parameterised queries such as
     `spark.sql("SELECT * FROM dispatch_board WHERE market = :m", args={"m": "LAKESIDE"})`
     work as they do against the warehouse.
@@ -40,7 +40,7 @@ def register_views(spark: SparkSession, folder: str, as_of: str) -> list[str]:
         "metric_technician_utilization": metrics.technician_utilization(
             spark.table("field_technician"), spark.table("bridge_incident_technician")
         ),
-        "metric_sdp_executive_summary": metrics.executive_summary(
+        "metric_executive_summary": metrics.executive_summary(
             inc, spark.table("service_order"), spark.table("field_technician"), mirror
         ),
     }

@@ -59,7 +59,7 @@ def test_bootstrap_twice_gives_the_same_tables_and_views(spark, tmp_path):
                                             previous=str(tmp_path / "a")).collect()}
     assert first == second
     assert first["dispatch_board"] == 5 and first["bridge_incident_technician"] == 1
-    row = spark.sql("SELECT * FROM metric_sdp_executive_summary").first()
+    row = spark.sql("SELECT * FROM metric_executive_summary").first()
     assert tuple(row) == (5, 2, 3, 5)
     n = spark.sql("SELECT count(*) AS n FROM dispatch_board WHERE market = :m", args={"m": "DALLAS"}).first().n
     assert n == 2
