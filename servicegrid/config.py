@@ -62,18 +62,19 @@ def shared_dir(spark: SparkSession) -> str:
     to a machine-local folder there. A local-mode session without the setting
     gets a fresh temporary folder, which is then recorded in the session.
     """
-    configured = spark.conf.get(CHECKPOINT_DIR_OPTION, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR_OPTION, None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_OPTION} is not set; jobs that store tables need a shared folder"
         )
     local = tempfile.mkdtemp(prefix="servicegrid-")
     spark.conf.set(CHECKPOINT_DIR_OPTION, local)
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 

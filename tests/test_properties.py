@@ -68,3 +68,16 @@ def test_left_join_fanout_equals_left_join(spark):
     got = sorted((tuple(r) for r in left_join_fanout(one, many, ["k"]).collect()), key=repr)
     want = sorted((tuple(r) for r in one.join(many, "k", "left").select("k", "v", "m").collect()), key=repr)
     assert got == want
+
+
+def test_ranked_without_shuffle_reuse(spark):
+    rows = [(i, i % 7, None if i % 5 == 0 else i % 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, a int, b int").repartition(6)
+    order = [F.col("a").desc(), F.col("b").asc_nulls_first(), F.col("id").asc()]
+    want = [(i + 1, r[0]) for i, r in enumerate(sorted(rows, key=sort_key))]
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = sorted((r.rank, r.id) for r in ranked(df, order).collect())
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert got == want
