@@ -7,8 +7,10 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from servicegrid.jobs import reports, state, triage
+from servicegrid.plans import board
 
 
 def plan(df) -> str:
@@ -48,3 +50,63 @@ def test_scans_read_only_needed_columns(spark, folder):
 def test_recommendation_keeps_five_per_market_before_the_shuffle(spark, folder):
     text = plan(triage.recommend_technicians(spark, folder))
     assert "WindowGroupLimit" in text
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_hot_account_and_hot_incident_are_split_across_tasks(spark):
+    # Made-up board input: one account owns a third of the incidents and one
+    # incident holds a third of the links.
+    n = 30000
+    ts = F.lit("2026-06-05 00:00:00").cast("timestamp")
+    inc = spark.range(n).select(
+        F.concat(F.lit("INC-"), F.col("id")).alias("incident_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("ACC-HOT"))
+        .otherwise(F.concat(F.lit("ACC-"), F.col("id"))).alias("customer_account_id"),
+        F.lit("M").alias("market"), F.lit("P1").alias("severity"), F.lit("OPEN").alias("status"),
+        F.lit("t").alias("title"), F.lit(None).cast("string").alias("description"),
+        F.lit("FIBER").alias("service_type"), ts.alias("opened_at"),
+        F.lit(None).cast("timestamp").alias("resolved_at"),
+        F.lit(None).cast("string").alias("assigned_technician_id"),
+        F.lit(None).cast("string").alias("ops_notes"), ts.alias("updated_at"),
+    )
+    acc = spark.range(n).select(
+        F.when(F.col("id") == 0, F.lit("ACC-HOT"))
+        .otherwise(F.concat(F.lit("ACC-"), F.col("id"))).alias("account_id"),
+        F.lit("a").alias("account_name"), F.lit("M").alias("market"),
+        F.lit("BUSINESS").alias("tier"), ts.alias("updated_at"),
+    )
+    tech = spark.range(100).select(
+        F.concat(F.lit("TECH-"), F.col("id")).alias("technician_id"), F.lit("x").alias("technician_name"),
+        F.lit("M").alias("market"), F.lit("AVAILABLE").alias("status"), F.lit("L1").alias("skill_level"),
+        ts.alias("updated_at"),
+    )
+    links = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("INC-0"))
+        .otherwise(F.concat(F.lit("INC-"), F.col("id"))).alias("incident_id"),
+        F.concat(F.lit("TECH-"), F.col("id") % 100).alias("technician_id"),
+        F.lit("CONFIRMED").alias("assignment_status"), ts.alias("assigned_at"), F.lit("x").alias("assigned_by"),
+    )
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    try:
+        for k, v in SKEW_SETTINGS.items():
+            spark.conf.set(k, v)
+        b = board.dispatch_board(inc, acc, tech, links)
+        assert len(b.collect()) == 20000 + 10000 + 9999
+        text = plan(b)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert text.count("SortMergeJoin(skew=true)") >= 2
+    assert "AQEShuffleRead skewed" in text
