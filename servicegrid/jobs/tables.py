@@ -3,6 +3,11 @@
 A `ServiceTables` reads each input under its declared schema on first use and
 derives each current table once, so a job that needs, say, current incidents
 in several branches shares one plan for them.
+
+When a state folder is given (the `out` of `refresh_entities`, or the session
+option `servicegrid.stateDir`), the current entity tables are read from it
+instead of being rebuilt from the change logs, so scheduled reports pay for
+the log deduplication once per refresh rather than once per report.
 """
 
 from __future__ import annotations
@@ -13,18 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servicegrid.config import configure_session, resolve_as_of
 from servicegrid.plans import state
-from servicegrid.sources.landing import read_table
+from servicegrid.schemas import CUSTOMER_ACCOUNT, FIELD_TECHNICIAN, SERVICE_INCIDENT, SERVICE_ORDER
+from servicegrid.sources.landing import read_declared, read_table
+
+STATE_DIR_OPTION = "servicegrid.stateDir"
 
 
 class ServiceTables:
-    def __init__(self, spark: SparkSession, root: str, as_of: str | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, as_of: str | None = None, state_dir: str | None = None
+    ):
         self.spark = configure_session(spark)
         self.root = root
         self.as_of = resolve_as_of(spark, as_of)
+        self.state_dir = state_dir or spark.conf.get(STATE_DIR_OPTION, None) or None
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def _stored(self, name: str, schema):
+        return read_declared(self.spark, f"{self.state_dir.rstrip('/')}/{name}", schema)
+
     # Inputs.
     @cached_property
     def incident_log(self) -> DataFrame:
@@ -77,18 +91,26 @@ class ServiceTables:
     # Current state.
     @cached_property
     def incidents(self) -> DataFrame:
+        if self.state_dir:
+            return self._stored("service_incident", SERVICE_INCIDENT)
         return state.current_incidents(self.incident_log, self.as_of)
 
     @cached_property
     def accounts(self) -> DataFrame:
+        if self.state_dir:
+            return self._stored("customer_account", CUSTOMER_ACCOUNT)
         return state.current_accounts(self.account_log, self.as_of)
 
     @cached_property
     def orders(self) -> DataFrame:
+        if self.state_dir:
+            return self._stored("service_order", SERVICE_ORDER)
         return state.current_orders(self.order_log, self.as_of)
 
     @cached_property
     def technicians(self) -> DataFrame:
+        if self.state_dir:
+            return self._stored("field_technician", FIELD_TECHNICIAN)
         return state.current_technicians(self.technician_log, self.as_of)
 
     @cached_property

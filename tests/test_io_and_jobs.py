@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from servicegrid.jobs import state, writeback
+from servicegrid.jobs import reports, state, writeback
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import replica
 from servicegrid.plans.state import current_incidents, ops_mirror
@@ -96,3 +96,18 @@ def test_seeding_twice_adds_nothing(spark, tmp_path):
     mirror = ops_mirror(current_incidents(Seed(spark).logs()["incident_log"], AS_OF))
     again = insert_missing(once, mirror, ["incident_id"])
     assert sorted(map(tuple, again.collect()), key=_key) == sorted(map(tuple, once.collect()), key=_key)
+
+
+def test_reports_read_stored_state_when_given(spark, tmp_path):
+    root = Seed(spark).write(str(tmp_path / "in"))
+    out = str(tmp_path / "state")
+    state.refresh_entities(spark, root, AS_OF, out=out)
+    from_logs = sorted(tuple(r) for r in reports.dispatch_board(spark, root, AS_OF).collect())
+    spark.conf.set("servicegrid.stateDir", out)
+    try:
+        from_state = sorted(tuple(r) for r in reports.dispatch_board(spark, root, AS_OF).collect())
+        summary = tuple(reports.executive_summary(spark, root, AS_OF).first())
+    finally:
+        spark.conf.unset("servicegrid.stateDir")
+    assert from_state == from_logs
+    assert summary == (5, 2, 3, 5)
