@@ -92,7 +92,8 @@ def approve_dispatch(
     """
     t = ServiceTables(spark, root, as_of)
     out = _out(spark, "approve", out)
-    incidents = write_snapshot(t.incidents, f"{out}/service_incident")
+    # Reading stored state already gives a scan; otherwise store the rebuild once.
+    incidents = t.incidents if t.state_dir else write_snapshot(t.incidents, f"{out}/service_incident")
     effective = state_plans.effective_incidents(incidents, t.writeback)
     validated = write_snapshot(
         triage.validate_dispatch(t.dispatch_requests, effective, t.technicians),
