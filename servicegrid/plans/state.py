@@ -62,11 +62,11 @@ def conform_accounts(rows: DataFrame) -> DataFrame:
     ).to(CUSTOMER_ACCOUNT)
 
 
-def conform_incidents(rows: DataFrame) -> DataFrame:
+def conform_incidents(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Trim titles; upper-case market, severity, status, service type; parse the text times
-    as UTC.
+    as UTC. Columns named in `keep` (such as `_seq`) follow the 13 incident columns.
     """
-    return rows.select(
+    conformed = rows.select(
         F.col("incident_id").cast("string").alias("incident_id"),
         F.col("customer_account_id"),
         F.upper("market").alias("market"),
@@ -80,7 +80,9 @@ def conform_incidents(rows: DataFrame) -> DataFrame:
         F.col("assigned_technician_id"),
         F.col("ops_notes"),
         F.col("updated_at"),
-    ).to(SERVICE_INCIDENT)
+        *[F.col(c) for c in keep],
+    )
+    return conformed if keep else conformed.to(SERVICE_INCIDENT)
 
 
 def conform_orders(rows: DataFrame) -> DataFrame:

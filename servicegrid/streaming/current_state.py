@@ -1,11 +1,13 @@
 """Fold appended incident changes into current state continuously.
 
-The landing folder is read as a file stream under the log's declared schema.
-A streaming aggregate keeps, per incident, the greatest (updated_at, _seq)
-version seen so far in Spark's checkpointed state store; no watermark is set,
-so no state expires and a late, older version can never replace a newer one.
-In update mode each micro-batch yields the new current row of every incident
-it touched; these replace the previous rows of the published table.
+The landing folder is read as a file stream under the log's declared schema;
+the stream's checkpoint records which files have been folded. Each micro-batch
+keeps its newest version per incident, merges those with the published rows of
+the same incidents, and keeps the greater (updated_at, _seq) of each, so a
+late, older version never replaces a newer one and no state expires. The
+published table itself is the state: it is stored in hash buckets of the
+incident id, with each row's `_seq`, and a batch rewrites only the buckets of
+the incidents it touches.
 
 A NULL `updated_at` is stamped with the fixed reporting instant, never the
 clock, so a replayed landing or a restart gives the same rows.
@@ -17,12 +19,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from servicegrid.config import configure_session
 from servicegrid.operators.dedup import fold_latest, latest_by_key
-from servicegrid.operators.upsert import replace_by_key
 from servicegrid.plans.state import conform_incidents, stamp_updated_at
 from servicegrid.schemas import INCIDENT_LOG, SERVICE_INCIDENT
+
+# The published state keeps each row's landing sequence, which decides ties.
+CURRENT_WITH_SEQ = StructType([*SERVICE_INCIDENT.fields, StructField("_seq", LongType(), True)])
 from servicegrid.streaming.buckets import BucketedTable
 
 
@@ -58,32 +63,37 @@ def stream_current_state(
 
     Runs with an available-now trigger: it consumes every file present, in as
     many micro-batches as `max_files_per_trigger` gives, then stops; run it
-    again later to resume from `checkpoint`. The table is published in
-    `buckets` hash buckets of the incident id, and a batch rewrites only the
-    buckets its incidents fall in. After each batch, `on_change(before, after,
-    batch_id)` gets the previous and the new rows of the incidents it changed.
+    again later to resume from `checkpoint`. After each batch,
+    `on_change(before, after, batch_id)` gets the previous and the new rows of
+    the incidents whose current row changed.
     """
     configure_session(spark)
-    table = BucketedTable(spark, out, SERVICE_INCIDENT, "incident_id", buckets).create()
-    latest = latest_versions(incident_stream(spark, landing, max_files_per_trigger), as_of)
+    table = BucketedTable(spark, out, CURRENT_WITH_SEQ, "incident_id", buckets).create()
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        # The batch comes out of the stateful aggregate; it is written once to a
-        # per-batch folder (rewritten as-is on replay) and merged from there, so
-        # the aggregate never runs twice for one batch.
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch's newest versions are conformed and staged once (rewritten
+        # as-is on replay), then merged from the staged copy.
         staged = f"{out}/_changes/b{batch_id:012d}"
-        conform_incidents(changed).write.mode("overwrite").parquet(staged)
-        rows = spark.read.schema(SERVICE_INCIDENT).parquet(staged)
-        touched = table.touched(rows)
+        newest = latest_versions(batch, as_of)
+        conform_incidents(newest, keep=("_seq",)).write.mode("overwrite").parquet(staged)
+        candidates = spark.read.schema(CURRENT_WITH_SEQ).parquet(staged)
+        touched = table.touched(candidates)
         prev = table.read(before=batch_id, buckets=touched)
-        table.publish(replace_by_key(prev, rows, ["incident_id"]), batch_id, touched, may_empty=False)
+        merged = latest_by_key(
+            prev.unionByName(candidates), ["incident_id"], ["updated_at", "_seq"], unique_order=True
+        )
+        table.publish(merged, batch_id, touched, may_empty=False)
         if on_change is not None:
-            before = prev.join(rows.select("incident_id"), "incident_id", "left_semi")
-            on_change(before, rows, batch_id)
+            keys = candidates.select("incident_id")
+            before = prev.join(keys, "incident_id", "left_semi").select(*SERVICE_INCIDENT.fieldNames())
+            after = table.read(buckets=touched).join(keys, "incident_id", "left_semi").select(
+                *SERVICE_INCIDENT.fieldNames()
+            )
+            on_change(before, after, batch_id)
 
     return (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(publish)
+        incident_stream(spark, landing, max_files_per_trigger)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -91,5 +101,6 @@ def stream_current_state(
 
 
 def published_state(spark: SparkSession, out: str, buckets: int = 16) -> DataFrame:
-    """The newest published current-state table."""
-    return BucketedTable(spark, out, SERVICE_INCIDENT, "incident_id", buckets).read()
+    """The newest published current-state table (the 13 current-incident columns)."""
+    table = BucketedTable(spark, out, CURRENT_WITH_SEQ, "incident_id", buckets)
+    return table.read().select(*SERVICE_INCIDENT.fieldNames())
