@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from servicegrid.__main__ import available_jobs, main
 from servicegrid.jobs import reports, state, writeback
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import replica
@@ -111,3 +112,10 @@ def test_reports_read_stored_state_when_given(spark, tmp_path):
         spark.conf.unset("servicegrid.stateDir")
     assert from_state == from_logs
     assert summary == (5, 2, 3, 5)
+
+
+def test_command_line_lists_every_job(capsys):
+    assert main(["list"]) == 0
+    listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
+    assert listed == set(available_jobs())
+    assert {"dispatch_board", "refresh_entities", "search_incidents", "approve_dispatch"} <= listed
