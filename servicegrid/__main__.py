@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m servicegrid list
-    python -m servicegrid executive_summary --root s3://bucket/service-data --show 20
+    python -m servicegrid executive_summary --root /data/service --show 20
     python -m servicegrid dispatch_board --root DIR --as-of "2026-06-05 12:00:00" --out DIR/board
 
 The job's result is written as Parquet to `--out`, or its first `--show` rows
