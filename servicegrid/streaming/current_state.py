@@ -25,7 +25,6 @@ from servicegrid.config import configure_session
 from servicegrid.operators.dedup import fold_latest, latest_by_key
 from servicegrid.plans.state import conform_incidents, stamp_updated_at
 from servicegrid.schemas import INCIDENT_LOG, SERVICE_INCIDENT
-
 from servicegrid.streaming.buckets import BucketedTable
 
 # The published state keeps each row's landing sequence, which decides ties.
