@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from servicegrid.__main__ import available_jobs, main
-from servicegrid.jobs import reports, state, writeback
+from servicegrid.jobs import pipeline, reports, state, writeback
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import replica
 from servicegrid.plans.state import current_incidents, ops_mirror
@@ -119,3 +119,23 @@ def test_command_line_lists_every_job(capsys):
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.strip()}
     assert listed == set(available_jobs())
     assert {"dispatch_board", "refresh_entities", "search_incidents", "approve_dispatch"} <= listed
+
+
+def test_change_batch_reports_kpi_deltas_and_refreshes_the_board(spark, tmp_path):
+    seed = Seed(spark)
+    root = seed.write(str(tmp_path / "landing"))
+    seed.add_incident("INC-9006", "ACC-1001", "DALLAS", "P1", "OPEN", "2026-06-05 11:00:00")
+    batch = {"incident": spark.createDataFrame([seed.incidents[-1]], INCIDENT_LOG)}
+    out = str(tmp_path / "state")
+    rows = {r.metric: (r.before, r.after, r.delta) for r in
+            pipeline.change_batch_refresh(spark, root, batch, out, AS_OF).collect()}
+    assert rows == {
+        "total_open_incidents": (5, 6, 1),
+        "open_p1_incidents": (2, 3, 1),
+        "orders_in_provisioning": (3, 3, 0),
+        "available_technicians": (5, 5, 0),
+    }
+    board = spark.read.parquet(f"{out}/dispatch_board")
+    full = reports.dispatch_board(spark, root, AS_OF)
+    assert sorted(map(tuple, board.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
+    assert spark.read.parquet(f"{root}/incident_log.parquet").count() == 6
