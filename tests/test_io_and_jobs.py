@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from servicegrid.__main__ import available_jobs, main
 from servicegrid.jobs import pipeline, reports, state, writeback
 from servicegrid.operators.upsert import insert_missing
+from servicegrid.plans import board as board_plans
 from servicegrid.plans import replica
 from servicegrid.plans.state import current_incidents, ops_mirror
 from servicegrid.schemas import INCIDENT_LOG, OPS_MIRROR
 from servicegrid.sources.landing import append_landing, load_json
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
+from tests.test_seed import current
 
 
 def files(path):
@@ -139,3 +141,28 @@ def test_change_batch_reports_kpi_deltas_and_refreshes_the_board(spark, tmp_path
     full = reports.dispatch_board(spark, root, AS_OF)
     assert sorted(map(tuple, board.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
     assert spark.read.parquet(f"{root}/incident_log.parquet").count() == 6
+
+
+def test_incremental_board_refresh_equals_full_rebuild(spark):
+    seed = Seed(spark)
+    before = current(seed)
+    stored = board_plans.dispatch_board(
+        before["incidents"], before["accounts"], before["technicians"], before["assignments"]
+    )
+    seed.links.append(("INC-9005", "TECH-302", "PROPOSED", seed.incidents[0][12], "agent"))
+    seed.technicians.append(("TECH-301", "Dev Patel", "ATLANTA", "OFF_DUTY", "L3",
+                             seed.incidents[0][12], seed.incidents[0][13], 999))
+    after = current(seed)
+    changed = {
+        "incidents": spark.createDataFrame([], "incident_id string"),
+        "accounts": spark.createDataFrame([], "account_id string"),
+        "technicians": spark.createDataFrame([("TECH-301",)], "technician_id string"),
+        "assignments": spark.createDataFrame([("INC-9005",)], "incident_id string"),
+    }
+    refreshed = board_plans.incremental_refresh(stored, before, after, changed)
+    full = board_plans.dispatch_board(
+        after["incidents"], after["accounts"], after["technicians"], after["assignments"]
+    )
+    assert sorted(map(tuple, refreshed.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
+    statuses = {r.incident_id: r.technician_status for r in refreshed.collect() if r.technician_id == "TECH-301"}
+    assert statuses == {"INC-9003": "OFF_DUTY"}
