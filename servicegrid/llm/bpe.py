@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with a public vocabulary file.
 
-The file's own normaliser and splitter (run by the tokenizers library) cut a text into
-words; merging is done here. The symbols of a word form a doubly linked list, and
+The file's own normaliser and splitting pattern cut a text into words; merging is done
+here. The symbols of a word form a doubly linked list, and
 a heap holds the ranks of the merges that neighbours allow. The lowest rank is applied
 first, leftmost on ties; heap entries whose symbols have changed since are skipped.
 
@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -32,6 +33,13 @@ _ID_BITS, _ID_MASK = 20, (1 << 20) - 1
 _PLACE_BITS, _PLACE_MASK = 32, (1 << 32) - 1
 
 
+def byte_symbols() -> list[str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves, the others from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
+
+
 class BytePairEncoder:
     """Encodes and decodes text by the vocabulary and merges of a tokenizers JSON file."""
 
@@ -54,6 +62,11 @@ class BytePairEncoder:
         self._added_pattern = re.compile(f"({names})") if names else None
         library = Tokenizer.from_str(definition)
         self._normalizer, self._splitter, self._decoder = library.normalizer, library.pre_tokenizer, library.decoder
+        split, byte_level = data["pre_tokenizer"]["pretokenizers"]
+        if not (split["invert"] and split["behavior"] == "Removed" and byte_level["type"] == "ByteLevel"):
+            raise ValueError("only vocabularies that keep the matches of one pattern are supported")
+        self._find_words = regex.compile(split["pattern"]["Regex"]).findall
+        self._symbols = byte_symbols()
         self._find_runs = re.compile(f"[^{WHITE_SPACE}]+").findall
         self._runs: dict[str, tuple[int, ...]] = {}
         self._words: dict[str, tuple[int, ...]] = {}
@@ -96,21 +109,24 @@ class BytePairEncoder:
     def _encode_plain(self, runs: list[str]) -> Iterator[tuple[int, ...]]:
         text = " ".join(runs)
         normal = self._normalizer.normalize_str(text) if self._normalizer else text
-        words = iter(self._splitter.pre_tokenize_str(normal))
-        word, (start, _) = next(words, ("", (len(normal) + 1, 0)))
-        end = -1
+        known = self._words
         for run in normal.split(" "):
-            end += len(run) + 1
             ids: tuple[int, ...] = ()
-            while start < end:
-                if word not in self._words:
-                    self._words[word] = self._merge(word)
-                ids += self._words[word]
-                word, (start, _) = next(words, ("", (len(normal) + 1, 0)))
+            # Unassigned characters are not printable, and Unicode versions differ on them.
+            for word in self._find_words(run) if run.isprintable() else self._library_words(run):
+                if word not in known:
+                    known[word] = self._merge(word)
+                ids += known[word]
             yield ids
 
+    def _library_words(self, run: str) -> list[str]:
+        byte_of = {symbol: b for b, symbol in enumerate(self._symbols)}
+        pieces = (piece for piece, _ in self._splitter.pre_tokenize_str(run))
+        return [bytes(map(byte_of.__getitem__, piece)).decode() for piece in pieces]
+
     def _merge(self, word: str) -> tuple[int, ...]:
-        symbols = [*word[:-1], word[-1] + self._suffix]
+        symbols = [self._symbols[b] for b in word.encode()]
+        symbols[-1] += self._suffix
         ids = [self._vocab[s] for s in symbols if s in self._vocab]
         n = len(ids)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))

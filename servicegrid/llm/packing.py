@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from servicegrid.llm.arrays import stored
+from servicegrid.llm.bpe import byte_symbols
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR_ID = 2
@@ -46,10 +47,7 @@ def byte_level_encoding(definition: str) -> Encoding:
     plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     if not plain or data["normalizer"] or merged != sorted(merged):
         raise ValueError("only plain byte-level vocabularies with ids in merge order are supported")
-    # Such files write printable bytes as themselves and the others, in order, from U+0100 on.
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = {symbol: b for b, symbol in enumerate(byte_symbols())}
     added = {t["content"]: t["id"] for t in data["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, s)): i for s, i in model["vocab"].items() if s not in added}
     return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
