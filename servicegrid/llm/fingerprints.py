@@ -33,29 +33,39 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _cell_of(digest: str, place: str, bits: int) -> str:
-    """Is `place` one of the cells of `digest`? Rows of cells lie one after another."""
-    return f"(shiftrightunsigned({digest}, ({place} div {1 << bits}) * {bits}) & {(1 << bits) - 1}) = {place} % {1 << bits}"
+def _place(digest: str, row: int, bits: int) -> str:
+    """Cell of a digest in one of the three rows, from 0."""
+    return f"cast(shiftrightunsigned({digest}, {row * bits}) & {(1 << bits) - 1} as int)"
 
 
 def _table(digests: str, bits: int) -> str:
-    return f"""transform(sequence(0, {3 * (1 << bits) - 1}), i -> aggregate(
-        filter({digests}, d -> {_cell_of('d', 'cast(i as int)', bits)}), named_struct('n', 0, 'keys', 0L, 'checks', 0L),
-        (s, d) -> named_struct('n', s.n + 1, 'keys', s.keys ^ d, 'checks', s.checks ^ xxhash64(d))))"""
+    """The cells of a digest set, row after row."""
+    cell = "named_struct('n', s.n + 1, 'keys', s.keys ^ d, 'checks', s.checks ^ xxhash64(d))"
+    rows = (
+        f"""transform(sequence(0, {(1 << bits) - 1}), i -> aggregate(filter({digests}, d -> {_place('d', row, bits)} = i),
+            named_struct('n', 0, 'keys', 0L, 'checks', 0L), (s, d) -> {cell}))"""
+        for row in range(3)
+    )
+    return f"concat({', '.join(rows)})"
 
 
 def _subtract(a: str, b: str) -> str:
     return f"named_struct('n', {a}.n - {b}.n, 'keys', {a}.keys ^ {b}.keys, 'checks', {a}.checks ^ {b}.checks)"
 
 
-def _peeled(left: str, right: str, bits: int) -> str:
-    """How many digests differ, or NULL if peeling gets stuck."""
-    difference = f"zip_with({_table(left, bits)}, {_table(right, bits)}, (x, y) -> {_subtract('x', 'y')})"
+def _peeled(left: str, right: str, steps: str, bits: int) -> str:
+    """How many digests differ between two tables, or NULL if peeling gets stuck."""
+    difference = f"zip_with({left}, {right}, (x, y) -> {_subtract('x', 'y')})"
     alone = "filter(s.cells, c -> abs(c.n) = 1 and c.checks = xxhash64(c.keys))"
-    without = f"transform(s.cells, (c, i) -> if({_cell_of('p[0].keys', 'i', bits)}, {_subtract('c', 'p[0]')}, c))"
-    step = _let("p", alone, f"if(size(p) = 0, s, named_struct('cells', {without}, 'found', s.found + 1))")
+    cells = "s.cells"
+    for row in range(3):  # take the digest out of its cell in each row
+        at = f"({row << bits} + {_place('p[0].keys', row, bits)})"
+        taken = f"array({_subtract(f'c{row}[{at}]', 'p[0]')})"
+        parts = f"concat(slice(c{row}, 1, {at}), {taken}, slice(c{row}, {at} + 2, {3 << bits}))"
+        cells = _let(f"c{row}", cells, parts)
+    step = _let("p", alone, f"if(size(p) = 0, s, named_struct('cells', {cells}, 'found', s.found + 1))")
     return f"""aggregate(
-        sequence(1, greatest(1, size({left}) + size({right}))), named_struct('cells', {difference}, 'found', 0),
+        sequence(1, greatest(1, {steps})), named_struct('cells', {difference}, 'found', 0),
         (s, k) -> {step}, s -> if(forall(s.cells, c -> c.n = 0 and c.keys = 0), s.found, null))"""
 
 
@@ -78,25 +88,25 @@ def table_bits(chars: Column) -> Column:
     return F.ceil(F.log2(F.greatest(chars / CHARS_PER_TABLE, F.lit(1.0)))).cast("int")
 
 
-def fingerprint(digests: str, bits: str) -> Column:
-    """The tables of a digest set, as a hash of their cells."""
-    tables = f"transform({_dealt(digests, bits)}, t -> {_table('t', WIDTH_BITS[0])})"
-    return F.sha2(F.to_json(F.expr(tables)), 256)
+def sketch(digests: str, bits: str) -> str:
+    """SQL for the tables of a digest set, each beside the digests it holds."""
+    return f"transform({_dealt(digests, bits)}, t -> named_struct('digests', t, 'cells', {_table('t', WIDTH_BITS[0])}))"
 
 
-def differing(left: str, right: str, bits: str) -> Column:
-    """Number of digests that only one of two sets has, by subtracting and peeling their tables."""
-    tries = [_peeled("x", "y", w) for w in WIDTH_BITS]
-    exact = "size(array_except(x, y)) + size(array_except(y, x))"
-    tables = f"zip_with({_dealt(left, bits)}, {_dealt(right, bits)}, (x, y) -> coalesce({', '.join(tries)}, {exact}))"
-    return F.expr(f"aggregate({tables}, 0, (n, x) -> n + x)")
+def fingerprint(tables: str) -> Column:
+    """128 bits that name the cells of a sketch."""
+    cells = F.transform(tables, lambda t: t["cells"])
+    return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), cells)), 16, "0") for seed in (1, 2))))
 
 
-def likeness(left: str, right: str, bits: str) -> Column:
-    """Shared passages over all passages of two digest sets, 0 to 1."""
-    both = F.size(left) + F.size(right)
-    apart = differing(left, right, bits)
-    return F.when(both == 0, 1.0).otherwise(F.expr("1.0D") * (both - apart) / (both + apart))
+def differing(left: str, right: str) -> Column:
+    """Number of digests that only one of two sketches of the same size has, by subtracting and peeling."""
+    x, y = "x.digests", "y.digests"
+    steps = f"size({x}) + size({y})"
+    tries = [_peeled("x.cells", "y.cells", steps, WIDTH_BITS[0])]
+    tries += [_peeled(_table(x, bits), _table(y, bits), steps, bits) for bits in WIDTH_BITS[1:]]
+    tries.append(f"size(array_except({x}, {y})) + size(array_except({y}, {x}))")
+    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> coalesce({', '.join(tries)})), 0, (n, m) -> n + m)")
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -134,19 +144,31 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def compare_versions(versions: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
-    """Add `fingerprint` of column `text` and, for each name in `others`, `near_<name>` to that column.
+    """Add `fingerprint` of column `text` and, for each name in `others`, that column's fingerprint and likeness.
 
-    Also adds `<name>_fingerprint` for each.
+    The new columns are `<name>_fingerprint` and `near_<name>`: shared passages over all
+    passages of the two texts, 0 to 1.
     """
-    out = versions.withColumn("_own", passage_digests(F.col(text))).withColumn("_bits", table_bits(F.char_length(text)))
-    out = out.withColumn("fingerprint", fingerprint("_own", "_bits"))
+
+    def sketched(df: DataFrame, column: str, name: str) -> DataFrame:
+        return (
+            df.withColumn(name, passage_digests(F.col(column)))
+            .withColumn(f"{name}_bits", table_bits(F.char_length(column)))
+            .withColumn(f"{name}_sketch", F.expr(sketch(name, f"{name}_bits")))
+        )
+
+    out = sketched(versions, text, "_own").withColumn("fingerprint", fingerprint("_own_sketch"))
     for name, column in others.items():
+        out = sketched(out, column, "_other").withColumn(f"{name}_fingerprint", fingerprint("_other_sketch"))
+        # Texts of unlike lengths are compared at the size of the longer one.
+        common = "greatest(_own_bits, _other_bits)"
+        for side in ("_own", "_other"):
+            same = f"if({side}_bits = {common}, {side}_sketch, {sketch(side, common)})"
+            out = out.withColumn(f"{side}_common", F.expr(same))
+        both = F.size("_own") + F.size("_other")
         out = (
-            out.withColumn("_other", passage_digests(F.col(column)))
-            .withColumn("_other_bits", table_bits(F.char_length(column)))
-            .withColumn("_common", F.greatest("_bits", "_other_bits"))
-            .withColumn(f"{name}_fingerprint", fingerprint("_other", "_other_bits"))
-            .withColumn(f"near_{name}", likeness("_own", "_other", "_common"))
-            .drop("_other", "_other_bits", "_common")
+            out.withColumn("_apart", differing("_own_common", "_other_common"))
+            .withColumn(f"near_{name}", F.when(both == 0, 1.0).otherwise((both - F.col("_apart")) / (both + F.col("_apart"))))
+            .drop("_other", "_other_bits", "_other_sketch", "_own_common", "_other_common", "_apart")
         )
-    return out.drop("_own", "_bits")
+    return out.drop("_own", "_own_bits", "_own_sketch")
