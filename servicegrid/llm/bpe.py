@@ -131,29 +131,28 @@ class BytePairEncoder:
         n = len(ids)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         merge_of = self._merges.get
-        # Heap entries: the rank of a merge, then the place of its left symbol.
-        heap = []
-        for i in range(n - 1):
-            if (merge := merge_of(ids[i] << _ID_BITS | ids[i + 1])) is not None:
-                heap.append(merge >> _ID_BITS << _PLACE_BITS | i)
+        # Heap entries: a merge, which sorts by rank, then the place of its left symbol.
+        heap = [
+            merge << _PLACE_BITS | i
+            for i, (left, right) in enumerate(zip(ids, ids[1:]))
+            if (merge := merge_of(left << _ID_BITS | right)) is not None
+        ]
         heapq.heapify(heap)
         while heap:
             entry = heapq.heappop(heap)
             i = entry & _PLACE_MASK
             j = after[i]
-            if ids[i] < 0 or j >= n:
-                continue
-            merge = merge_of(ids[i] << _ID_BITS | ids[j])
-            if merge is None or merge >> _ID_BITS != entry >> _PLACE_BITS:
+            if j >= n or merge_of(ids[i] << _ID_BITS | ids[j]) != entry >> _PLACE_BITS:
                 continue  # stale: one of the two symbols has been merged since
-            ids[i], ids[j] = merge & _ID_MASK, -1
+            ids[i] = made = entry >> _PLACE_BITS & _ID_MASK
+            ids[j] = -1
             after[i] = j = after[j]
             if j < n:
                 before[j] = i
-                if (merge := merge_of(ids[i] << _ID_BITS | ids[j])) is not None:
-                    heapq.heappush(heap, merge >> _ID_BITS << _PLACE_BITS | i)
-            if (h := before[i]) >= 0 and (merge := merge_of(ids[h] << _ID_BITS | ids[i])) is not None:
-                heapq.heappush(heap, merge >> _ID_BITS << _PLACE_BITS | h)
+                if (merge := merge_of(made << _ID_BITS | ids[j])) is not None:
+                    heapq.heappush(heap, merge << _PLACE_BITS | i)
+            if (h := before[i]) >= 0 and (merge := merge_of(ids[h] << _ID_BITS | made)) is not None:
+                heapq.heappush(heap, merge << _PLACE_BITS | h)
         return tuple(x for x in ids if x >= 0)
 
 

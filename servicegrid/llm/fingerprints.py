@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PASSAGE = r"[^.!?\n]{1,64}[.!?\s]*"
-CHARS_PER_TABLE = 512
+CHARS_PER_TABLE = 256
 WIDTH_BITS = (3, 4, 5)  # cells in a row, as a power of two, at the first try and the next ones
 MAX_BLOCKS = 10_000
 BLOCK_ROWS = 5_000
