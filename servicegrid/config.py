@@ -7,7 +7,6 @@ machine a task happens to run on.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -79,8 +78,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of `job` under the shared scratch folder."""
-    path = f"{shared_dir(spark)}/servicegrid/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new path for one run of `job` under the shared scratch folder."""
+    return f"{shared_dir(spark)}/servicegrid/{job}-{uuid.uuid4().hex[:12]}"

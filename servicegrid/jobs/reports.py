@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from servicegrid.config import OPEN_STATUSES, run_dir
+from servicegrid.functions.columns import is_in
 from servicegrid.jobs.tables import ServiceTables
 from servicegrid.plans import board as board_plans
 from servicegrid.plans import metrics, reports
@@ -52,6 +53,18 @@ def open_board_priority(spark: SparkSession, root: str, as_of: str | None = None
     return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "priority", 50)
 
 
+def open_board_unordered(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every open row of the board at mirror status, in no order, for question answering."""
+    rows = _board(ServiceTables(spark, root, as_of)).where(is_in("incident_status", OPEN_STATUSES))
+    return rows.select("incident_id", "title", "severity", "incident_status", "market", "technician_name")
+
+
+def account_exposure(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Open incidents and pending or overdue orders of every account, to find customers at risk."""
+    t = ServiceTables(spark, root, as_of)
+    return reports.account_exposure(t.accounts, t.effective, t.orders, t.as_of)
+
+
 def open_board_newest(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The 20 most recently opened open rows of the board at mirror status, for the stream
     KPI report.

@@ -56,6 +56,12 @@ def incident_ops_mirror(spark: SparkSession, root: str, as_of: str | None = None
     return ServiceTables(spark, root, as_of).mirror
 
 
+def incident_status_periods(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every period an incident spent in one status, to measure times to dispatch and to resolve."""
+    t = ServiceTables(spark, root, as_of)
+    return state.status_periods(t.incident_log, t.as_of)
+
+
 def effective_incidents(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Current incidents at live status: operator writeback, then mirror, then own."""
     return ServiceTables(spark, root, as_of).effective
@@ -177,6 +183,8 @@ def bootstrap_service_state(
     """
     t = ServiceTables(spark, root, as_of)
     out = out or run_dir(spark, "bootstrap")
+    if previous and out.rstrip("/") == previous.rstrip("/"):
+        raise ValueError("a bootstrap cannot write over the state it reads; give it a new folder")
     _, written = _refresh(spark, root, t.as_of, out)
     counts = list(written.items())
     prev_bridge = _read_or_empty(

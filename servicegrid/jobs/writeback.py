@@ -17,7 +17,7 @@ from servicegrid.plans import reports, triage
 from servicegrid.plans import state as state_plans
 from servicegrid.plans import writeback as wb_plans
 from servicegrid.schemas import AUDIT_LOG
-from servicegrid.sources.landing import write_snapshot, write_snapshots
+from servicegrid.sources.landing import read_or_empty, write_snapshot, write_snapshots
 
 
 def _out(spark: SparkSession, job: str, out: str | None) -> str:
@@ -65,11 +65,11 @@ def confirm_assignments(
 def append_audit(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
-    """Append the tool calls to an audit log that starts empty; returns the log."""
+    """Append the tool calls that the audit log under `out` does not hold yet; returns the log."""
     t = ServiceTables(spark, root, as_of)
     path = f"{_out(spark, 'audit', out)}/agent_audit_log"
-    empty = spark.createDataFrame([], AUDIT_LOG)
-    wb_plans.append_audit(empty, t.tool_calls).write.mode("append").parquet(path)
+    logged = read_or_empty(spark, path, AUDIT_LOG)
+    wb_plans.append_audit(logged, t.tool_calls).write.mode("append").parquet(path)
     return spark.read.schema(AUDIT_LOG).parquet(path)
 
 
@@ -80,6 +80,24 @@ def recent_audit(spark: SparkSession, root: str, as_of: str | None = None) -> Da
     return reports.recent_audit(audit)
 
 
+def propose_dispatch_audit(
+    spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Log one audit row for every valid dispatch proposal and return the whole log.
+
+    The log under `out` starts as the stored `audit_log`; only new rows are written after that.
+    """
+    t = ServiceTables(spark, root, as_of)
+    path = f"{_out(spark, 'proposals', out)}/agent_audit_log"
+    logged = read_or_empty(spark, path, AUDIT_LOG)
+    if logged.isEmpty():
+        logged = t.read("audit_log")
+        logged.write.mode("append").parquet(path)
+    validated = triage.validate_dispatch(t.dispatch_requests, t.effective, t.technicians)
+    wb_plans.proposal_audit(logged, validated).write.mode("append").parquet(path)
+    return spark.read.schema(AUDIT_LOG).parquet(path)
+
+
 def approve_dispatch(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
@@ -99,16 +117,17 @@ def approve_dispatch(
         triage.validate_dispatch(t.dispatch_requests, effective, t.technicians),
         f"{out}/validated_requests",
     )
-    result = wb_plans.approve_dispatch(
-        validated, t.assignments, t.writeback, spark.createDataFrame([], AUDIT_LOG)
-    )
+    audit_path = f"{out}/agent_audit_log"
+    logged = read_or_empty(spark, audit_path, AUDIT_LOG)
+    result = wb_plans.approve_dispatch(validated, t.assignments, t.writeback, logged)
     written = write_snapshots(
         {
             "bridge": (result["bridge"], f"{out}/bridge_incident_technician"),
             "writeback": (result["writeback"], f"{out}/service_incident_ops_writeback"),
-            "audit": (result["audit"], f"{out}/agent_audit_log"),
         }
     )
+    # The log is only ever appended to.
+    result["audit"].write.mode("append").parquet(audit_path)
     bridge = written["bridge"]
     stored = board_plans.dispatch_board(incidents, t.accounts, t.technicians, t.assignments)
     affected = result["approved_incidents"]

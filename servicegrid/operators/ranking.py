@@ -34,9 +34,9 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
     The rows are range-partitioned and sorted by Spark, each row gets its position
     inside its partition, and a per-partition offset (one row per partition, so
     its size is bounded by the partition count) turns that into a global rank.
-    Both uses of the sorted data read the same shuffle (Spark reuses it within
-    the query), so positions agree; with shuffle reuse switched off, the
-    positions are checkpointed once to the session's checkpoint folder.
+    The sorted rows are checkpointed once, to the session's shared folder: two sorts of
+    the same rows may cut their ranges differently, so ranks and offsets must come
+    from one copy.
     """
     order = list(order)
     positioned = (
@@ -45,12 +45,8 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
         .withColumn("_part", F.shiftright(F.col("_pos"), _LOCAL_BITS))
         .withColumn("_local", F.col("_pos").bitwiseAND((1 << _LOCAL_BITS) - 1))
     )
-    spark = df.sparkSession
-    if spark.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
-        # Without shuffle reuse the two uses below could sort with different
-        # range bounds; store the positions once instead.
-        shared_dir(spark)
-        positioned = positioned.checkpoint(eager=True)
+    shared_dir(df.sparkSession)
+    positioned = positioned.checkpoint(eager=True)
     sizes = positioned.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",

@@ -213,10 +213,38 @@ def technician_roster(technicians: DataFrame, market: str | None = None) -> Data
 
 def table_counts(incidents: DataFrame, replica: DataFrame) -> DataFrame:
     """Row counts of the incident table and of the serving copy."""
-    tagged = incidents.select(F.lit("service_incident").alias("table_name")).unionByName(
-        replica.select(F.lit("ops_replica").alias("table_name"))
+    # A count without groups gives a row for an empty table too.
+    tables = {"service_incident": incidents, "ops_replica": replica}
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in tables.items()
+    ]
+    return counts[0].unionByName(counts[1])
+
+
+def account_exposure(
+    accounts: DataFrame, effective: DataFrame, orders: DataFrame, as_of: str
+) -> DataFrame:
+    """Per account: open incidents at live status, and orders in provisioning or overdue.
+
+    Incidents and orders are counted per account before they are joined, so neither
+    multiplies the other and a large account moves as one row.
+    """
+    open_rows = effective.where(is_in("status", OPEN_STATUSES))
+    incidents = open_rows.groupBy(F.col("customer_account_id").alias("account_id")).agg(
+        F.count(F.lit(1)).alias("open_incidents"),
+        F.count_if(F.col("severity") == "P1").alias("open_p1_incidents"),
+        F.min("opened_at").alias("oldest_opened_at"),
+    )
+    late = F.col("promised_date") < F.to_date(F.lit(as_of))
+    pending = orders.where(F.col("status") == "PROVISIONING").groupBy(
+        F.col("customer_account_id").alias("account_id")
+    ).agg(F.count(F.lit(1)).alias("orders_in_provisioning"), F.count_if(late).alias("overdue_orders"))
+    counts = ["open_incidents", "open_p1_incidents", "orders_in_provisioning", "overdue_orders"]
+    return (
+        accounts.join(incidents, "account_id", "left").join(pending, "account_id", "left").na.fill(0, counts)
+        .select("account_id", "account_name", "tier", "market", *counts[:2], "oldest_opened_at", *counts[2:])
     )
-    return tagged.groupBy("table_name").agg(F.count(F.lit(1)).cast("long").alias("row_count"))
 
 
 # Audit, overlay and run-history lists.

@@ -10,7 +10,7 @@ never changes the ordering columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from servicegrid.config import OPEN_STATUSES, PIPELINE_AUTHOR
@@ -138,6 +138,30 @@ def ops_mirror(incidents: DataFrame, updated_by: str = PIPELINE_AUTHOR) -> DataF
     ).to(OPS_MIRROR)
 
 
+def status_periods(log: DataFrame, as_of: str) -> DataFrame:
+    """(incident_id, period_no, status, started_at, ended_at, seconds) from the incident log.
+
+    Consecutive versions with one status form a period; the last one is open and
+    measured up to `as_of`.
+    """
+    versions = (
+        log.select("incident_id", "_seq", F.upper("status").alias("status"), "updated_at")
+        .dropDuplicates(["_seq"])
+        .withColumn("updated_at", F.coalesce("updated_at", F.to_timestamp(F.lit(as_of))))
+    )
+    by_time = Window.partitionBy("incident_id").orderBy("updated_at", "_seq")
+    changed = (F.row_number().over(by_time) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(by_time))
+    starts = versions.withColumn("_changed", changed).where("_changed")
+    ended = F.lead("updated_at").over(by_time)
+    return (
+        starts.withColumn("period_no", F.row_number().over(by_time).cast("long")).withColumn("ended_at", ended)
+        .select(
+            "incident_id", "period_no", "status", F.col("updated_at").alias("started_at"), "ended_at",
+            F.expr("timestampdiff(SECOND, updated_at, coalesce(ended_at, to_timestamp('%s')))" % as_of).alias("seconds"),
+        )
+    )
+
+
 def read_overlay(overlay: DataFrame) -> DataFrame:
     """The overlay columns an operator edit carries, one row per incident (newest kept)."""
     cols = overlay.select(*WRITEBACK.fieldNames())

@@ -156,6 +156,24 @@ def append_audit(audit: DataFrame, calls: DataFrame) -> DataFrame:
     return fresh.join(audit.select("audit_id"), "audit_id", "left_anti").select(*AUDIT_LOG.fieldNames())
 
 
+def proposal_audit(audit: DataFrame, validated: DataFrame) -> DataFrame:
+    """Audit rows of valid proposals that the log does not hold: one request, tool and query text each."""
+    query = F.format_string("PROPOSED incident_id=%s, technician_id=%s", "incident_id", "technician_id")
+    keys = ["request_id", "tool_name", "query_text"]
+    rows = validated.where("valid").select(
+        "request_id",
+        F.lit(AGENT_AUTHOR).alias("agent_name"),
+        F.lit("assign_technician").alias("tool_name"),
+        F.coalesce("user_id", F.lit(CONSOLE_AUTHOR)).alias("user_id"),
+        query.alias("query_text"),
+        F.substring("reasoning", 1, PROPOSAL_SUMMARY_CHARS).alias("result_summary"),
+        F.col("requested_at").alias("created_at"),
+    )
+    fresh = rows.join(audit.select(*keys), keys, "left_anti")
+    named = fresh.withColumn("audit_id", F.sha2(F.concat_ws("|", *[F.col(k).cast("string") for k in keys]), 256))
+    return named.select(*AUDIT_LOG.fieldNames())
+
+
 def approval_calls(approved: DataFrame) -> DataFrame:
     """The two tool calls an approval makes: link the technician, set the status."""
     tools = F.array(F.lit("assign_technician"), F.lit("update_incident_status"))
@@ -165,12 +183,12 @@ def approval_calls(approved: DataFrame) -> DataFrame:
         F.explode(tools).alias("tool_name"),
         "user_id",
         F.format_string("approve %s -> %s", "incident_id", "technician_id").alias("query_text"),
-        "reasoning",
+        "reasoning", "incident_id",
         F.col("requested_at").alias("called_at"),
     ).select(
         "request_id", "agent_name", "tool_name", "user_id", "query_text",
         F.when(F.col("tool_name") == "assign_technician", F.col("reasoning"))
-        .otherwise(F.format_string("status DISPATCHED for %s", "query_text"))
+        .otherwise(F.format_string("status DISPATCHED for %s", "incident_id"))
         .alias("result_summary"),
         "called_at",
     )

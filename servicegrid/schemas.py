@@ -121,6 +121,7 @@ DECLARED = {
     "incident_assignments": ASSIGNMENTS,
     "ops_writeback": WRITEBACK,
     "ops_replica": OPS_MIRROR,
+    "audit_log": AUDIT_LOG,
     "status_edits": STATUS_EDITS,
     "dispatch_requests": DISPATCH_REQUESTS,
     "recommend_requests": RECOMMEND_REQUESTS,

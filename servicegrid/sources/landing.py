@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,25 +26,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose physical schema this application has already checked, by
-# application id, path and declared column names. Reading a footer is cheap,
-# but listing and analysing the folder on every read is not.
-_checked: set[tuple[str, str, tuple[str, ...]]] = set()
-
-
 def check_columns(spark: SparkSession, path: str, schema: StructType) -> None:
-    """Raise if the files at `path` lack any column of `schema` (reads footers only).
-
-    A table that passed once is not listed again within the same application.
-    """
-    key = (spark.sparkContext.applicationId, path, tuple(schema.fieldNames()))
-    if key in _checked:
-        return
+    """Raise if the files at `path` lack any column of `schema` (reads one footer)."""
     present = set(spark.read.parquet(path).schema.fieldNames())
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{path} lacks declared columns {missing}")
-    _checked.add(key)
 
 
 def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -77,6 +65,16 @@ def load_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path`, or no rows if nothing has been stored there yet."""
+    try:
+        return read_declared(spark, path, schema)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def append_landing(changes: DataFrame, path: str, schema: StructType) -> int:
     """Append a batch of changes in the entity's schema; an empty batch writes nothing.
 

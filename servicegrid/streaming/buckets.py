@@ -25,6 +25,7 @@ COMMITS = StructType(
         StructField("version", LongType(), False),
         StructField("bucket", IntegerType(), False),
         StructField("path", StringType(), True),
+        StructField("buckets", IntegerType(), True),
         StructField("committed_at", TimestampType(), False),
     ]
 )
@@ -45,8 +46,13 @@ class BucketedTable:
         return F.pmod(F.xxhash64(k), F.lit(self.buckets)).cast("int")
 
     def create(self) -> BucketedTable:
-        """Make sure the commit table exists (an empty append writes only its schema)."""
+        """Make sure the commit table exists (an empty append writes only its schema).
+
+        A table keeps the bucket count of its first commit, whatever a restart asks for.
+        """
         self.spark.createDataFrame([], COMMITS).write.mode("append").parquet(self.commits_path)
+        commits = self.spark.read.schema(COMMITS).parquet(self.commits_path)
+        self.buckets = commits.agg(F.max("buckets")).first()[0] or self.buckets
         return self
 
     def touched(self, keys: DataFrame) -> list[int]:
@@ -91,9 +97,9 @@ class BucketedTable:
             return
         folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:8]}"
         tagged = rows.select(*self.schema.fieldNames()).withColumn(BUCKET, self.bucket_of())
-        # One task per bucket writes one file per bucket folder, instead of every
-        # task writing a small file into every bucket it holds rows of.
-        tagged.repartition(len(buckets), BUCKET).write.mode("overwrite").partitionBy(
+        # Rows of a bucket meet in few tasks, so few files are written; adaptive execution splits
+        # a bucket that is too large for one task.
+        tagged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(
             BUCKET
         ).parquet(folder)
         present = set(buckets)
@@ -101,7 +107,9 @@ class BucketedTable:
             try:
                 written = self.spark.read.parquet(folder).select(BUCKET).distinct().collect()
                 present = {r[0] for r in written}
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
                 # Nothing was written: every touched bucket is now empty.
                 present = set()
         commits = [
@@ -110,5 +118,5 @@ class BucketedTable:
         self.spark.createDataFrame(
             commits, "version bigint, bucket int, path string"
         ).select(
-            "version", "bucket", "path", F.current_timestamp().alias("committed_at")
+            "version", "bucket", "path", F.lit(self.buckets).alias("buckets"), F.current_timestamp().alias("committed_at")
         ).write.mode("append").parquet(self.commits_path)
