@@ -12,7 +12,7 @@ from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import board as board_plans
 from servicegrid.plans import replica
 from servicegrid.plans.state import current_incidents, ops_mirror
-from servicegrid.schemas import INCIDENT_LOG, OPS_MIRROR
+from servicegrid.schemas import AUDIT_LOG, DISPATCH_REQUESTS, INCIDENT_LOG, OPS_MIRROR, TOOL_CALLS
 from servicegrid.sources.landing import append_landing, load_json
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
@@ -27,12 +27,12 @@ def test_empty_append_writes_no_file_and_batches_keep_repeats(spark, tmp_path):
     seed = Seed(spark)
     path = str(tmp_path / "incident_log.parquet")
     log = seed.logs()["incident_log"]
-    assert append_landing(log, path, INCIDENT_LOG) == 5
+    assert append_landing(log, path, INCIDENT_LOG) == 7
     before = files(path)
     assert append_landing(log.where(F.lit(False)), path, INCIDENT_LOG) == 0
     assert files(path) == before
-    assert append_landing(log, path, INCIDENT_LOG) == 5
-    assert spark.read.parquet(path).count() == 10
+    assert append_landing(log, path, INCIDENT_LOG) == 7
+    assert spark.read.parquet(path).count() == 14
 
 
 def test_json_arrays_load_text_and_times_exactly(spark, tmp_path):
@@ -61,11 +61,11 @@ def test_bootstrap_twice_gives_the_same_tables_and_views(spark, tmp_path):
               state.bootstrap_service_state(spark, root, AS_OF, out=str(tmp_path / "b"),
                                             previous=str(tmp_path / "a")).collect()}
     assert first == second
-    assert first["dispatch_board"] == 5 and first["bridge_incident_technician"] == 1
+    assert first["dispatch_board"] == 6 and first["bridge_incident_technician"] == 3
     row = spark.sql("SELECT * FROM metric_executive_summary").first()
-    assert tuple(row) == (5, 2, 3, 5)
-    n = spark.sql("SELECT count(*) AS n FROM dispatch_board WHERE market = :m", args={"m": "DALLAS"}).first().n
-    assert n == 2
+    assert tuple(row) == (4, 1, 2, 3)
+    n = spark.sql("SELECT count(*) AS n FROM dispatch_board WHERE market = :m", args={"m": "HARBOR"}).first().n
+    assert n == 4
 
 
 def test_refresh_rerun_returns_the_same_report(spark, tmp_path):
@@ -79,15 +79,15 @@ def test_change_rows_turn_the_replica_into_the_mirror(spark):
     seed = Seed(spark)
     mirror = ops_mirror(current_incidents(seed.logs()["incident_log"], AS_OF))
     stale = spark.createDataFrame(
-        [("INC-9001", "OPEN", None, None, seed.incidents[0][12], "dlt_pipeline"),
-         ("INC-9002", "open", "TECH-201", None, seed.incidents[1][12], "dlt_pipeline"),
+        [("INC-31", "OPEN", None, None, seed.incidents[0][12], "dlt_pipeline"),
+         ("INC-33", "dispatched", "T-5", None, seed.incidents[2][12], "dlt_pipeline"),
          ("INC-GONE", "CLOSED", None, "x", seed.incidents[1][12], "someone")],
         OPS_MIRROR,
     )
     changes = replica.replica_changes(mirror, stale)
     kinds = {r.incident_id: r.change for r in changes.collect()}
-    assert kinds["INC-GONE"] == "delete" and kinds["INC-9002"] == "update" and "INC-9001" not in kinds
-    assert kinds["INC-9005"] == "insert"
+    assert kinds["INC-GONE"] == "delete" and kinds["INC-33"] == "update" and "INC-31" not in kinds
+    assert kinds["INC-36"] == "insert"
     applied = sorted((tuple(r) for r in replica.apply_changes(stale, changes).collect()), key=_key)
     assert applied == sorted((tuple(r) for r in mirror.collect()), key=_key)
 
@@ -95,7 +95,7 @@ def test_change_rows_turn_the_replica_into_the_mirror(spark):
 def test_seeding_twice_adds_nothing(spark, tmp_path):
     root = Seed(spark).write(str(tmp_path / "in"))
     once = writeback.seed_ops_store(spark, root, AS_OF, out=str(tmp_path / "s1"))
-    assert once.count() == 5
+    assert once.count() == 6
     mirror = ops_mirror(current_incidents(Seed(spark).logs()["incident_log"], AS_OF))
     again = insert_missing(once, mirror, ["incident_id"])
     assert sorted(map(tuple, again.collect()), key=_key) == sorted(map(tuple, once.collect()), key=_key)
@@ -113,7 +113,7 @@ def test_reports_read_stored_state_when_given(spark, tmp_path):
     finally:
         spark.conf.unset("servicegrid.stateDir")
     assert from_state == from_logs
-    assert summary == (5, 2, 3, 5)
+    assert summary == (4, 1, 2, 3)
 
 
 def test_command_line_lists_every_job(capsys):
@@ -126,21 +126,21 @@ def test_command_line_lists_every_job(capsys):
 def test_change_batch_reports_kpi_deltas_and_refreshes_the_board(spark, tmp_path):
     seed = Seed(spark)
     root = seed.write(str(tmp_path / "landing"))
-    seed.add_incident("INC-9006", "ACC-1001", "DALLAS", "P1", "OPEN", "2026-06-05 11:00:00")
+    seed.add_incident("INC-40", "ACC-11", "HARBOR", "P1", "OPEN", "2026-06-05 11:00:00")
     batch = {"incident": spark.createDataFrame([seed.incidents[-1]], INCIDENT_LOG)}
     out = str(tmp_path / "state")
     rows = {r.metric: (r.before, r.after, r.delta) for r in
             pipeline.change_batch_refresh(spark, root, batch, out, AS_OF).collect()}
     assert rows == {
-        "total_open_incidents": (5, 6, 1),
-        "open_p1_incidents": (2, 3, 1),
-        "orders_in_provisioning": (3, 3, 0),
-        "available_technicians": (5, 5, 0),
+        "total_open_incidents": (4, 5, 1),
+        "open_p1_incidents": (1, 2, 1),
+        "orders_in_provisioning": (2, 2, 0),
+        "available_technicians": (3, 3, 0),
     }
     board = spark.read.parquet(f"{out}/dispatch_board")
     full = reports.dispatch_board(spark, root, AS_OF)
     assert sorted(map(tuple, board.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
-    assert spark.read.parquet(f"{root}/incident_log.parquet").count() == 6
+    assert spark.read.parquet(f"{root}/incident_log.parquet").count() == 8
 
 
 def test_incremental_board_refresh_equals_full_rebuild(spark):
@@ -149,20 +149,54 @@ def test_incremental_board_refresh_equals_full_rebuild(spark):
     stored = board_plans.dispatch_board(
         before["incidents"], before["accounts"], before["technicians"], before["assignments"]
     )
-    seed.links.append(("INC-9005", "TECH-302", "PROPOSED", seed.incidents[0][12], "agent"))
-    seed.technicians.append(("TECH-301", "Dev Patel", "ATLANTA", "OFF_DUTY", "L3",
-                             seed.incidents[0][12], seed.incidents[0][13], 999))
+    seed.links.append(("INC-32", "T-1", "PROPOSED", seed.incidents[0][12], "agent"))
+    seed.technicians.append(("T-5", "Mira Lund", "SUMMIT", "OFF_DUTY", "L1",
+                             None, seed.incidents[0][13], 999))
     after = current(seed)
     changed = {
         "incidents": spark.createDataFrame([], "incident_id string"),
         "accounts": spark.createDataFrame([], "account_id string"),
-        "technicians": spark.createDataFrame([("TECH-301",)], "technician_id string"),
-        "assignments": spark.createDataFrame([("INC-9005",)], "incident_id string"),
+        "technicians": spark.createDataFrame([("T-5",)], "technician_id string"),
+        "assignments": spark.createDataFrame([("INC-32",)], "incident_id string"),
     }
     refreshed = board_plans.incremental_refresh(stored, before, after, changed)
     full = board_plans.dispatch_board(
         after["incidents"], after["accounts"], after["technicians"], after["assignments"]
     )
     assert sorted(map(tuple, refreshed.collect()), key=_key) == sorted(map(tuple, full.collect()), key=_key)
-    statuses = {r.incident_id: r.technician_status for r in refreshed.collect() if r.technician_id == "TECH-301"}
-    assert statuses == {"INC-9003": "OFF_DUTY"}
+    statuses = {r.incident_id: r.technician_status for r in refreshed.collect() if r.technician_id == "T-5"}
+    assert statuses == {"INC-33": "OFF_DUTY"}
+
+
+def test_audit_log_only_grows(spark, tmp_path):
+    """Approvals and tool calls share one log; running either again adds nothing."""
+    root = Seed(spark).write(str(tmp_path / "in"))
+    at = Seed(spark).incidents[0][12]
+    asks = [(5, "INC-32", "T-1", None, None, at), (6, "INC-32", "T-4", None, None, at)]
+    calls = [(9, "incident_triage", "search_incidents", None, "market=HARBOR", None, at)] * 2
+    spark.createDataFrame(asks, DISPATCH_REQUESTS).write.mode("overwrite").parquet(f"{root}/dispatch_requests.parquet")
+    spark.createDataFrame(calls, TOOL_CALLS).write.parquet(f"{root}/tool_calls.parquet")
+    out = str(tmp_path / "log")
+    sizes = [writeback.append_audit(spark, root, AS_OF, out=out).count() for _ in range(2)]
+    for _ in range(2):
+        writeback.approve_dispatch(spark, root, AS_OF, out=out)
+        sizes.append(spark.read.parquet(f"{out}/agent_audit_log").count())
+    assert sizes == [1, 1, 3, 3]
+
+
+def test_proposals_are_logged_once(spark, tmp_path):
+    root = Seed(spark).write(str(tmp_path / "in"))
+    at = Seed(spark).incidents[0][12]
+    asks = [(5, "INC-32", "T-1", None, None, at), (6, "INC-32", "T-4", None, None, at)]
+    stored = [("a-1", 5, "incident_triage", "assign_technician", "u", "approve INC-32 -> T-1", None, at)]
+    spark.createDataFrame(asks, DISPATCH_REQUESTS).write.mode("overwrite").parquet(f"{root}/dispatch_requests.parquet")
+    spark.createDataFrame(stored, AUDIT_LOG).write.parquet(f"{root}/audit_log.parquet")
+    for _ in range(2):
+        log = writeback.propose_dispatch_audit(spark, root, AS_OF, out=str(tmp_path / "log")).collect()
+        assert sorted(r.query_text for r in log) == ["PROPOSED incident_id=INC-32, technician_id=T-1", "approve INC-32 -> T-1"]
+
+
+def test_table_counts_include_empty_tables(spark, tmp_path):
+    root = Seed(spark).write(str(tmp_path / "in"))
+    counts = {r.table_name: r.row_count for r in reports.table_counts(spark, root, AS_OF).collect()}
+    assert counts == {"service_incident": 6, "ops_replica": 0}

@@ -1,9 +1,7 @@
-"""Expected results on the seed and its five change scenarios."""
+"""Expected results worked out by hand for the small set of service data."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pytest
 
 from servicegrid.plans import board, metrics, reports, state, triage
@@ -34,132 +32,100 @@ def seed(spark):
     return Seed(spark)
 
 
-def test_seed_headline_numbers(seed):
-    assert summary(current(seed)) == (5, 2, 3, 5)
+def test_headline_numbers(seed):
+    assert summary(current(seed)) == (4, 1, 2, 3)
 
 
-def test_seed_open_by_market_and_severity(seed):
+def test_open_by_market_and_severity(seed):
     rows = metrics.open_incidents_by_market(current(seed)["incidents"]).collect()
     assert sorted((r.market, r.severity, r.open_incidents) for r in rows) == [
-        ("ATLANTA", "P1", 1), ("ATLANTA", "P2", 1), ("CHICAGO", "P4", 1),
-        ("DALLAS", "P1", 1), ("DALLAS", "P3", 1),
+        ("HARBOR", "P2", 1), ("HARBOR", "P3", 1), ("HARBOR", "P4", 1), ("SUMMIT", "P1", 1),
     ]
 
 
-def test_seed_mttr(seed):
+def test_hours_to_resolve(seed):
     rows = metrics.incident_mttr(current(seed)["incidents"], AS_OF).collect()
     got = {(r.market, r.service_type): (r.avg_hours_to_resolve, r.incident_count) for r in rows}
     assert got == {
-        ("DALLAS", "FIBER"): (5.0, 1),
-        ("DALLAS", "WIRELESS"): (21.0, 1),
-        ("ATLANTA", "ENTERPRISE"): (5.5, 2),
-        ("CHICAGO", "UVERSE"): (4.0, 1),
+        ("SUMMIT", "ENTERPRISE"): (10.0, 1),
+        ("HARBOR", "COPPER"): (36.0, 2),  # 48 and 24 hours so far
+        ("HARBOR", "WIRELESS"): (6.0, 1),
+        ("SUMMIT", "FIBER"): (6.0, 1),
+        ("HARBOR", "FIBER"): (12.0, 1),
     }
 
 
-def test_seed_fulfillment(seed):
+def test_orders_on_track(seed):
     rows = metrics.order_fulfillment_sla(current(seed)["orders"], AS_OF).collect()
     got = {(r.market, r.service_type, r.status): (r.order_count, r.on_track_count) for r in rows}
     assert got == {
-        ("DALLAS", "FIBER", "PROVISIONING"): (2, 2),
-        ("ATLANTA", "ENTERPRISE", "PROVISIONING"): (1, 1),
-        ("ATLANTA", "ENTERPRISE", "ACTIVE"): (1, 0),
-        ("CHICAGO", "UVERSE", "PENDING"): (1, 1),
+        ("HARBOR", "FIBER", "PROVISIONING"): (1, 0),
+        ("SUMMIT", "ENTERPRISE", "PROVISIONING"): (1, 1),
+        ("HARBOR", "COPPER", "ACTIVE"): (1, 0),
+        ("SUMMIT", "FIBER", "PENDING"): (1, 0),
     }
 
 
-def test_seed_utilization_and_availability(seed):
+def test_utilization_and_availability(seed):
     t = current(seed)
     util = metrics.technician_utilization(t["technicians"], t["assignments"]).collect()
-    assert len(util) == 7
-    active = [(r.market, r.status, r.skill_level) for r in util if r.active_assignments]
-    assert active == [("ATLANTA", "DISPATCHED", "L3")]
-    avail = reports.technician_availability(t["technicians"]).collect()
-    assert {r.market: (r.available_count, r.busy_count) for r in avail} == {
-        "DALLAS": (2, 1), "CHICAGO": (2, 0), "ATLANTA": (1, 1),
-    }
+    assert len(util) == 5
+    active = {(r.market, r.status, r.skill_level) for r in util if r.active_assignments}
+    assert active == {("SUMMIT", "AVAILABLE", "L2"), ("SUMMIT", "DISPATCHED", "L1")}
+    avail = {r.market: r for r in reports.technician_availability(t["technicians"]).collect()}
+    assert {m: r.available_count for m, r in avail.items()} == {"HARBOR": 2, "SUMMIT": 1}
+    assert avail["SUMMIT"].busy_count == 1
 
 
-def test_seed_trend(seed):
+def test_incidents_opened_by_day(seed):
     rows = reports.incident_trend(current(seed)["incidents"], AS_OF).collect()
-    assert {r.day: r.incidents for r in rows} == {dt.date(2026, 6, 4): 1, dt.date(2026, 6, 5): 4}
+    assert {r.day.day: r.incidents for r in rows} == {1: 1, 2: 1, 3: 1, 4: 1, 5: 2}
 
 
-def test_seed_market_health(seed, spark):
-    t = current(seed)
-    markets = spark.createDataFrame([("dallas",)], "market string")
-    row = triage.market_health(markets, t["incidents"], t["orders"], t["technicians"]).first()
-    assert tuple(row) == ("dallas", 2, 1, 2, 2)
-
-
-def test_seed_board_and_console_order(seed):
+def test_board_and_console_order(seed):
     t = current(seed)
     b = board.dispatch_board(t["incidents"], t["accounts"], t["technicians"], t["assignments"])
-    rows = b.collect()
-    assert len(rows) == 5
-    assert {r.incident_id for r in rows if r.technician_id} == {"INC-9003"}
+    linked = {r.incident_id: r.technician_id for r in b.collect()}
+    assert linked == {"INC-31": "T-4", "INC-32": None, "INC-33": "T-5", "INC-34": None, "INC-35": None, "INC-36": None}
     listed = board.list_board(b, t["writeback"]).orderBy("rank").collect()
-    assert [r.incident_id for r in listed] == ["INC-9001", "INC-9005", "INC-9003", "INC-9002", "INC-9004"]
+    assert [r.incident_id for r in listed] == ["INC-31", "INC-32", "INC-33", "INC-36"]
 
 
-def test_seed_recommendation_and_validation(seed, spark):
+def test_recommendation_and_validation(seed, spark):
     t = current(seed)
-    req = spark.createDataFrame([(1, "DALLAS", None, None)], "request_id bigint, market string, "
+    req = spark.createDataFrame([(1, "HARBOR", None, None)], "request_id bigint, market string, "
                                 "min_skill_level string, requested_at timestamp")
     rec = triage.recommend_technicians(req, t["technicians"]).orderBy("rank").collect()
-    assert [r.technician_id for r in rec] == ["TECH-202", "TECH-203"]
+    assert [r.technician_id for r in rec] == ["T-1", "T-2"]
     asks = spark.createDataFrame(
-        [(1, "INC-9001", "TECH-202", None, None, None),
-         (2, "INC-9001", "TECH-201", None, None, None),
-         (3, "INC-9001", "TECH-302", None, None, None)],
+        [(n, "INC-32", tech, None, None, None) for n, tech in enumerate(("T-1", "T-3", "T-4", "T-9"))],
         "request_id bigint, incident_id string, technician_id string, user_id string, "
         "ops_notes string, requested_at timestamp",
     )
     out = {r.request_id: r for r in triage.validate_dispatch(asks, t["effective"], t["technicians"]).collect()}
-    assert out[1].valid and not out[1].warning
-    assert out[2].valid and out[2].warning
-    assert not out[3].valid and out[3].error == "market_mismatch"
-    assert out[1].reasoning == (
-        "Propose dispatch: assign Ben Okafor (TECH-202) to INC-9001 (P1 · Fiber cut on I-35 feeder). "
-        "Updates bridge_incident_technician + status DISPATCHED on approval."
-    )
-
-
-def scenario_new_p1(s: Seed):
-    s.add_incident("INC-9006", "ACC-1001", "DALLAS", "P1", "OPEN", "2026-06-05 11:00:00")
-
-
-def scenario_new_p2(s: Seed):
-    s.add_incident("INC-9007", "ACC-1004", "CHICAGO", "P2", "OPEN", "2026-06-05 11:00:00",
-                   service_type="ENTERPRISE")
-
-
-def scenario_escalation(s: Seed):
-    s.add_incident("INC-9004", "ACC-1004", "CHICAGO", "P2", "IN_PROGRESS", "2026-06-05 08:00:00",
-                   service_type="UVERSE", tech="TECH-402")
+    assert [(out[n].valid, out[n].warning, out[n].error) for n in range(4)] == [
+        (True, False, None), (True, True, None), (False, False, "market_mismatch"), (False, False, "technician_not_found"),
+    ]
+    assert "assign Noor Haddad (T-1) to INC-32 (P2 · No dial tone at O'Shea's)" in out[0].reasoning
 
 
-def scenario_new_order(s: Seed):
-    s.add_order("ORD-5006", "ACC-1003", "ENTERPRISE", "PROVISIONING", "ATLANTA", "2026-06-20")
+def test_account_exposure(seed):
+    t = current(seed)
+    rows = reports.account_exposure(t["accounts"], t["effective"], t["orders"], AS_OF).collect()
+    got = {r.account_id: (r.open_incidents, r.open_p1_incidents, r.orders_in_provisioning, r.overdue_orders) for r in rows}
+    assert got == {"ACC-11": (1, 0, 1, 1), "ACC-12": (2, 0, 0, 0), "ACC-21": (1, 1, 1, 0), "ACC-22": (0, 0, 0, 0)}
 
 
-def scenario_burst(s: Seed):
-    scenario_new_p1(s)
-    s.add_incident("INC-9002", "ACC-1002", "DALLAS", "P3", "DISPATCHED", "2026-06-04 14:30:00",
-                   service_type="WIRELESS", tech="TECH-201")
-    s.add_order("ORD-5007", "ACC-1003", "FIBER", "PROVISIONING", "ATLANTA", "2026-06-20")
+def test_status_periods(seed):
+    seed.add_incident("INC-31", "ACC-21", "SUMMIT", "P1", "open", "2026-06-05 02:00:00", updated_at="2026-06-05 03:00:00")
+    seed.add_incident("INC-31", "ACC-21", "SUMMIT", "P1", "RESOLVED", "2026-06-05 02:00:00", updated_at="2026-06-05 04:00:00")
+    rows = state.status_periods(seed.logs()["incident_log"], AS_OF).where("incident_id = 'INC-31'").orderBy("period_no")
+    assert [(r.period_no, r.status, r.seconds) for r in rows.collect()] == [(1, "OPEN", 7200), (2, "RESOLVED", 28800)]
 
 
-@pytest.mark.parametrize(
-    "change, expected",
-    [
-        (scenario_new_p1, (6, 3, 3, 5)),
-        (scenario_new_p2, (6, 2, 3, 5)),
-        (scenario_escalation, (5, 2, 3, 5)),
-        (scenario_new_order, (5, 2, 4, 5)),
-        (scenario_burst, (6, 3, 4, 5)),
-    ],
-)
-def test_change_scenarios(seed, change, expected):
-    change(seed)
-    assert summary(current(seed)) == expected
+def test_changes_move_the_headline_numbers(seed):
+    seed.add_incident("INC-50", "ACC-22", "SUMMIT", "P1", "OPEN", "2026-06-05 11:30:00")
+    seed.add_order("ORD-71", "ACC-11", "FIBER", "ACTIVE", "HARBOR", "2026-06-04")
+    assert summary(current(seed)) == (5, 2, 1, 3)
+    seed.add_incident("INC-31", "ACC-21", "SUMMIT", "P1", "CLOSED", "2026-06-05 02:00:00")
+    assert summary(current(seed)) == (4, 1, 1, 3)

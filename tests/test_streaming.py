@@ -29,16 +29,16 @@ def run(query):
 
 def test_stream_state_and_kpis_equal_batch_after_restart(spark, tmp_path):
     seed = Seed(spark)
-    # A newer version of INC-9004 lands first; an older one lands later and must lose.
-    seed.add_incident("INC-9004", "ACC-1004", "CHICAGO", "P2", "IN_PROGRESS", "2026-06-05 08:00:00",
+    # A newer version of INC-36 lands first; an older one lands later and must lose.
+    seed.add_incident("INC-36", "ACC-12", "HARBOR", "P2", "IN_PROGRESS", "2026-06-05 08:00:00",
                       updated_at="2026-06-05 10:00:00")
     newer = seed.incidents[-1]
-    seed.add_incident("INC-9004", "ACC-1004", "CHICAGO", "P4", "CLOSED", "2026-06-05 08:00:00",
+    seed.add_incident("INC-36", "ACC-12", "HARBOR", "P4", "CLOSED", "2026-06-05 08:00:00",
                       updated_at="2026-06-05 09:00:00")
     older = seed.incidents[-1]
-    seed.add_incident("INC-9009", "ACC-1001", "DALLAS", "P1", "OPEN", "2026-06-05 11:00:00",
+    seed.add_incident("INC-44", "ACC-11", "HARBOR", "P1", "OPEN", "2026-06-05 11:00:00",
                       updated_at=None)
-    base = seed.incidents[:5]
+    base = seed.incidents[:7]
     landing, ckpt, out = (str(tmp_path / n) for n in ("landing", "ckpt", "out"))
     land(spark, base[:3], landing)
     land(spark, base[3:] + [newer], landing)
@@ -63,8 +63,8 @@ def test_stream_state_and_kpis_equal_batch_after_restart(spark, tmp_path):
 
 def test_board_stream_equals_full_board(spark, tmp_path):
     seed = Seed(spark)
-    seed.links.append(("INC-9005", "TECH-301", "PROPOSED", seed.incidents[0][12], "agent"))
-    seed.add_incident("INC-9005", "ACC-1005", "ATLANTA", "P1", "DISPATCHED", "2026-06-05 07:15:00")
+    seed.links.append(("INC-31", "T-5", "PROPOSED", seed.incidents[0][12], "agent"))
+    seed.add_incident("INC-31", "ACC-21", "SUMMIT", "P1", "DISPATCHED", "2026-06-05 07:15:00")
     landing, ckpt, out = (str(tmp_path / n) for n in ("landing", "ckpt", "out"))
     land(spark, seed.incidents[:2], landing)
     land(spark, seed.incidents[2:], landing)
