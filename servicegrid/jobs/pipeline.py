@@ -80,7 +80,8 @@ def change_batch_refresh(
     mirror, the board is refreshed for the affected incidents only, and the KPIs
     are computed again. Returns one row per KPI: before, after and delta.
     """
-    prior = ServiceTables(spark, landing, as_of)
+    # Both sides come from the landing area, whatever state the session reads.
+    prior = ServiceTables(spark, landing, as_of, state_dir="")
     kpis_before = write_snapshot(
         executive_summary(prior.incidents, prior.orders, prior.technicians), f"{out}/kpis_before"
     )
@@ -92,7 +93,7 @@ def change_batch_refresh(
     for entity, rows in batch.items():
         log = ENTITY_LOGS[entity][0]
         append_landing(rows, table_path(landing, log), DECLARED[log])
-    current = ServiceTables(spark, landing, prior.as_of)
+    current = ServiceTables(spark, landing, prior.as_of, state_dir="")
     _refresh(spark, landing, current.as_of, out)
     refreshed = spark.read.parquet(f"{out}/service_incident")
     write_snapshot(ops_mirror(refreshed), f"{out}/ops_replica")

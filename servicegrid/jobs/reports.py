@@ -18,7 +18,7 @@ from servicegrid.sources.landing import write_snapshot
 
 
 def _board(t: ServiceTables) -> DataFrame:
-    return board_plans.dispatch_board(t.incidents, t.accounts, t.technicians, t.assignments)
+    return board_plans.dispatch_board(t.incidents, t.accounts, t.technicians, t.assignments, t.stored_mirror)
 
 
 def dispatch_board(
@@ -83,7 +83,8 @@ def open_incidents_by_market(spark: SparkSession, root: str, as_of: str | None =
     """KPI view: open incidents and the oldest open time per market and severity, at mirror
     status.
     """
-    return metrics.open_incidents_by_market(ServiceTables(spark, root, as_of).incidents)
+    t = ServiceTables(spark, root, as_of)
+    return metrics.open_incidents_by_market(t.incidents, t.stored_mirror)
 
 
 def incident_mttr(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def executive_summary(spark: SparkSession, root: str, as_of: str | None = None)
     in one row.
     """
     t = ServiceTables(spark, root, as_of)
-    return metrics.executive_summary(t.incidents, t.orders, t.technicians)
+    return metrics.executive_summary(t.incidents, t.orders, t.technicians, t.stored_mirror)
 
 
 # Live console figures.

@@ -13,8 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from servicegrid.config import run_dir
-from servicegrid.jobs.tables import ServiceTables
+from servicegrid.jobs.tables import ServiceTables, out_dir
 from servicegrid.operators.checks import rule_columns
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import board as board_plans
@@ -26,7 +25,7 @@ from servicegrid.schemas import (
     TABLE_COUNTS,
     WRITEBACK,
 )
-from servicegrid.sources.landing import check_columns, read_landing
+from servicegrid.sources.landing import read_landing, read_or_empty
 
 
 def current_incidents(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
@@ -152,21 +151,10 @@ def refresh_entities(
     while the tables are written, and returned as the report. No row is dropped.
     """
     t = ServiceTables(spark, root, as_of)
-    rows, _ = _refresh(spark, root, t.as_of, out or run_dir(spark, "refresh"))
+    rows, _ = _refresh(spark, root, t.as_of, out_dir(spark, "refresh", out))
     return spark.createDataFrame(rows, EXPECTATION_REPORT)
 
 
-def _read_or_empty(spark: SparkSession, path: str | None, schema) -> DataFrame:
-    if path is not None:
-        try:
-            check_columns(spark, path, schema)
-            return spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    return spark.createDataFrame([], schema)
-
-
 def bootstrap_service_state(
     spark: SparkSession,
     root: str,
@@ -181,18 +169,16 @@ def bootstrap_service_state(
     bootstrap's folder, if given), writes the board snapshot, and registers the
     entities, board and KPI views by name. Returns each table's row count.
     """
-    t = ServiceTables(spark, root, as_of)
-    out = out or run_dir(spark, "bootstrap")
+    t = ServiceTables(spark, root, as_of, state_dir="")  # what has landed, not what is stored
+    out = out_dir(spark, "bootstrap", out)
     if previous and out.rstrip("/") == previous.rstrip("/"):
         raise ValueError("a bootstrap cannot write over the state it reads; give it a new folder")
     _, written = _refresh(spark, root, t.as_of, out)
     counts = list(written.items())
-    prev_bridge = _read_or_empty(
-        spark, previous and f"{previous}/bridge_incident_technician", ASSIGNMENTS
-    )
-    prev_wb = _read_or_empty(
-        spark, previous and f"{previous}/service_incident_ops_writeback", WRITEBACK
-    )
+    prev_bridge, prev_wb = spark.createDataFrame([], ASSIGNMENTS), spark.createDataFrame([], WRITEBACK)
+    if previous:
+        prev_bridge = read_or_empty(spark, f"{previous}/bridge_incident_technician", ASSIGNMENTS)
+        prev_wb = read_or_empty(spark, f"{previous}/service_incident_ops_writeback", WRITEBACK)
     bridge = insert_missing(prev_bridge, t.assignments, ["incident_id", "technician_id"])
     wb = insert_missing(prev_wb, t.writeback, ["incident_id"])
     seeded = _write_all(

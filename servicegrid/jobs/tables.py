@@ -4,10 +4,13 @@ A `ServiceTables` reads each input under its declared schema on first use and
 derives each current table once, so a job that needs, say, current incidents
 in several branches shares one plan for them.
 
-When a state folder is given (the `out` of `refresh_entities`, or the session
-option `servicegrid.stateDir`), the current entity tables are read from it
-instead of being rebuilt from the change logs, so scheduled reports pay for
-the log deduplication once per refresh rather than once per report.
+State folders hold what earlier jobs stored: the `out` of a refresh, of an
+overlay edit, of an approved dispatch. The session option `servicegrid.stateDir`
+names them, newest first and separated by commas. A table is read from the first
+folder that has it, else built from the inputs, so later jobs see earlier writes
+and reports pay for the log deduplication once per refresh. No job writes into a
+folder that the session reads: every run stores its tables in a new one, which takes
+effect when the option names it.
 """
 
 from __future__ import annotations
@@ -15,15 +18,39 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from servicegrid.config import configure_session, resolve_as_of
+from servicegrid.config import configure_session, resolve_as_of, run_dir
 from servicegrid.plans import state
-from servicegrid.schemas import CUSTOMER_ACCOUNT, FIELD_TECHNICIAN, SERVICE_INCIDENT, SERVICE_ORDER
-from servicegrid.sources.landing import read_declared, read_table
+from servicegrid.schemas import (
+    ASSIGNMENTS,
+    CUSTOMER_ACCOUNT,
+    FIELD_TECHNICIAN,
+    OPS_MIRROR,
+    SERVICE_INCIDENT,
+    SERVICE_ORDER,
+    WRITEBACK,
+)
+from servicegrid.sources.landing import read_if_stored, read_table
 
 STATE_DIR_OPTION = "servicegrid.stateDir"
 
 
+def state_dirs(spark: SparkSession, folders: str | None = None) -> list[str]:
+    """Folders of stored state, newest first: the argument, else the session option."""
+    named = spark.conf.get(STATE_DIR_OPTION, "") if folders is None else folders
+    return [folder.strip().rstrip("/") for folder in named.split(",") if folder.strip()]
+
+
+def out_dir(spark: SparkSession, job: str, out: str | None = None) -> str:
+    """Where a job stores its tables: `out`, else a new folder; never one that the session reads."""
+    if out is None:
+        return run_dir(spark, job)
+    if out.rstrip("/") in state_dirs(spark):
+        raise ValueError(f"{out} holds state that jobs are reading; store the next state in a new folder")
+    return out
+
+
 class ServiceTables:
     def __init__(
         self, spark: SparkSession, root: str, as_of: str | None = None, state_dir: str | None = None
@@ -31,13 +58,17 @@ class ServiceTables:
         self.spark = configure_session(spark)
         self.root = root
         self.as_of = resolve_as_of(spark, as_of)
-        self.state_dir = state_dir or spark.conf.get(STATE_DIR_OPTION, None) or None
+        self.state_dirs = state_dirs(spark, state_dir)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
-    def _stored(self, name: str, schema):
-        return read_declared(self.spark, f"{self.state_dir.rstrip('/')}/{name}", schema)
+    def _stored(self, name: str, schema: StructType) -> DataFrame | None:
+        for folder in self.state_dirs:
+            found = read_if_stored(self.spark, f"{folder}/{name}", schema)
+            if found is not None:
+                return found
+        return None
 
     # Inputs.
     @cached_property
@@ -58,11 +89,13 @@ class ServiceTables:
 
     @cached_property
     def assignments(self) -> DataFrame:
-        return self.read("incident_assignments")
+        stored = self._stored("bridge_incident_technician", ASSIGNMENTS)
+        return self.read("incident_assignments") if stored is None else stored
 
     @cached_property
     def writeback(self) -> DataFrame:
-        return self.read("ops_writeback")
+        stored = self._stored("service_incident_ops_writeback", WRITEBACK)
+        return self.read("ops_writeback") if stored is None else stored
 
     @cached_property
     def replica(self) -> DataFrame:
@@ -89,34 +122,40 @@ class ServiceTables:
         return self.read("run_history")
 
     # Current state.
+    @cached_property
+    def stored_incidents(self) -> DataFrame | None:
+        return self._stored("service_incident", SERVICE_INCIDENT)
+
     @cached_property
     def incidents(self) -> DataFrame:
-        if self.state_dir:
-            return self._stored("service_incident", SERVICE_INCIDENT)
+        if self.stored_incidents is not None:
+            return self.stored_incidents
         return state.current_incidents(self.incident_log, self.as_of)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        if self.state_dir:
-            return self._stored("customer_account", CUSTOMER_ACCOUNT)
-        return state.current_accounts(self.account_log, self.as_of)
+        stored = self._stored("customer_account", CUSTOMER_ACCOUNT)
+        return state.current_accounts(self.account_log, self.as_of) if stored is None else stored
 
     @cached_property
     def orders(self) -> DataFrame:
-        if self.state_dir:
-            return self._stored("service_order", SERVICE_ORDER)
-        return state.current_orders(self.order_log, self.as_of)
+        stored = self._stored("service_order", SERVICE_ORDER)
+        return state.current_orders(self.order_log, self.as_of) if stored is None else stored
 
     @cached_property
     def technicians(self) -> DataFrame:
-        if self.state_dir:
-            return self._stored("field_technician", FIELD_TECHNICIAN)
-        return state.current_technicians(self.technician_log, self.as_of)
+        stored = self._stored("field_technician", FIELD_TECHNICIAN)
+        return state.current_technicians(self.technician_log, self.as_of) if stored is None else stored
+
+    @cached_property
+    def stored_mirror(self) -> DataFrame | None:
+        """The mirror with the agent's edits; None if no job has stored one, as it then equals the incidents."""
+        return self._stored("service_incident_ops", OPS_MIRROR)
 
     @cached_property
     def mirror(self) -> DataFrame:
-        return state.ops_mirror(self.incidents)
+        return state.ops_mirror(self.incidents) if self.stored_mirror is None else self.stored_mirror
 
     @cached_property
     def effective(self) -> DataFrame:
-        return state.effective_incidents(self.incidents, self.writeback)
+        return state.effective_incidents(self.incidents, self.writeback, self.stored_mirror)

@@ -8,8 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servicegrid.config import run_dir
-from servicegrid.jobs.tables import ServiceTables
+from servicegrid.jobs.tables import ServiceTables, out_dir
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import board as board_plans
 from servicegrid.plans import replica as replica_plans
@@ -20,17 +19,13 @@ from servicegrid.schemas import AUDIT_LOG
 from servicegrid.sources.landing import read_or_empty, write_snapshot, write_snapshots
 
 
-def _out(spark: SparkSession, job: str, out: str | None) -> str:
-    return out or run_dir(spark, job)
-
-
 def upsert_overlay(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Apply the status edit batch to the operator writeback overlay."""
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.upsert_overlay(t.writeback, t.status_edits)
-    return write_snapshot(nxt, f"{_out(spark, 'overlay', out)}/service_incident_ops_writeback")
+    return write_snapshot(nxt, f"{out_dir(spark, 'overlay', out)}/service_incident_ops_writeback")
 
 
 def update_status(
@@ -39,7 +34,7 @@ def update_status(
     """Apply the status edit batch to the ops mirror the way the agent does."""
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.update_status(t.mirror, t.status_edits)
-    return write_snapshot(nxt, f"{_out(spark, 'mirror', out)}/service_incident_ops")
+    return write_snapshot(nxt, f"{out_dir(spark, 'mirror', out)}/service_incident_ops")
 
 
 def propose_assignments(
@@ -50,7 +45,7 @@ def propose_assignments(
     """
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.propose_assignments(t.assignments, t.dispatch_requests)
-    return write_snapshot(nxt, f"{_out(spark, 'propose', out)}/bridge_incident_technician")
+    return write_snapshot(nxt, f"{out_dir(spark, 'propose', out)}/bridge_incident_technician")
 
 
 def confirm_assignments(
@@ -59,7 +54,7 @@ def confirm_assignments(
     """Upsert each requested pair as one CONFIRMED link; store and return the bridge."""
     t = ServiceTables(spark, root, as_of)
     nxt = wb_plans.confirm_assignments(t.assignments, t.dispatch_requests)
-    return write_snapshot(nxt, f"{_out(spark, 'confirm', out)}/bridge_incident_technician")
+    return write_snapshot(nxt, f"{out_dir(spark, 'confirm', out)}/bridge_incident_technician")
 
 
 def append_audit(
@@ -67,7 +62,7 @@ def append_audit(
 ) -> DataFrame:
     """Append the tool calls that the audit log under `out` does not hold yet; returns the log."""
     t = ServiceTables(spark, root, as_of)
-    path = f"{_out(spark, 'audit', out)}/agent_audit_log"
+    path = f"{out_dir(spark, 'audit', out)}/agent_audit_log"
     logged = read_or_empty(spark, path, AUDIT_LOG)
     wb_plans.append_audit(logged, t.tool_calls).write.mode("append").parquet(path)
     return spark.read.schema(AUDIT_LOG).parquet(path)
@@ -88,7 +83,7 @@ def propose_dispatch_audit(
     The log under `out` starts as the stored `audit_log`; only new rows are written after that.
     """
     t = ServiceTables(spark, root, as_of)
-    path = f"{_out(spark, 'proposals', out)}/agent_audit_log"
+    path = f"{out_dir(spark, 'proposals', out)}/agent_audit_log"
     logged = read_or_empty(spark, path, AUDIT_LOG)
     if logged.isEmpty():
         logged = t.read("audit_log")
@@ -109,10 +104,12 @@ def approve_dispatch(
     that stored copy, so a rerun writes the same states.
     """
     t = ServiceTables(spark, root, as_of)
-    out = _out(spark, "approve", out)
+    out = out_dir(spark, "approve", out)
     # Reading stored state already gives a scan; otherwise store the rebuild once.
-    incidents = t.incidents if t.state_dir else write_snapshot(t.incidents, f"{out}/service_incident")
-    effective = state_plans.effective_incidents(incidents, t.writeback)
+    incidents = t.stored_incidents
+    if incidents is None:
+        incidents = write_snapshot(t.incidents, f"{out}/service_incident")
+    effective = state_plans.effective_incidents(incidents, t.writeback, t.stored_mirror)
     validated = write_snapshot(
         triage.validate_dispatch(t.dispatch_requests, effective, t.technicians),
         f"{out}/validated_requests",
@@ -129,9 +126,9 @@ def approve_dispatch(
     # The log is only ever appended to.
     result["audit"].write.mode("append").parquet(audit_path)
     bridge = written["bridge"]
-    stored = board_plans.dispatch_board(incidents, t.accounts, t.technicians, t.assignments)
+    stored = board_plans.dispatch_board(incidents, t.accounts, t.technicians, t.assignments, t.stored_mirror)
     affected = result["approved_incidents"]
-    rebuilt = board_plans.board_for(affected, incidents, t.accounts, t.technicians, bridge)
+    rebuilt = board_plans.board_for(affected, incidents, t.accounts, t.technicians, bridge, t.stored_mirror)
     write_snapshot(board_plans.refresh_board(stored, affected, rebuilt), f"{out}/dispatch_board")
     return result["outcomes"]
 
@@ -142,7 +139,7 @@ def seed_ops_store(
     """Insert mirror rows for incidents the serving copy lacks; never touch its rows."""
     t = ServiceTables(spark, root, as_of)
     nxt = insert_missing(t.replica, t.mirror, ["incident_id"])
-    return write_snapshot(nxt, f"{_out(spark, 'seed', out)}/ops_replica")
+    return write_snapshot(nxt, f"{out_dir(spark, 'seed', out)}/ops_replica")
 
 
 def sync_replica_snapshot(
@@ -150,7 +147,7 @@ def sync_replica_snapshot(
 ) -> DataFrame:
     """Replace the serving copy with the current mirror, and copy the incidents too."""
     t = ServiceTables(spark, root, as_of)
-    out = _out(spark, "sync", out)
+    out = out_dir(spark, "sync", out)
     write_snapshot(t.incidents, f"{out}/service_incident")
     return write_snapshot(t.mirror, f"{out}/ops_replica")
 
@@ -161,4 +158,4 @@ def sync_replica_changes(
     """Stage the insert, update and delete rows that bring the serving copy up to date."""
     t = ServiceTables(spark, root, as_of)
     changes = replica_plans.replica_changes(t.mirror, t.replica)
-    return write_snapshot(changes, f"{_out(spark, 'sync_changes', out)}/ops_replica_changes")
+    return write_snapshot(changes, f"{out_dir(spark, 'sync_changes', out)}/ops_replica_changes")

@@ -65,14 +65,20 @@ def load_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     )
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The table at `path`, or no rows if nothing has been stored there yet."""
+def read_if_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """The table at `path`, or None if nothing has been stored there yet."""
     try:
         return read_declared(spark, path, schema)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path`, or no rows if nothing has been stored there yet."""
+    found = read_if_stored(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def append_landing(changes: DataFrame, path: str, schema: StructType) -> int:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from servicegrid.__main__ import available_jobs, main
+from servicegrid.config import OPEN_STATUSES
 from servicegrid.jobs import pipeline, reports, state, writeback
 from servicegrid.operators.upsert import insert_missing
 from servicegrid.plans import board as board_plans
 from servicegrid.plans import replica
 from servicegrid.plans.state import current_incidents, ops_mirror
-from servicegrid.schemas import AUDIT_LOG, DISPATCH_REQUESTS, INCIDENT_LOG, OPS_MIRROR, TOOL_CALLS
+from servicegrid.schemas import AUDIT_LOG, DISPATCH_REQUESTS, INCIDENT_LOG, OPS_MIRROR, STATUS_EDITS, TOOL_CALLS
 from servicegrid.sources.landing import append_landing, load_json
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
@@ -200,3 +203,34 @@ def test_table_counts_include_empty_tables(spark, tmp_path):
     root = Seed(spark).write(str(tmp_path / "in"))
     counts = {r.table_name: r.row_count for r in reports.table_counts(spark, root, AS_OF).collect()}
     assert counts == {"service_incident": 6, "ops_replica": 0}
+
+
+def test_later_jobs_see_stored_edits(spark, tmp_path):
+    root = Seed(spark).write(str(tmp_path / "in"))
+    edited = reports.list_board(spark, root, AS_OF).first()["incident_id"]
+    # An edit made up for this test.
+    edit = (1, edited, "RESOLVED", None, None, datetime(2026, 6, 5, 11))
+    spark.createDataFrame([edit], STATUS_EDITS).write.mode("overwrite").parquet(f"{root}/status_edits.parquet")
+
+    def open_incidents() -> tuple[int, int]:
+        """Open incidents by the KPI view, which reads the mirror, and by the live list."""
+        return reports.executive_summary(spark, root, AS_OF).first()[0], state.effective_incidents(
+            spark, root, AS_OF
+        ).where(F.col("status").isin(*OPEN_STATUSES)).count()
+
+    kpi, live = open_incidents()
+    console, agent = str(tmp_path / "console"), str(tmp_path / "agent")
+    writeback.upsert_overlay(spark, root, AS_OF, out=console)
+    try:
+        spark.conf.set("servicegrid.stateDir", console)
+        assert open_incidents() == (kpi, live - 1)
+        assert reports.list_board(spark, root, AS_OF).where(F.col("incident_id") == edited).isEmpty()
+        writeback.update_status(spark, root, AS_OF, out=agent)
+        spark.conf.set("servicegrid.stateDir", f"{agent},{console}")
+        assert open_incidents() == (kpi - 1, live - 1)
+        with pytest.raises(ValueError, match="new folder"):
+            writeback.upsert_overlay(spark, root, AS_OF, out=console)
+        with pytest.raises(ValueError, match="new folder"):
+            state.refresh_entities(spark, root, AS_OF, out=f"{agent}/")
+    finally:
+        spark.conf.unset("servicegrid.stateDir")
