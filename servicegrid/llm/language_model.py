@@ -1,15 +1,20 @@
 """Data selection by cross-entropy difference between two matched n-gram models.
 
 A target model is counted on chosen documents and a background model on all documents.
-Both are interpolated bigram models over one shared vocabulary: words in lower case, hashed
-to `2**word_bits` classes, and word pairs hashed to `2**pair_bits` classes. The tables keep that
-size however large the corpus is, so every task can hold them. A document's score is its
-mean loss per word under the background model minus that under the target model: the
-higher, the more it reads like the target. A document's own words are taken out of the
-models that score it, so target documents have no advantage over unseen ones.
+Both are interpolated bigram models over one shared vocabulary: all words of the corpus, in
+lower case. A document's score is its mean loss per word under the background model
+minus that under the target model: the higher, the more it reads like the target. A
+document's own words are taken out of the models that score it, so target documents have no
+advantage over unseen ones.
+
+Every word and every pair has a count of its own however large the corpus is, and no task has
+to hold them all. Documents are handled in slices. A slice counts its distinct n-grams and
+sends them to the parts of a distributed table, by hash; a part adds up the counts of all
+slices and returns to each the sums of its n-grams. An n-gram that every document has
+is one entry for each slice.
 
 Defined results: a text without words (NULL, empty) has no tokens and a NULL score; with
-an empty target both models are uniform there, so scores only reflect the background.
+an empty target that model is uniform, so scores only reflect the background.
 """
 
 from __future__ import annotations
@@ -21,113 +26,183 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from servicegrid.llm.arrays import SpanHashes, text_slices, word_spans
+from servicegrid.llm.arrays import SpanHashes, mix, stored, text_slices, word_spans
 
-WORD_BITS = 17
-PAIR_BITS = 20
+SLICE_BYTES = 8 << 20  # of text whose n-grams are counted together
+PART_NGRAMS = 1 << 21  # n-grams that all slices together send to one part of the table
 PAIR_WEIGHT = 0.6  # of the pair estimate, against the single-word estimate
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
+_CONTEXT, _FIRST = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
+# `vocabulary` has the hashes of the slice's words, after a 0 for the begin of a text; `words` are packed places in it.
+SLICES = """
+    slice long, doc_ids array<long>, is_target array<boolean>, sizes array<int>, n_target long,
+    vocabulary array<long>, n_words long, words binary
+"""
 
-def _cells(data: np.ndarray, offsets: np.ndarray, word_bits: int, pair_bits: int):
-    """Row, word class, pair class and class of the word before, for each word of a slice."""
-    starts, ends, rows = word_spans(data, offsets)
-    hashes = SpanHashes(_LOWER[data]).of(starts, ends)
-    begin = np.ones(len(rows), bool)
-    begin[1:] = rows[1:] != rows[:-1]
-    before = np.zeros(len(rows), np.uint64)
-    before[1:] = hashes[:-1]
-    before[begin] = 0  # the begin of a text
-    pairs = (hashes ^ (before * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-    words = (hashes >> np.uint64(64 - word_bits)).astype(np.int64)
-    contexts = (before >> np.uint64(64 - word_bits)).astype(np.int64)
-    return rows, words, (pairs >> np.uint64(64 - pair_bits)).astype(np.int64), contexts
 
+def _row(values: np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:
+    """A list column with one row."""
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values, kind))
 
-def _flag(is_target: Column) -> Column:
-    return F.coalesce(is_target, F.lit(False)).alias("is_target")
 
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    """The items of all lists of a column, end to end."""
+    return np.concatenate([np.zeros(0, np.int64), *(c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks)])
 
-def count_ngrams(docs: DataFrame, is_target: Column, word_bits: int = WORD_BITS, pair_bits: int = PAIR_BITS) -> DataFrame:
-    """(cell, target, background) counts over all documents.
 
-    Cells number the word classes, then the classes of words seen as context, then the pairs.
-    """
-    n_words, n_cells = 1 << word_bits, (2 << word_bits) + (1 << pair_bits)
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers by rank of their bytes, since the high ones are mostly alike, and compressed."""
+    planes = np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(planes, codec="zstd", asbytes=True)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, n_cells), np.int64)
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    if n == 0:
+        return np.zeros(0, np.int64)
+    planes = np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
+def _all_unpacked(table: pa.Table, column: str) -> np.ndarray:
+    """The numbers of all rows, end to end."""
+    return np.concatenate([_unpacked(p.as_py(), n.as_py()) for p, n in zip(table.column(column), table.column("n"))])
+
+
+def _word_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
+    """Documents as word numbers, one row for each slice."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            chosen = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, offsets in text_slices(batch.column("text")):
-                rows, words, pairs, contexts = _cells(data, offsets, word_bits, pair_bits)
-                target = chosen[first + rows]
-                for cells in (words, contexts + n_words, pairs + 2 * n_words):
-                    counts[0] += np.bincount(cells[target], minlength=n_cells)
-                    counts[1] += np.bincount(cells, minlength=n_cells)
-        seen = np.flatnonzero(counts[1])
-        for first in range(0, len(seen), 1 << 16):
-            part = seen[first : first + (1 << 16)]
-            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, counts[:, part])], ["cell", "target", "background"])
-
-    rows = docs.select("text", _flag(is_target))
-    partial = rows.mapInArrow(count, "cell long, target long, background long")
-    return partial.groupBy("cell").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
-
-
-def _count_in_row(rows: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """How often the row of each word has its cell."""
-    _, which, counts = np.unique(rows << 32 | cells, return_inverse=True, return_counts=True)
-    return counts[which]
+            for first, data, offsets in text_slices(batch.column("text"), slice_bytes):
+                n = len(offsets) - 1
+                starts, ends, rows = word_spans(data, offsets)
+                hashes = SpanHashes(_LOWER[data]).of(starts, ends)
+                vocabulary, words = np.unique(np.append(hashes, np.uint64(0)), return_inverse=True)
+                sizes = np.bincount(rows, minlength=n)
+                chosen = batch.column("is_target").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([number]), _row(batch.column("doc_id").slice(first, n), pa.int64()), _row(chosen, pa.bool_()),
+                        _row(sizes, pa.int32()), pa.array([int(sizes[chosen].sum())]),
+                        _row(vocabulary.view(np.int64), pa.int64()), pa.array([len(rows)]), pa.array([_packed(words[:-1])], pa.binary()),
+                    ],
+                    ["slice", "doc_ids", "is_target", "sizes", "n_target", "vocabulary", "n_words", "words"],
+                )
+                number += 1
 
+    return docs.mapInArrow(read, SLICES)
 
-class MatchedModels:
-    """Loss per word under both models from one table of counts."""
 
-    def __init__(self, counts: np.ndarray, word_bits: int, pair_bits: int):
-        self._counts, self._word_bits, self._pair_bits = counts, word_bits, pair_bits
-        self._totals = counts[:, : 1 << word_bits].sum(axis=1, dtype=np.float64)
+class _NGrams:
+    """The distinct n-grams of a slice: words, words as contexts, and pairs."""
 
-    def differences(self, data: np.ndarray, offsets: np.ndarray, is_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words and mean background loss minus target loss (in nats) of each row."""
-        n, n_words = len(offsets) - 1, 1 << self._word_bits
-        rows, words, pairs, contexts = _cells(data, offsets, self._word_bits, self._pair_bits)
-        cells = (words, contexts + n_words, pairs + 2 * n_words)
-        own = [_count_in_row(rows, c) for c in cells]
-        losses = []
-        for counts, total, member in zip(self._counts, self._totals, (is_target[rows], True)):
-            word, context, both = (np.maximum(counts[c] - o * member, 0) for c, o in zip(cells, own))
-            single = (word + 1.0) / (total + n_words)
-            # The pair estimate backs off to the single word as far as its context is rare.
-            pair = (both + single) / (context + 1.0)
-            losses.append(-np.log(PAIR_WEIGHT * np.minimum(pair, 1.0) + (1 - PAIR_WEIGHT) * single))
-        sizes = np.bincount(rows, minlength=n)
-        sums = np.bincount(rows, losses[1] - losses[0], minlength=n)
-        return sizes, sums / np.maximum(sizes, 1)
+    def __init__(self, row: pa.Table, parts: int):
+        self.sizes = _flat(row.column("sizes")).astype(np.int64)
+        self.rows = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.in_target = _flat(row.column("is_target")).astype(bool)[self.rows]
+        vocabulary = _flat(row.column("vocabulary")).astype(np.int64).view(np.uint64)
+        words, n = _unpacked(row.column("words")[0].as_py(), len(self.rows)), len(vocabulary)
+        before = np.zeros(len(words), np.int64)
+        before[1:] = np.where(self.rows[1:] == self.rows[:-1], words[:-1], 0)
+        pairs, pair = np.unique(before * n + words, return_inverse=True)
+        firsts = mix(vocabulary[pairs // n] ^ _FIRST)
+        keys = np.concatenate([vocabulary, mix(vocabulary ^ _CONTEXT), mix(firsts ^ vocabulary[pairs % n])])
+        # For each word of the slice the places of the word, its context and the pair.
+        self.places = words, before + n, pair + 2 * n
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        # Each part of the table has a range of keys.
+        part = ((self.keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        self.parts, self.starts = np.unique(part.astype(np.int64), return_index=True)
 
+    def counts(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """How often each n-gram occurs at the chosen words, in the order of the keys."""
+        return sum(np.bincount(p[chosen], minlength=len(self.keys)) for p in self.places)[self.order]
 
-def cross_entropy_difference(
-    docs: DataFrame, is_target: Column, word_bits: int = WORD_BITS, pair_bits: int = PAIR_BITS
-) -> DataFrame:
-    """(doc_id, n_words, score) for every document; `is_target` marks the target model's text."""
-    # The table has one row for each class at most, a size set by the two parameters.
-    table = count_ngrams(docs, is_target, word_bits, pair_bits).toArrow()
-    counts = np.zeros((2, (2 << word_bits) + (1 << pair_bits)), np.float32)
-    for model, name in enumerate(("target", "background")):
-        counts[model, table.column("cell").to_numpy()] = table.column(name).to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(counts)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = MatchedModels(shared.value, word_bits, pair_bits)
+
+def _requests(slices: DataFrame, parts: int) -> DataFrame:
+    """(part, slice, n, keys, target, background): the n-grams of each slice and their counts in it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = batch.column("is_target").to_numpy(zero_copy_only=False).astype(bool)
-            for first, data, offsets in text_slices(batch.column("text")):
-                sizes, means = models.differences(data, offsets, chosen[first:])
-                ids = batch.column("doc_id").slice(first, len(offsets) - 1)
+            for i in range(batch.num_rows):
+                row = pa.Table.from_batches([batch.slice(i, 1)])
+                ngrams = _NGrams(row, parts)
+                ends = np.append(ngrams.starts[1:], len(ngrams.keys))
+                steps = np.diff(ngrams.keys, prepend=np.uint64(0))
+                steps[ngrams.starts] = ngrams.keys[ngrams.starts]
+                columns = steps.view(np.int64), ngrams.counts(ngrams.in_target), ngrams.counts(slice(None))
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes, pa.int64()), pa.array(means, pa.float64(), mask=sizes == 0)], ["doc_id", "n_words", "score"]
+                    [
+                        pa.array(ngrams.parts), pa.array(np.full(len(ends), row.column("slice")[0].as_py())), pa.array(ends - ngrams.starts),
+                        *(pa.array([_packed(c[a:b]) for a, b in zip(ngrams.starts, ends)], pa.binary()) for c in columns),
+                    ],
+                    ["part", "slice", "n", "keys", "target", "background"],
                 )
 
-    narrow = docs.select(F.col("doc_id").cast("long"), "text", _flag(is_target))
-    return narrow.mapInArrow(score, "doc_id long, n_words long, score double")
+    narrow = slices.select("slice", "is_target", "sizes", "vocabulary", "words")
+    return narrow.mapInArrow(count, "part long, slice long, n long, keys binary, target binary, background binary")
+
+
+def _summed(requests: pa.Table) -> pa.Table:
+    """One part of the table: in place of each slice's counts, those of all slices."""
+    sizes = requests.column("n").to_numpy()
+    ends = np.cumsum(sizes)
+    keys = np.concatenate([
+        np.cumsum(_unpacked(p.as_py(), n).view(np.uint64)) for p, n in zip(requests.column("keys"), sizes.tolist())
+    ])
+    _, which = np.unique(keys, return_inverse=True)
+    sums = []
+    for model in ("target", "background"):
+        # Sums are whole numbers, which float64 holds exactly up to 2**53.
+        total = np.bincount(which, _all_unpacked(requests, model)).astype(np.int64)[which]
+        sums.append(pa.array([_packed(total[b - n : b]) for n, b in zip(sizes, ends)], pa.binary()))
+    return pa.table([*(requests.column(c) for c in ("part", "slice", "n")), *sums], ["part", "slice", "n", "target", "background"])
+
+
+def _count_in_row(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How often the row of each word has its n-gram."""
+    _, which, counts = np.unique(rows << 32 | places, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
+def cross_entropy_difference(
+    docs: DataFrame, is_target: Column, slice_bytes: int = SLICE_BYTES, part_ngrams: int = PART_NGRAMS
+) -> DataFrame:
+    """(doc_id, n_words, score) for every document; `is_target` marks the target model's text."""
+    narrow = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(is_target, F.lit(False)).alias("is_target"))
+    slices = stored(_word_slices(narrow, slice_bytes), "word-slices")
+    sums = slices.agg(
+        F.sum("n_target").alias("target"), F.sum("n_words").alias("background"),
+        F.sum(F.col("n_words") + 2 * F.size("vocabulary")).alias("ngrams"),
+    ).first()
+    totals = sums["target"] or 0, sums["background"] or 0
+    parts = 1 + (sums["ngrams"] or 0) // part_ngrams
+    n_words = slices.select(F.explode("vocabulary").alias("word")).where("word != 0").distinct().count()
+
+    def score(slice_row: pa.Table, counts: pa.Table) -> pa.Table:
+        ngrams = _NGrams(slice_row, parts)
+        counts, rows, sizes = counts.sort_by("part"), ngrams.rows, ngrams.sizes
+        own = [_count_in_row(rows, p) for p in ngrams.places]
+        losses = []
+        for model, total, member in zip(("target", "background"), totals, (ngrams.in_target, True)):
+            table = np.zeros(len(ngrams.keys), np.int64)
+            table[ngrams.order] = _all_unpacked(counts, model)
+            word, context, both = (table[p] - o * member for p, o in zip(ngrams.places, own))
+            single = (word + 1.0) / (total - sizes[rows] * member + n_words)
+            # The pair estimate backs off to the single word as far as its context is rare.
+            pair = (both + single) / (context + 1.0)
+            losses.append(-np.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single))
+        means = np.bincount(rows, losses[1] - losses[0], minlength=len(sizes)) / np.maximum(sizes, 1)
+        ids = pa.concat_arrays([c.flatten() for c in slice_row.column("doc_ids").chunks])
+        return pa.table([ids, pa.array(sizes, pa.int64()), pa.array(means, mask=sizes == 0)], ["doc_id", "n_words", "score"])
+
+    counted = _requests(slices, parts).groupBy("part").applyInArrow(
+        _summed, "part long, slice long, n long, target binary, background binary"
+    )
+    return slices.groupBy("slice").cogroup(counted.groupBy("slice")).applyInArrow(score, "doc_id long, n_words long, score double")

@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from servicegrid.llm import (
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LOWER = {ord(c): c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, end string, fill string"
 
 
@@ -220,3 +222,29 @@ def test_cross_entropy_difference_ranks_held_out_text(spark, empty):
     assert min(unseen) > max(got[i].score for i in range(0, 200, 2))
     assert got[999].score is None and got[999].n_words == 0
     assert language_model.cross_entropy_difference(empty, F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("slice_bytes, part_ngrams", [(4 << 20, 1 << 19), (900, 50)])
+def test_cross_entropy_difference_counts_every_ngram(docs, rows, slice_bytes, part_ngrams):
+    texts = {i: [w.translate(LOWER) for w in WORD.findall(t or "")] for i, t, *_ in rows}
+    target = {i for i in texts if i % 2}
+    vocabulary = len({w for words in texts.values() for w in words})
+
+    def counts(ids):
+        words = Counter(w for i in ids for w in texts[i])
+        pairs = Counter(p for i in ids for p in zip(["", *texts[i]], texts[i]))
+        contexts = Counter(w for i in ids for w in ["", *texts[i]][: len(texts[i])])
+        return words, pairs, contexts
+
+    def loss(doc_id, ids):
+        words, pairs, contexts = counts(ids - {doc_id})
+        total = 0.0
+        for before, word in zip(["", *texts[doc_id]], texts[doc_id]):
+            single = (words[word] + 1) / (words.total() + vocabulary)
+            total -= np.log(0.6 * (pairs[before, word] + single) / (contexts[before] + 1) + 0.4 * single)
+        return total / len(texts[doc_id])
+
+    got = by_id(language_model.cross_entropy_difference(docs, F.expr("doc_id % 2 = 1"), slice_bytes, part_ngrams))
+    assert {i: r.n_words for i, r in got.items()} == {i: len(words) for i, words in texts.items()}
+    for i, words in texts.items():
+        assert got[i].score == (pytest.approx(loss(i, set(texts)) - loss(i, target), abs=1e-9) if words else None)
