@@ -8,7 +8,7 @@ where the median lies, so no values are gathered.
 
 Metadata derives from the text alone. Equal texts therefore share a leaf, unless their group
 is so large that keeping it whole would unbalance a split by more than `tolerance`; then
-a hash of the id divides it.
+a hash of the id orders its rows, and the median is sought among them.
 
 Defined results: NULL text has size 1 like the empty one. A table smaller than the
 target is one shard; empty tables give no rows.
@@ -26,6 +26,7 @@ from servicegrid.llm.arrays import stored
 BINS = 512
 TOLERANCE = 0.01
 KEY_BITS = 52  # dimensions are scaled to 20 bits; 32 bits of a text checksum order equal values
+FRACTIONS = 1 << 40  # hash values that order rows of equal keys
 NUMBERING_ROWS = 100_000
 
 
@@ -79,13 +80,13 @@ def _key(dimension: str, low: float | None, high: float | None, tie_col: str) ->
 
 
 def _fraction(id_col: str) -> Column:
-    return F.pmod(F.xxhash64(id_col), F.lit(1 << 20))
+    return F.pmod(F.xxhash64(id_col), F.lit(FRACTIONS))
 
 
 def _medians(
     nodes: DataFrame, dimensions: Sequence[str], leaves: dict[int, int], id_col: str, size_col: str, tolerance: float
 ) -> dict[int, tuple[str, int, int]]:
-    """For each node to split: (key column, key, share): rows below the key go left, of those at it the share in 2**20."""
+    """For each node to split: (key column, key, fraction): rows below the key go left, and those at it with a hash below the fraction."""
     wide = nodes.groupBy("_node").agg(
         F.sum(size_col).alias("bytes"),
         *(f(f"_key_{d}").alias(f"{f.__name__}_{d}") for d in dimensions for f in (F.min, F.max)),
@@ -97,15 +98,18 @@ def _medians(
             n = leaves[row["_node"]]
             search[row["_node"]] = {
                 "key": f"_key_{d}", "low": row[f"min_{d}"], "high": row[f"max_{d}"], "bytes": row["bytes"],
-                "wanted": row["bytes"] * (n // 2) / n, "below": 0,
+                "wanted": row["bytes"] * (n // 2) / n, "below": 0, "at": None,
             }
     found: dict[int, tuple[str, int, int]] = {}
     while search:
         bin_of = F.lit(None).cast("long")
         for node, s in search.items():
             s["width"] = max(1, -(-(s["high"] - s["low"] + 1) // BINS))
-            inside = (F.col("_node") == node) & F.col(s["key"]).between(s["low"], s["high"])
-            bin_of = F.when(inside, F.floor((F.col(s["key"]) - s["low"]) / F.lit(s["width"])).cast("long")).otherwise(bin_of)
+            inside, value = F.col("_node") == node, F.col(s["key"])
+            if s["at"] is not None:  # the median lies among the rows of this key
+                inside, value = inside & (value == s["at"]), _fraction(id_col)
+            place = F.floor((value - s["low"]) / F.lit(s["width"])).cast("long")
+            bin_of = F.when(inside & value.between(s["low"], s["high"]), place).otherwise(bin_of)
         counted = (
             nodes.withColumn("_bin", bin_of).where("_bin is not null").groupBy("_node", "_bin").agg(F.sum(size_col).alias("bytes"))
         ).collect()  # at most BINS rows for each node
@@ -117,11 +121,12 @@ def _medians(
                 below += size
             first = s["low"] + b * s["width"]
             missing = s["wanted"] - below
-            if min(missing, size - missing) <= tolerance * s["bytes"] / 4 or s["width"] == 1:
-                if min(missing, size - missing) <= tolerance * s["bytes"]:
-                    found[node] = s["key"], first + (s["width"] if size - missing < missing else 0), 0
-                else:
-                    found[node] = s["key"], first, round(missing / size * (1 << 20))
+            off = min(missing, size - missing)
+            if s["at"] is None and s["width"] == 1 and off > tolerance * s["bytes"]:
+                s.update(at=first, low=0, high=FRACTIONS - 1, below=below)
+            elif off <= tolerance * s["bytes"] / 4 or s["width"] == 1:
+                cut = first + (s["width"] if size - missing < missing else 0)
+                found[node] = (s["key"], cut, 0) if s["at"] is None else (s["key"], s["at"], cut)
                 del search[node]
             else:
                 s.update(low=first, high=min(s["high"], first + s["width"] - 1), below=below)
@@ -130,8 +135,8 @@ def _medians(
 
 def _child(splits: dict[int, tuple[str, int, int]], id_col: str) -> Column:
     right = F.lit(0)
-    for node, (key, value, share) in splits.items():
-        left = (F.col(key) < value) | ((F.col(key) == value) & (_fraction(id_col) < share))
+    for node, (key, value, fraction) in splits.items():
+        left = (F.col(key) < value) | ((F.col(key) == value) & (_fraction(id_col) < fraction))
         right = F.when(F.col("_node") == node, F.when(left, 0).otherwise(1)).otherwise(right)
     return F.col("_node") * 2 + right
 

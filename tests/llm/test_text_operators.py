@@ -111,6 +111,16 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert sharding.shard_documents(empty, 8).count() == 0
 
 
+@pytest.mark.parametrize("others", [1200, 0])
+def test_large_groups_of_equal_texts_are_divided_evenly(spark, others):
+    rows = [(i, prose(i, 30), None, None, None, "", "") for i in range(others)]
+    share = sum(len(r[1].encode()) + 1 for r in rows) // 2 or 80_000
+    rows += [(5000 + i, "copied text " * 8, None, None, None, "", "") for i in range(share // 97)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), 8)
+    sizes = [r["bytes"] for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.08 * min(sizes)
+
+
 def test_main_text(spark):
     page = (
         "<html><head><title>T</title><style>p{}</style></head><body><nav><a href=x>Home</a></nav><div class='ad'>Buy, now</div>"
