@@ -4,8 +4,10 @@ Menus, licence lines and notices repeat across the documents of a site. Each
 line with a word is hashed in a normal form (ASCII letters in lower case, digits alike,
 white space ignored), and the distinct documents per host and line are counted. Lines
 above the limit are removed, and a document is rejected if too little of it is
-left. Copies must not turn an article into boilerplate, so two documents count as
-distinct only if the longest line besides the counted one differs.
+left. Copies must not turn an article into boilerplate. A document is therefore known by its
+longest line that few others have, if such lines make up half of its text, and else by the
+longest line besides the counted one; documents known by the same line count once. Lines
+found common stand for no document, so the count is repeated without them until none is added.
 
 Defined results: NULL or empty text has no words and fails the base rules; a NULL
 source is a host of its own; columns besides doc_id, text and source are ignored.
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicegrid.llm.arrays import (
@@ -32,7 +34,7 @@ MIN_WORDS_LEFT = 0.5  # share of a document's words outside removed lines
 
 STATISTICS = """
     doc_id long, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
-    n_repeat_words long, line_no array<int>, line_hash array<long>, line_words array<int>, line_context array<long>
+    n_repeat_words long, line_no array<int>, line_hash array<long>, line_words array<int>, line_first array<boolean>
 """
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"[#*$%&|<>]"[1:-1])] = True
@@ -83,6 +85,7 @@ def _slice_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Arr
     first_word, last_word = first_word[some], last_word[some]
     _, later = repeated(mix(SpanHashes(data).of(line_starts, line_ends) ^ mix(line_rows.astype(np.uint64))))
     normal = SpanHashes(SpanHashes(_NORMAL[data]).of(starts, ends)).of(first_word, last_word)
+    _, again = repeated(mix(normal ^ mix(line_rows.astype(np.uint64))))
     lengths = last_word - first_word
 
     return {
@@ -94,27 +97,56 @@ def _slice_statistics(data: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Arr
         "line_no": lists(line_no, line_rows, n, pa.int32()),
         "line_hash": lists(normal.view(np.int64), line_rows, n, pa.int64()),
         "line_words": lists(lengths, line_rows, n, pa.int32()),
-        "line_context": lists(_longest_other(normal, lengths, line_rows), line_rows, n, pa.int64()),
+        "line_first": lists(~again, line_rows, n, pa.bool_()),
     }
 
 
-def _longest_other(hashes: np.ndarray, lengths: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """For each line the hash of the longest line of its row with another hash, or 0."""
-    order = np.lexsort((hashes, -lengths, rows))
-    h, r = hashes[order], rows[order]
-    first = np.searchsorted(r, r)  # the longest line of the row
-    different = h != h[first]
-    at = np.where(different, np.arange(len(h)), len(h))
-    following = np.minimum.accumulate(at[::-1])[::-1]  # the next line unlike the longest
-    second = following[first] if len(h) else first
-    there = second < len(h)
-    there[there] = r[second[there]] == r[there]
-    other = np.zeros(len(h), np.uint64)
-    other[there] = h[second[there]]
-    other[different] = h[first[different]]
-    out = np.zeros(len(h), np.int64)
-    out[order] = other.view(np.int64)
-    return out
+def _host() -> Column:
+    return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")
+
+
+def _common_lines(lines: DataFrame, stats: DataFrame, min_documents: int, max_share: float) -> DataFrame:
+    """(host, line_hash) of the lines that too many distinct documents of a host have."""
+    hosts = stats.groupBy(_host()).agg(F.count(F.lit(1)).alias("host_documents"))
+
+    def frequent(counts: DataFrame) -> DataFrame:
+        many = counts.where(F.col("n") >= min_documents).join(hosts, "host")
+        return many.where(F.col("n") > max_share * F.col("host_documents")).select("host", "line_hash")
+
+    lines = lines.where("line_first")
+    # Copies included, so no other line can be common.
+    shared = stored(frequent(lines.groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("n"))), "shared-lines")
+    line = F.struct("line_words", "line_hash")
+    pages = (
+        lines.join(shared.withColumn("shared", F.lit(True)), ["host", "line_hash"], "left")
+        .groupBy("host", "doc_id")
+        .agg(
+            F.max(F.when(F.col("shared").isNull(), line)).alias("own"),
+            F.sum(F.when(F.col("shared").isNull(), F.col("line_words")).otherwise(-F.col("line_words"))).alias("balance"),
+            F.collect_list(F.when(F.col("shared"), line)).alias("lines"),
+        )
+        .where(F.size("lines") > 0)
+    )
+    pages = stored(pages, "pages-with-shared-lines")
+    found = None
+    while True:
+        ranked = F.sort_array(F.filter(F.concat("lines", F.array("own")), lambda x: x.isNotNull()), asc=False)
+        each = pages.select("host", "own", "balance", ranked.alias("ranked"), F.explode("lines").alias("line"))
+        longest, second = F.get("ranked", F.lit(0))["line_hash"], F.get("ranked", F.lit(1))["line_hash"]
+        other = F.when(longest != F.col("line.line_hash"), longest).otherwise(second)
+        context = F.when(F.col("balance") >= 0, F.col("own.line_hash")).otherwise(other)
+        counts = (
+            each.select("host", F.col("line.line_hash").alias("line_hash"), context.alias("context")).distinct()
+            .groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("n"))
+        )
+        more = stored(frequent(counts), "common-lines")
+        found = more if found is None else found.union(more)
+        if more.isEmpty():
+            return found
+        # Lines already found no longer stand for a document.
+        left = pages.select("host", "doc_id", "own", "balance", F.explode("lines").alias("line"))
+        left = left.withColumn("line_hash", F.col("line.line_hash")).join(more, ["host", "line_hash"], "left_anti")
+        pages = stored(left.groupBy("host", "doc_id", "own", "balance").agg(F.collect_list("line").alias("lines")), "pages-left")
 
 
 def line_quality(
@@ -126,20 +158,11 @@ def line_quality(
     """One row per document: statistics, `removed_lines` (numbers from 0) and the verdict `kept`."""
     narrow = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"))
     stats = stored(narrow.mapInArrow(_statistics, STATISTICS), "line-statistics")
-    host = F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")
     lines = stats.select(
-        "doc_id", host,
-        F.explode(F.arrays_zip("line_no", "line_hash", "line_words", "line_context")).alias("line"),
+        "doc_id", _host(),
+        F.explode(F.arrays_zip("line_no", "line_hash", "line_words", "line_first")).alias("line"),
     ).select("doc_id", "host", "line.*")
-    hosts = stats.groupBy(host).agg(F.count(F.lit(1)).alias("host_documents"))
-    common = (
-        lines.select("host", "line_hash", "line_context").distinct()
-        .groupBy("host", "line_hash").agg(F.count(F.lit(1)).alias("line_documents"))
-        .where(F.col("line_documents") >= min_line_documents)
-        .join(hosts, "host")
-        .where(F.col("line_documents") > max_line_share * F.col("host_documents"))
-        .select("host", "line_hash")
-    )
+    common = _common_lines(lines, stats, min_line_documents, max_line_share)
     removed = (
         lines.join(common, ["host", "line_hash"])
         .groupBy("doc_id")
@@ -150,7 +173,7 @@ def line_quality(
     )
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (
-        stats.drop("source", "line_no", "line_hash", "line_words", "line_context")
+        stats.drop("source", "line_no", "line_hash", "line_words", "line_first")
         .join(removed, "doc_id", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_words_left * F.col("n_words")))

@@ -77,6 +77,18 @@ def test_lines_shared_by_many_documents_go(spark):
     assert texts[3].text == prose(3, 60) and set(texts) == {*range(30), *range(200, 240)}
 
 
+def test_long_notices_do_not_hide_other_shared_lines(spark):
+    notices, menu = [prose(900, 50), prose(901, 45)], "home news sport weather contact"
+    rows = [(i, "\n".join([*notices[: 1 + i // 50], menu, *(prose(1000 * i + k, 20) for k in range(6))]), "en", "s", None, "", "") for i in range(100)]
+    thin = [(200 + i, "\n".join([*notices, menu, prose(700 + i, 9)]), "en", "s", None, "", "") for i in range(30)]
+    got = by_id(quality.line_quality(spark.createDataFrame(rows + thin, SCHEMA)))
+    assert all(got[i].removed_lines == list(range(2 + i // 50)) and got[i].kept for i in range(100))
+    assert all(got[200 + i].removed_lines == [0, 1, 2] and not got[200 + i].kept for i in range(30))
+    one = [(i, "\n".join([notices[0], menu, prose(i, 30)]), "en", "s", None, "", "") for i in range(40)]
+    got = by_id(quality.line_quality(spark.createDataFrame(one, SCHEMA)))
+    assert all(r.removed_lines == [0, 1] for r in got.values())
+
+
 def test_language(spark, docs, empty):
     tongues = {"en": "the and of with that from this have which were", "fr": "le la les des une dans pour que avec sont"}
     rows = []
