@@ -5,7 +5,8 @@ its grandparent half and higher ancestors less; an element's total is discounted
 share of its text inside links. The best container is kept with those siblings that score
 well themselves or are plain paragraphs. Navigation, page headers and footers, sidebars, forms,
 scripts, and elements named for adverts, notices or comments count for nothing and are
-left out wherever they stand.
+left out wherever they stand. Only a whole name counts, and never that of a marked article or of
+an element with most of the page's text outside links: there the scores decide.
 
 Defined results: a page without main text (NULL, empty, only boilerplate) gives the
 empty string. Unclosed and stray tags are read as browsers do for common cases.
@@ -30,12 +31,15 @@ SKIPPED = frozenset(
     "object menu dialog".split()
 )
 PARAGRAPHS = frozenset("p pre blockquote li td dd h1 h2 h3 h4 h5 h6 div section article main body".split())
-# Roles, classes and ids of elements that hold no article text.
+# Whole roles, classes and ids of elements that hold no article text.
 BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|"
-    r"subscribe|comments?|disqus|replies|respond|sidebar|side-?bar|widget|nav|navbar|navigation|menu|breadcrumbs?|"
-    r"footer|masthead|site-?header|page-?header|related|recommended|share|sharing|social|toolbar|pagination|pager|contentinfo|complementary|search)"
-    r"(?:$|[\s_-])",
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|"
+    r"disqus|replies|respond|sidebar|side-bar|widget|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|related|"
+    r"recommended|share|sharing|social|toolbar|pagination|pager|contentinfo|complementary|search|"
+    r"ad-(?:banner|container|slot|unit|wrapper)|(?:cookie|consent)-(?:banner|notice|bar|popup)|"
+    r"comments?-(?:list|area|section|form)|disqus_thread|(?:site|page|main)-?(?:header|footer|nav|navigation|menu)|nav-menu|"
+    r"related-(?:posts|articles|stories|links)|(?:share|social)-(?:buttons|links|icons|bar)|search-(?:form|box|bar)|"
+    r"newsletter-(?:signup|form|box)|widget-area|sidebar-(?:left|right|widget)|(?:left|right)-sidebar",
     re.IGNORECASE,
 )
 # A new paragraph, list item or cell closes an open one of its kind.
@@ -48,10 +52,10 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "skipped", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "skipped", "named", "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, named: bool = False):
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
         self.children: list[Element | str] = []
         self.score = 0.0
         self.chars = self.link_chars = 0
@@ -74,9 +78,10 @@ class _TreeBuilder(HTMLParser):
             self._close_open("p", {"p"})
         if tag in CLOSES:
             self._close_open(tag, CLOSES[tag])
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skipped = self.here.skipped or tag in SKIPPED or bool(names and BOILERPLATE.search(names)) or any(k == "hidden" for k, _ in attrs)
-        element = Element(tag, self.here, skipped)
+        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
+        named = tag not in ("article", "main") and any(BOILERPLATE.fullmatch(name) for name in names)
+        skipped = self.here.skipped or tag in SKIPPED or any(k == "hidden" for k, _ in attrs)
+        element = Element(tag, self.here, skipped, named)
         self.here.children.append(element)
         self.elements.append(element)
         self.here = element
@@ -103,6 +108,23 @@ class _TreeBuilder(HTMLParser):
             element = element.parent
 
 
+def _skip_named(elements: list[Element]) -> None:
+    """Skip elements by name, except those with most of the page's text outside links."""
+    if not any(e.named for e in elements):
+        return
+    plain = {id(e): 0 for e in elements}
+    for element in reversed(elements):
+        if element.skipped or element.tag == "a":
+            continue
+        plain[id(element)] += sum(len(c.strip()) for c in element.children if isinstance(c, str))
+        if element.parent is not None:
+            plain[id(element.parent)] += plain[id(element)]
+    most = plain[id(elements[0])] / 2
+    for element in elements:
+        by_name = element.named and plain[id(element)] <= most
+        element.skipped = element.skipped or by_name or (element.parent is not None and element.parent.skipped)
+
+
 def _score(elements: list[Element]) -> None:
     # Children follow their parents in `elements`, so the reverse order sums upwards.
     own: dict[int, list[str]] = {}
@@ -157,6 +179,7 @@ def main_text(html: str | None) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _skip_named(builder.elements)
     _score(builder.elements)
 
     def value(e: Element) -> float:

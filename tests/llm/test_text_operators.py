@@ -146,6 +146,15 @@ def test_main_text(spark):
     assert by_id(html.extract_main_text(pages), "page_id")[2].text == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='has-sidebar'", "div id='content-sidebar-wrap'", "article class='category-social comments-open'", "article class='social'", "div class='widget'",
+])
+def test_names_of_wrappers_do_not_drop_the_article(wrapper):
+    story = "The river rose overnight, and the lower fields were under water by noon."
+    page = f"<{wrapper}><p>{story}</p><div class='share-buttons'>Share, now</div></{wrapper.split()[0]}><div class='x sidebar'><p>Other, news</p></div>"
+    assert html.main_text(page) == story
+
+
 def test_fingerprints(docs, rows, empty):
     pairs = by_id(fingerprints.with_next(docs))
     order = sorted(rows, reverse=True, key=lambda r: r[0])
