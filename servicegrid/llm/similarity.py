@@ -1,10 +1,9 @@
 """Near-duplicate join: documents whose word 5-gram sets have a Jaccard similarity of 0.8 or more.
 
-Candidates come from a MinHash LSH forest. Each tree sorts the documents by a
-signature of `depth` minima, so documents that share a prefix lie together. Matched
-prefixes start at full depth and are shortened only until pairs at the threshold meet in at
-least one tree with the target probability. The documents of a prefix are then
-compared exactly, on their whole 5-gram sets.
+Candidates come from MinHash banding. Each of `trees` bands groups the documents by the hash of a
+prefix of minima. All prefixes have one length: the longest, up to `depth`, at which pairs at
+the threshold meet in at least one band with the target probability. The documents of a
+prefix are then compared exactly, on their whole 5-gram sets.
 
 Equal texts form one class that is compared once. Large prefix groups are cut into
 blocks, and a task compares one pair of blocks; what leaves it are link counts and the
