@@ -93,9 +93,11 @@ class SpanHashes:
         return mix((self._sums[size:] - self._sums[:n]) * self._inverse[:n])
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = SEPARATORS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and rows of the words: runs without separators that stay in one row."""
-    inside = ~SEPARATORS[data]
+    inside = ~separators[data]
     edges = np.zeros(len(data) + 1, bool)  # a word may begin or end here
     edges[offsets] = True
     before = np.concatenate([[False], inside])
@@ -126,3 +128,17 @@ def lists(values: np.ndarray, rows: np.ndarray, n: int, kind: pa.DataType) -> pa
     """A list column of `n` rows from values sorted by row."""
     ends = np.searchsorted(rows, np.arange(n + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values, kind))
+
+
+def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of the given spans, end to end."""
+    before = np.cumsum(lengths) - lengths
+    places = np.repeat(starts - before, lengths)
+    return data[places + np.arange(len(places))]
+
+
+def strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """A text column from UTF-8 bytes end to end and the place where each row ends."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(ends), buffers).cast(pa.string())

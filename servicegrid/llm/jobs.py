@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicegrid.llm import (
-    bpe, fingerprints, html, language, language_model, packing, quality, repeats, sharding, similarity,
+    bpe, classifier, divergence, fingerprints, html, language, language_model, packing, quality, repeats, sharding, similarity,
 )
 from servicegrid.sources.landing import table_path
 
 SHARDS = 8
 SEQUENCE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -114,3 +115,24 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones.
+
+    Documents labelled good are the trusted ones, and the share of good labels estimates the
+    share of good documents. `held_out` marks those whose labels measure the result.
+    """
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = _table(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
+    good, rated = known.agg(F.count_if(F.col("quality") == 1), F.count(F.lit(1))).first()
+    prior = (good + 1) / (rated + 2)
+    model = classifier.train_quality(docs.where(~held_out), known.where("quality = 1"), prior)
+    scored = classifier.score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def source_distances(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each of them overuses."""
+    return divergence.source_divergence(_table(spark, root, "documents"))
