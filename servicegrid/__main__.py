@@ -14,9 +14,9 @@ import argparse
 import inspect
 import sys
 
-from servicegrid.jobs import checks, reports, state, triage, writeback
+from servicegrid.jobs import checks, history, reports, state, triage, writeback
 
-MODULES = (state, reports, triage, writeback, checks)
+MODULES = (state, reports, triage, writeback, checks, history)
 
 
 def available_jobs() -> dict:

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 # explicitly (or set the session option below) for a production run.
 DEFAULT_AS_OF = "2026-06-05 12:00:00"
 AS_OF_OPTION = "servicegrid.asOf"
+DEFAULT_FIRST_DAY = "2026-01-01"  # where figures over time begin
 
 # Value domains of the data model.
 ACCOUNT_TIERS = ("RESIDENTIAL", "BUSINESS", "ENTERPRISE")

@@ -53,3 +53,12 @@ def validate_dispatch(spark: SparkSession, root: str, as_of: str | None = None)
     t = ServiceTables(spark, root, as_of)
     checked = triage.validate_dispatch(t.dispatch_requests, t.effective, t.technicians)
     return triage.dispatch_checks(checked)
+
+
+def plan_dispatch_backlog(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """A dispatch plan for every open incident that nobody is assigned to, market by market.
+
+    Nothing is written; dispatch requests made from the plan go through the usual approval.
+    """
+    t = ServiceTables(spark, root, as_of)
+    return triage.plan_backlog(t.effective, t.technicians, t.assignments)

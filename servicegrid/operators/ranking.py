@@ -81,3 +81,19 @@ def rank_within(
     if k is not None:
         out = out.where(F.col("_rn") <= k)
     return out.withColumn(rank_col, F.col("_rn").cast("long")).drop("_rn")
+
+
+def numbered_within(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column], rank_col: str = "position"
+) -> DataFrame:
+    """Number all rows from 1 within each key group, however large one group is.
+
+    Unlike `rank_within`, which sorts a group in one task, this ranks all rows across tasks
+    with the groups one after another, and takes off where each group begins. NULL is a key.
+    """
+    keys = list(keys)
+    placed = ranked(df, [*[F.col(k).asc_nulls_first() for k in keys], *order], "_place")
+    begins = placed.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.min("_place").alias("_begin"))
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    numbered = placed.join(begins, same_group).withColumn(rank_col, F.col("_place") - F.col("_begin") + 1)
+    return numbered.select(*df.columns, rank_col)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from servicegrid.functions.columns import count_where, is_open, nullif_empty, priority_order
 from servicegrid.operators.dedup import distinct_copies
-from servicegrid.operators.ranking import rank_within, top_k
+from servicegrid.operators.ranking import numbered_within, rank_within, top_k
+from servicegrid.plans.board import active_links
 
 RECOMMEND_K = 5
 
@@ -71,6 +72,27 @@ def recommend_technicians(requests: DataFrame, technicians: DataFrame, k: int =
     )
 
 
+def plan_backlog(effective: DataFrame, technicians: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Give the open, unassigned incidents of each market its available technicians.
+
+    The most urgent incident gets the most skilled technician, the next one the next, and
+    nobody is planned twice; incidents beyond the number of technicians stay without one. Both
+    lists are numbered within their market and joined by position, so neither a market nor
+    its pairs ever meet in one task. Incidents without a market have no technicians.
+    """
+    linked = active_links(assignments).select("incident_id").distinct()
+    waiting = effective.where(is_open("status")).join(linked, "incident_id", "left_anti")
+    waiting = waiting.select("market", "incident_id", "severity", "title", "opened_at")
+    free = technicians.where((F.col("status") == "AVAILABLE") & F.col("market").isNotNull())
+    free = free.select("market", "technician_id", "technician_name", "skill_level")
+    queue = numbered_within(waiting, ["market"], priority_order(F.col("incident_id").asc()))
+    crew = numbered_within(free, ["market"], [F.col("skill_level").desc_nulls_last(), F.col("technician_id").asc()])
+    return queue.join(crew, ["market", "position"], "left").select(
+        "market", "position", "incident_id", "severity", "title", "opened_at",
+        "technician_id", "technician_name", "skill_level",
+    )
+
+
 def market_health(
     markets: DataFrame,
     incidents: DataFrame,

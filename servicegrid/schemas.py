@@ -81,6 +81,15 @@ RUN_HISTORY = _schema(
     ("detail", S), ("created_at", TS),
 )
 
+# Named batches of entity changes; each row is a full row image of its entity.
+SCENARIO_CHANGES = _schema(
+    ("change_id", L), ("batch_no", L), ("scenario", S), ("entity", S), ("entity_id", S),
+    ("customer_account_id", S), ("market", S), ("status", S), ("severity", S), ("service_type", S),
+    ("title", S), ("description", S), ("opened_at", S), ("resolved_at", S),
+    ("assigned_technician_id", S), ("ops_notes", S), ("promised_date", S), ("technician_name", S),
+    ("skill_level", S), ("updated_at", TS),
+)
+
 # Current entity tables produced by the refresh.
 CUSTOMER_ACCOUNT = _schema(
     ("account_id", S), ("account_name", S), ("market", S), ("tier", S), ("updated_at", TS),
@@ -127,6 +136,8 @@ DECLARED = {
     "recommend_requests": RECOMMEND_REQUESTS,
     "tool_calls": TOOL_CALLS,
     "run_history": RUN_HISTORY,
+    "scenario_changes": SCENARIO_CHANGES,
+    "ops_mirror": OPS_MIRROR,
 }
 
 # Entity logs by entity name, with the key of each.

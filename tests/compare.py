@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "incident_log", "account_log", "order_log", "technician_log", "incident_assignments",
     "ops_writeback", "ops_replica", "status_edits", "dispatch_requests", "recommend_requests",
-    "tool_calls", "run_history",
+    "tool_calls", "run_history", "scenario_changes", "ops_mirror", "audit_log",
 )
 
 

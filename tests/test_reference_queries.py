@@ -6,11 +6,11 @@ import os
 
 import pytest
 
-from servicegrid.jobs import checks, reports, state, triage, writeback
+from servicegrid.jobs import checks, history, reports, state, triage, writeback
 from servicegrid.plans.reference_sql import reference_names, reference_sql
 from tests.compare import assert_same, duck
 
-MODULES = (state, reports, triage, writeback, checks)
+MODULES = (state, reports, triage, writeback, checks, history)
 
 
 def job(name):
