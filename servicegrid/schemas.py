@@ -7,6 +7,7 @@ order in which tables are written.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     IntegerType,
     LongType,
@@ -121,6 +122,12 @@ EXPECTATION_REPORT = _schema(
 )
 TABLE_COUNTS = _schema(("table_name", S), ("row_count", L))
 
+# What an incremental refresh leaves beside the tables it stores.
+LANDING_MARKS = _schema(("log_name", S), ("read_until", TS))
+CHANGED_ENTITIES = _schema(
+    ("table_name", S), ("entity_id", S), ("change", S), ("changed_columns", ArrayType(S)),
+)
+
 # Input tables by file name.
 DECLARED = {
     "incident_log": INCIDENT_LOG,

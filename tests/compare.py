@@ -35,7 +35,7 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
-    return v
+    return tuple(v) if isinstance(v, list) else v
 
 
 def _key(row):
