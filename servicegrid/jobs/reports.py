@@ -17,17 +17,14 @@ from servicegrid.plans.state import console_overlay_status
 from servicegrid.sources.landing import write_snapshot
 
 
-def _board(t: ServiceTables) -> DataFrame:
-    return board_plans.dispatch_board(t.incidents, t.accounts, t.technicians, t.assignments, t.stored_mirror)
-
-
 def dispatch_board(
     spark: SparkSession, root: str, as_of: str | None = None, out: str | None = None
 ) -> DataFrame:
     """Build the dispatch board, store it as a snapshot and return the stored rows."""
     t = ServiceTables(spark, root, as_of)
     path = out or f"{run_dir(spark, 'board')}/dispatch_board"
-    return write_snapshot(_board(t), path)
+    board = board_plans.dispatch_board(t.incidents, t.accounts, t.technicians, t.assignments, t.stored_mirror)
+    return write_snapshot(board, path)
 
 
 def list_board(
@@ -43,19 +40,19 @@ def list_board(
     (and optionally market and severity), most urgent first, first `limit`.
     """
     t = ServiceTables(spark, root, as_of)
-    return board_plans.list_board(_board(t), t.writeback, statuses, market, severity, limit)
+    return board_plans.list_board(t.board, t.writeback, statuses, market, severity, limit)
 
 
 def open_board_priority(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """The 50 most urgent open rows of the board at mirror status, for the exploration
     report.
     """
-    return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "priority", 50)
+    return board_plans.open_board(ServiceTables(spark, root, as_of).board, "priority", 50)
 
 
 def open_board_unordered(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Every open row of the board at mirror status, in no order, for question answering."""
-    rows = _board(ServiceTables(spark, root, as_of)).where(is_in("incident_status", OPEN_STATUSES))
+    rows = ServiceTables(spark, root, as_of).board.where(is_in("incident_status", OPEN_STATUSES))
     return rows.select("incident_id", "title", "severity", "incident_status", "market", "technician_name")
 
 
@@ -69,12 +66,12 @@ def open_board_newest(spark: SparkSession, root: str, as_of: str | None = None)
     """The 20 most recently opened open rows of the board at mirror status, for the stream
     KPI report.
     """
-    return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "newest", 20)
+    return board_plans.open_board(ServiceTables(spark, root, as_of).board, "newest", 20)
 
 
 def open_board_by_severity(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Every open board row at mirror status, ranked by urgency only (no limit)."""
-    return board_plans.open_board(_board(ServiceTables(spark, root, as_of)), "severity", None)
+    return board_plans.open_board(ServiceTables(spark, root, as_of).board, "severity", None)
 
 
 # KPI views.

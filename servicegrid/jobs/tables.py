@@ -22,9 +22,12 @@ from pyspark.sql.types import StructType
 
 from servicegrid.config import configure_session, resolve_as_of, run_dir
 from servicegrid.plans import state
+from servicegrid.plans.board import dispatch_board
 from servicegrid.schemas import (
     ASSIGNMENTS,
+    AUDIT_LOG,
     CUSTOMER_ACCOUNT,
+    DISPATCH_BOARD,
     FIELD_TECHNICIAN,
     OPS_MIRROR,
     SERVICE_INCIDENT,
@@ -34,6 +37,13 @@ from servicegrid.schemas import (
 from servicegrid.sources.landing import read_if_stored, read_table
 
 STATE_DIR_OPTION = "servicegrid.stateDir"
+SHOWN_ON_BOARD = {
+    "service_incident": SERVICE_INCIDENT,
+    "customer_account": CUSTOMER_ACCOUNT,
+    "field_technician": FIELD_TECHNICIAN,
+    "bridge_incident_technician": ASSIGNMENTS,
+    "service_incident_ops": OPS_MIRROR,
+}
 
 
 def state_dirs(spark: SparkSession, folders: str | None = None) -> list[str]:
@@ -156,6 +166,28 @@ class ServiceTables:
     def mirror(self) -> DataFrame:
         return state.ops_mirror(self.incidents) if self.stored_mirror is None else self.stored_mirror
 
+    @cached_property
+    def stored_audit(self) -> DataFrame | None:
+        return self._stored("agent_audit_log", AUDIT_LOG)
+
+    @cached_property
+    def stored_board(self) -> DataFrame | None:
+        """The newest stored dispatch board; None if a table that it shows has been stored since."""
+        for folder in self.state_dirs:
+            board = read_if_stored(self.spark, f"{folder}/dispatch_board", DISPATCH_BOARD)
+            if board is not None:
+                return board
+            if any(read_if_stored(self.spark, f"{folder}/{name}", schema) is not None for name, schema in SHOWN_ON_BOARD.items()):
+                return None
+        return None
+
+    @cached_property
+    def board(self) -> DataFrame:
+        """The stored dispatch board, else one built from the current tables."""
+        if self.stored_board is not None:
+            return self.stored_board
+        return dispatch_board(self.incidents, self.accounts, self.technicians, self.assignments, self.stored_mirror)
+
     @cached_property
     def effective(self) -> DataFrame:
         return state.effective_incidents(self.incidents, self.writeback, self.stored_mirror)

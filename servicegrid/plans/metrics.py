@@ -143,3 +143,21 @@ def executive_summary(
     """Open incidents, open P1s, orders in provisioning, available technicians."""
     return headline_counts(at_mirror_status(incidents, mirror), orders, technicians)
 
+
+def open_and_assigned(incidents: DataFrame, mirror: DataFrame, writeback: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Per market: incidents open at mirror status and at live status, and incidents with an active link.
+
+    Live status is the writeback's, then the mirror's, then the incident's own. Every market of
+    an incident has a row, NULL included.
+    """
+    def status_of(overlay: DataFrame, name: str) -> DataFrame:
+        return read_overlay(overlay).select("incident_id", F.col("status").alias(name))
+
+    linked = active_links(assignments).select("incident_id").distinct().withColumn("_linked", F.lit(True))
+    rows = incidents.select("incident_id", "market", "status").join(status_of(mirror, "_mirror"), "incident_id", "left")
+    rows = rows.join(status_of(writeback, "_live"), "incident_id", "left").join(linked, "incident_id", "left")
+    return rows.groupBy("market").agg(
+        count_where(is_open(F.coalesce("_mirror", "status"))).alias("kpi_open"),
+        count_where(is_open(F.coalesce("_live", "_mirror", "status"))).alias("live_open"),
+        count_where(F.col("_linked")).alias("assigned"),
+    )

@@ -150,10 +150,10 @@ def audit_rows(calls: DataFrame) -> DataFrame:
     ).to(AUDIT_LOG)
 
 
-def append_audit(audit: DataFrame, calls: DataFrame) -> DataFrame:
-    """The rows to append: audit rows whose id the log does not hold yet."""
+def append_audit(audit: DataFrame, calls: DataFrame, same: tuple[str, ...] = ("audit_id",)) -> DataFrame:
+    """The rows to append: audit rows that the log does not hold yet, as told by the columns in `same`."""
     fresh = audit_rows(calls)
-    return fresh.join(audit.select("audit_id"), "audit_id", "left_anti").select(*AUDIT_LOG.fieldNames())
+    return fresh.join(audit.select(*same), list(same), "left_anti").select(*AUDIT_LOG.fieldNames())
 
 
 def proposal_audit(audit: DataFrame, validated: DataFrame) -> DataFrame:
@@ -177,17 +177,20 @@ def proposal_audit(audit: DataFrame, validated: DataFrame) -> DataFrame:
 def approval_calls(approved: DataFrame) -> DataFrame:
     """The two tool calls an approval makes: link the technician, set the status."""
     tools = F.array(F.lit("assign_technician"), F.lit("update_incident_status"))
+    links = F.col("tool_name") == "assign_technician"
     return approved.select(
         "request_id",
         F.lit(AGENT_AUTHOR).alias("agent_name"),
         F.explode(tools).alias("tool_name"),
         "user_id",
-        F.format_string("approve %s -> %s", "incident_id", "technician_id").alias("query_text"),
-        "reasoning", "incident_id",
+        "reasoning", "incident_id", "technician_id",
         F.col("requested_at").alias("called_at"),
     ).select(
-        "request_id", "agent_name", "tool_name", "user_id", "query_text",
-        F.when(F.col("tool_name") == "assign_technician", F.col("reasoning"))
+        "request_id", "agent_name", "tool_name", "user_id",
+        F.when(links, F.format_string("incident_id=%s, technician_id=%s", "incident_id", "technician_id"))
+        .otherwise(F.format_string("incident_id=%s, status=DISPATCHED", "incident_id"))
+        .alias("query_text"),
+        F.when(links, F.col("reasoning"))
         .otherwise(F.format_string("status DISPATCHED for %s", "incident_id"))
         .alias("result_summary"),
         "called_at",
@@ -256,7 +259,8 @@ def approve_dispatch(
     return {
         "bridge": confirm_assignments(bridge, approved),
         "writeback": upsert_overlay(writeback, dispatch_overlay_edits(approved)),
-        "audit": append_audit(audit, approval_calls(approved)),
+        # Approvals logged by other writers have other ids, but the same request, tool and text.
+        "audit": append_audit(audit, approval_calls(approved), ("request_id", "tool_name", "query_text")),
         "outcomes": approval_outcomes(validated),
         "approved_incidents": approved.select("incident_id").distinct(),
     }

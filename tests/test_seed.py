@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from servicegrid.plans import board, metrics, reports, state, triage
-from tests.seed import AS_OF, Seed
+from tests.seed import AS_OF, Seed, ts
 
 
 def current(seed: Seed) -> dict:
@@ -36,6 +36,17 @@ def test_headline_numbers(seed):
     assert summary(current(seed)) == (4, 1, 2, 3)
 
 
+def test_live_headline_numbers(seed):
+    # The console closed INC-32 and reopened INC-35 (P1); two incidents come from the feeds.
+    seed.writeback += [("INC-32", "CLOSED", None, ts("2026-06-05 10:00:00"), "desk"), ("INC-35", "OPEN", None, ts("2026-06-05 10:00:00"), "desk")]
+    seed.add_incident("INC-L1", "ACC-11", "HARBOR", "P1", "CLOSED", "2026-06-05 11:00:00", updated_at="2026-06-05 11:30:00")
+    seed.add_incident("INC-S2", "ACC-11", "HARBOR", "P2", "OPEN", "2026-06-05 11:00:00", updated_at="2026-06-05 11:20:00")
+    t = current(seed)
+    live = reports.live_kpis(t["effective"], t["orders"], t["technicians"]).first()
+    assert tuple(live)[:5] == (5, 2, 2, 3, 2)
+    assert live.last_gold_update.isoformat() == "2026-06-05T11:30:00"
+
+
 def test_open_by_market_and_severity(seed):
     rows = metrics.open_incidents_by_market(current(seed)["incidents"]).collect()
     assert sorted((r.market, r.severity, r.open_incidents) for r in rows) == [
