@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from servicegrid.jobs import history, reports
 from servicegrid.operators.ranking import numbered_within
+from servicegrid.plans.state import status_periods
 from servicegrid.plans.triage import plan_backlog
 from servicegrid.schemas import SCENARIO_CHANGES
 from tests.seed import AS_OF, Seed, ts
+from tests.test_plans import plan
 
 
 @pytest.fixture
@@ -116,3 +118,31 @@ def test_a_market_with_a_third_of_all_rows_is_numbered_across_tasks(spark):
     places = {r.id: (r.market, r.position) for r in got.collect()}
     assert places == {i: (market, k) for market, ids in expected.items() for k, i in enumerate(ids, 1)}
     assert tasks > 1
+
+
+def test_periods_join_where_a_day_goes_on_as_the_last_one_ended(spark):
+    # (day, hour, status): the first day ends open, two days go on so, one of them all day.
+    versions = [(1, 1, "OPEN"), (1, 2, None), (1, 3, None), (1, 4, "open"), (2, 1, "OPEN"), (4, 1, "Open"), (4, 2, "CLOSED"), (4, 2, "OPEN"), (9, 0, "OPEN"), (9, 1, "CLOSED")]
+    rows = [("I", s, ts(f"2026-05-0{d} 0{h}:00:00"), k) for k, (d, h, s) in enumerate(versions)]
+    rows += [rows[1], rows[4], ("J", None, None, 50)]
+    log = spark.createDataFrame(rows, "incident_id string, status string, updated_at timestamp, _seq bigint")
+    got = [tuple(r) for r in status_periods(log, AS_OF).orderBy("incident_id", "period_no").collect()]
+    starts = ["01 01", "01 02", "01 04", "04 02", "04 02", "09 01"]
+    times = [dt.datetime.fromisoformat(f"2026-05-{t}:00:00") for t in starts]
+    assert [(r[1], r[2], r[3]) for r in got[:-1]] == [
+        (k, s, t) for k, (s, t) in enumerate(zip(["OPEN", None, "OPEN", "CLOSED", "OPEN", "CLOSED"], times), 1)
+    ]
+    assert [r[4] for r in got[:-1]] == [*times[1:], None]
+    assert [r[5] for r in got[:4]] == [3600, 7200, 70 * 3600, 0]
+    assert got[-1][:3] == ("J", 1, None) and got[-1][5] == 0
+
+
+def test_a_hot_incident_is_spread_over_its_days(spark):
+    log = spark.range(20_000).select(
+        F.when(F.col("id") % 3 == 0, "HOT").otherwise(F.col("id").cast("string")).alias("incident_id"),
+        F.when(F.col("id") % 2 == 0, "OPEN").otherwise("CLOSED").alias("status"),
+        (F.timestamp_seconds(F.lit(1_770_000_000) + F.col("id") * 500)).alias("updated_at"), F.col("id").alias("_seq"),
+    )
+    periods = status_periods(log, AS_OF)
+    assert periods.where("incident_id = 'HOT'").agg(F.max("period_no"), F.count_distinct("period_no")).first()[:] == (6667, 6667)
+    assert "hashpartitioning(incident_id" in plan(periods) and ", day" in plan(periods)
