@@ -155,8 +155,6 @@ ENTITY_LOGS = {
     "technician": ("technician_log", "technician_id"),
 }
 
-# Newest raw incident version per key, as a stream keeps it between batches.
-INCIDENT_VERSIONS = StructType([f for f in INCIDENT_LOG.fields if f.name != "landed_at"])
 
 EXECUTIVE_SUMMARY = StructType(
     [

@@ -1,11 +1,10 @@
 """Streams that keep the serving replica, the dispatch board and the KPIs current.
 
-Incident changes arrive as files; accounts, technicians and assignments are
-read as they stand. Each micro-batch folds its rows into the incident state,
-upserts the changed incidents' mirror rows into the replica, then rebuilds only
-those incidents' board rows. Every table is published per batch id and per
-bucket (see `buckets` and `versions`), so a batch replayed after a failure
-recomputes from the same previous versions and neither doubles nor loses rows.
+Incident changes arrive as files; accounts, technicians and assignments are read as they stand.
+Each micro-batch stores the replica and board rows of its own newest versions, partitioned by
+batch id like the state itself. Readers take an incident's rows from the batch that brought its
+current version, so rows of outdated versions never show, and no batch reads or rewrites the
+rows of others.
 """
 
 from __future__ import annotations
@@ -14,26 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from servicegrid.config import configure_session
-from servicegrid.operators.upsert import replace_by_key
-from servicegrid.plans import board as board_plans
+from servicegrid.config import run_dir
 from servicegrid.functions.columns import is_open
+from servicegrid.operators.history import changes_by_step
+from servicegrid.plans import board as board_plans
 from servicegrid.plans.metrics import headline_counts
-from servicegrid.plans.state import conform_incidents, ops_mirror
-from servicegrid.schemas import (
-    DISPATCH_BOARD,
-    EXECUTIVE_SUMMARY,
-    INCIDENT_VERSIONS,
-    OPS_MIRROR,
-    SERVICE_INCIDENT,
-)
+from servicegrid.plans.state import ops_mirror
+from servicegrid.schemas import DISPATCH_BOARD, EXECUTIVE_SUMMARY, OPS_MIRROR, SERVICE_INCIDENT
+from servicegrid.sources.landing import write_snapshots
 from servicegrid.streaming.current_state import (
-    incident_stream,
-    latest_versions,
+    BATCH,
+    CURRENT_WITH_SEQ,
+    newest_versions,
+    read_batches,
     stream_current_state,
+    write_batch,
 )
-from servicegrid.streaming.buckets import BucketedTable
-from servicegrid.streaming.versions import VersionedTable
+
+STATE = "service_incident"
+PER_INCIDENT = {"ops_replica": OPS_MIRROR, "dispatch_board": DISPATCH_BOARD}
 
 
 def stream_dispatch_board(
@@ -46,51 +44,19 @@ def stream_dispatch_board(
     technicians: DataFrame,
     assignments: DataFrame,
     max_files_per_trigger: int | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
-    """Start the board stream; publishes `out/ops_replica` and `out/dispatch_board`.
+    """Start the board stream; it keeps `ops_replica`, then `dispatch_board`, under `out`."""
+    # Stored once, so that no batch derives them again.
+    folder = run_dir(spark, "board-stream")
+    fixed = write_snapshots({"accounts": (accounts, f"{folder}/accounts"), "technicians": (technicians, f"{folder}/technicians")})
 
-    All three tables (incident state, replica, board) are bucketed by incident
-    id, so a batch reads and rewrites only the buckets of the incidents it
-    touches.
-    """
-    configure_session(spark)
-    state = BucketedTable(spark, f"{out}/incident_versions", INCIDENT_VERSIONS, "incident_id", buckets)
-    replica = BucketedTable(spark, f"{out}/ops_replica", OPS_MIRROR, "incident_id", buckets)
-    board = BucketedTable(spark, f"{out}/dispatch_board", DISPATCH_BOARD, "incident_id", buckets)
-    for table in (state, replica, board):
-        table.create()
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("incident_id").distinct()
-        touched = state.touched(changed)
-        folded = latest_versions(
-            state.read(before=batch_id, buckets=touched).unionByName(batch.drop("landed_at")),
-            as_of,
-        )
-        state.publish(folded, batch_id, touched, may_empty=False)
-        incidents = conform_incidents(state.read(buckets=touched))
-        mirror_rows = ops_mirror(incidents.join(changed, "incident_id", "left_semi"))
-        replica.publish(
-            replace_by_key(replica.read(before=batch_id, buckets=touched), mirror_rows, ["incident_id"]),
-            batch_id,
-            touched,
-            may_empty=False,
-        )
-        rebuilt = board_plans.board_for(changed, incidents, accounts, technicians, assignments)
-        board.publish(
-            board_plans.refresh_board(board.read(before=batch_id, buckets=touched), changed, rebuilt),
-            batch_id,
-            touched,
-        )
-
-    return (
-        incident_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    def refresh(newest: DataFrame, batch_id: int) -> None:
+        incidents = newest.select(*SERVICE_INCIDENT.fieldNames())
+        write_batch(ops_mirror(incidents), f"{out}/ops_replica", batch_id)
+        board = board_plans.board_for(incidents, incidents, fixed["accounts"], fixed["technicians"], assignments)
+        write_batch(board, f"{out}/dispatch_board", batch_id)
+
+    return stream_current_state(spark, landing, checkpoint, f"{out}/{STATE}", as_of, max_files_per_trigger, refresh)
 
 
 def stream_executive_summary(
@@ -102,50 +68,57 @@ def stream_executive_summary(
     orders: DataFrame,
     technicians: DataFrame,
     max_files_per_trigger: int | None = None,
-    buckets: int = 16,
 ) -> StreamingQuery:
     """Keep the headline KPIs current while incident changes stream in.
 
-    Counting is per incident over the folded state, so repeated landings and
-    many versions of an incident count once, and a batch can lower a count when
-    an incident leaves the open statuses. Each batch adds only the difference
-    between its incidents' previous and new rows to the previous KPI row, so
-    its cost follows the batch, not the state. Orders and technicians are read
-    as they stand when the stream starts.
+    Each batch adds what its incidents change to the figures of the batch before: repeated landings
+    and many versions of an incident count once, and a batch can lower a count. It reads the status
+    and time columns of the stored versions, but rewrites none. Orders and technicians are read as
+    they stand when the stream starts.
     """
-    configure_session(spark)
-    kpis = VersionedTable(spark, f"{out}/executive_summary", EXECUTIVE_SUMMARY).create()
-    no_incidents = spark.createDataFrame([], SERVICE_INCIDENT)
-    static = headline_counts(no_incidents, orders, technicians).first()
-
-    def on_change(before: DataFrame, after: DataFrame, batch_id: int) -> None:
-        signed = after.select(F.lit(1).alias("_s"), "status", "severity").unionByName(
-            before.select(F.lit(-1).alias("_s"), "status", "severity")
-        )
-        open_ = is_open("status")
-        delta = signed.agg(
-            F.sum(F.when(open_, F.col("_s")).otherwise(0)).alias("d_open"),
-            F.sum(F.when(open_ & (F.col("severity") == "P1"), F.col("_s")).otherwise(0)).alias("d_p1"),
-        ).first()
-        prev = kpis.read(before=batch_id).first()
-        total, p1 = (prev[0], prev[1]) if prev is not None else (0, 0)
-        row = (
-            total + (delta.d_open or 0),
-            p1 + (delta.d_p1 or 0),
-            static.orders_in_provisioning,
-            static.available_technicians,
-        )
-        kpis.publish(spark.createDataFrame([row], EXECUTIVE_SUMMARY), batch_id)
-
-    return stream_current_state(
-        spark, landing, checkpoint, f"{out}/service_incident", as_of,
-        max_files_per_trigger, on_change, buckets,
-    )
-
-
-def published(spark: SparkSession, out: str, name: str, buckets: int = 16) -> DataFrame:
-    """The newest published version of `name` under `out`."""
+    static = headline_counts(spark.createDataFrame([], SERVICE_INCIDENT), orders, technicians).first()
+    kpis, flags = f"{out}/executive_summary", ["is_open", "is_open_p1"]
+
+    def add(newest: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, f"{out}/{STATE}", CURRENT_WITH_SEQ, before=batch_id)
+        earlier = earlier.join(newest.select("incident_id"), "incident_id", "left_semi")
+        versions = [
+            rows.select("incident_id", "updated_at", "_seq", F.lit(step).alias("step"), is_open("status").alias("is_open"),
+                        (is_open("status") & (F.col("severity") == "P1")).alias("is_open_p1"))
+            for step, rows in enumerate((earlier, newest))
+        ]
+        changes = changes_by_step(versions[0].union(versions[1]), ["incident_id"], ["step"], ["updated_at", "_seq"], flags)
+        change = changes.where("step = 1").first() or {f: 0 for f in flags}
+        last = read_batches(spark, kpis, EXECUTIVE_SUMMARY, before=batch_id).orderBy(F.desc(BATCH)).first()
+        total, p1 = (last[0], last[1]) if last is not None else (0, 0)
+        row = (total + change["is_open"], p1 + change["is_open_p1"], static.orders_in_provisioning, static.available_technicians)
+        write_batch(spark.createDataFrame([row], EXECUTIVE_SUMMARY), kpis, batch_id)
+
+    return stream_current_state(spark, landing, checkpoint, f"{out}/{STATE}", as_of, max_files_per_trigger, add)
+
+
+def published(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """`ops_replica`, `dispatch_board` or `executive_summary` under `out`, as the batches so far leave it."""
     if name == "executive_summary":
-        return VersionedTable(spark, f"{out}/{name}", EXECUTIVE_SUMMARY).read()
-    schemas = {"ops_replica": OPS_MIRROR, "dispatch_board": DISPATCH_BOARD}
-    return BucketedTable(spark, f"{out}/{name}", schemas[name], "incident_id", buckets).read()
+        rows = read_batches(spark, f"{out}/{name}", EXECUTIVE_SUMMARY)
+        return rows.orderBy(F.desc(BATCH)).limit(1).drop(BATCH)
+    shown = newest_versions(spark, f"{out}/{STATE}").select("incident_id", BATCH)
+    rows = read_batches(spark, f"{out}/{name}", PER_INCIDENT[name])
+    return rows.join(shown, ["incident_id", BATCH], "left_semi").select(*PER_INCIDENT[name].fieldNames())
+
+
+def compact(spark: SparkSession, out: str, into: str) -> None:
+    """Store what all batches under `out` leave as one batch of the new folder `into`.
+
+    Run it between two runs of a stream and start the next one with `into` and the same checkpoint:
+    reads then no longer pass over outdated versions.
+    """
+    state = newest_versions(spark, f"{out}/{STATE}")
+    last = read_batches(spark, f"{out}/{STATE}", CURRENT_WITH_SEQ).agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return
+    write_batch(state.drop(BATCH), f"{into}/{STATE}", last)
+    for name in (*PER_INCIDENT, "executive_summary"):
+        rows = published(spark, out, name)
+        if not rows.isEmpty():
+            write_batch(rows, f"{into}/{name}", last)

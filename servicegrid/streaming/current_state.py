@@ -1,16 +1,14 @@
 """Fold appended incident changes into current state continuously.
 
-The landing folder is read as a file stream under the log's declared schema;
-the stream's checkpoint records which files have been folded. Each micro-batch
-keeps its newest version per incident, merges those with the published rows of
-the same incidents, and keeps the greater (updated_at, _seq) of each, so a
-late, older version never replaces a newer one and no state expires. The
-published table itself is the state: it is stored in hash buckets of the
-incident id, with each row's `_seq`, and a batch rewrites only the buckets of
-the incidents it touches.
-
-A NULL `updated_at` is stamped with the fixed reporting instant, never the
-clock, so a replayed landing or a restart gives the same rows.
+The landing folder is read as a file stream under the log's declared schema; the stream's
+checkpoint records which files have been read. Each micro-batch stores its newest version of
+every incident in it as plain Parquet, partitioned by batch id. Readers take the greatest
+(updated_at, _seq) per incident over all batches, so a late, older version never replaces a newer
+one, no state expires, and a batch costs its own rows, however large the state is. A batch
+replayed after a failure replaces its own partition.
+
+A NULL `updated_at` is stamped with the fixed reporting instant, never the clock, so a replayed
+landing or a restart gives the same rows.
 """
 
 from __future__ import annotations
@@ -18,19 +16,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from servicegrid.config import configure_session
-from servicegrid.operators.dedup import fold_latest, latest_by_key
+from servicegrid.operators.dedup import latest_by_key
 from servicegrid.plans.state import conform_incidents, stamp_updated_at
 from servicegrid.schemas import INCIDENT_LOG, SERVICE_INCIDENT
-from servicegrid.streaming.buckets import BucketedTable
+from servicegrid.sources.landing import read_or_empty
 
-# The published state keeps each row's landing sequence, which decides ties.
+BATCH = "batch_id"
+# The stored versions keep their landing sequence, which decides ties.
 CURRENT_WITH_SEQ = StructType([*SERVICE_INCIDENT.fields, StructField("_seq", LongType(), True)])
 
 
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Store the rows of one micro-batch, in place of those that an earlier try of it left."""
+    rows.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
+    """The rows of all batches (of those before one, if given) with their `batch_id`."""
+    rows = read_or_empty(spark, folder, StructType([*schema.fields, StructField(BATCH, LongType(), True)]))
+    return rows if before is None else rows.where(F.col(BATCH) < before)
+
+
 def incident_stream(
     spark: SparkSession, landing: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -41,14 +52,6 @@ def incident_stream(
     return reader.parquet(landing)
 
 
-def latest_versions(changes: DataFrame, as_of: str) -> DataFrame:
-    """Per incident, the newest raw version so far (streaming or batch)."""
-    stamped = stamp_updated_at(changes.drop("landed_at"), as_of)
-    if stamped.isStreaming:
-        return fold_latest(stamped, ["incident_id"], ["updated_at", "_seq"])
-    return latest_by_key(stamped, ["incident_id"], ["updated_at", "_seq"], unique_order=True)
-
-
 def stream_current_state(
     spark: SparkSession,
     landing: str,
@@ -56,51 +59,38 @@ def stream_current_state(
     out: str,
     as_of: str,
     max_files_per_trigger: int | None = None,
-    on_change: Callable[[DataFrame, DataFrame, int], None] | None = None,
-    buckets: int = 16,
+    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the fold; it processes what has landed, publishing `out` after each batch.
+    """Start the fold; it processes what has landed and stores one partition of `out` per batch.
 
-    Runs with an available-now trigger: it consumes every file present, in as
-    many micro-batches as `max_files_per_trigger` gives, then stops; run it
-    again later to resume from `checkpoint`. After each batch,
-    `on_change(before, after, batch_id)` gets the previous and the new rows of
-    the incidents whose current row changed.
+    Runs with an available-now trigger: it consumes every file present, in as many micro-batches
+    as `max_files_per_trigger` gives, then stops; run it again later to resume from `checkpoint`.
+    `on_batch(newest, batch_id)` then gets the stored versions of each batch.
     """
     configure_session(spark)
-    table = BucketedTable(spark, out, CURRENT_WITH_SEQ, "incident_id", buckets).create()
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # The batch's newest versions are conformed and staged once (rewritten
-        # as-is on replay), then merged from the staged copy.
-        staged = f"{out}/_changes/b{batch_id:012d}"
-        newest = latest_versions(batch, as_of)
-        conform_incidents(newest, keep=("_seq",)).write.mode("overwrite").parquet(staged)
-        candidates = spark.read.schema(CURRENT_WITH_SEQ).parquet(staged)
-        touched = table.touched(candidates)
-        prev = table.read(before=batch_id, buckets=touched)
-        merged = latest_by_key(
-            prev.unionByName(candidates), ["incident_id"], ["updated_at", "_seq"], unique_order=True
-        )
-        table.publish(merged, batch_id, touched, may_empty=False)
-        if on_change is not None:
-            keys = candidates.select("incident_id")
-            before = prev.join(keys, "incident_id", "left_semi").select(*SERVICE_INCIDENT.fieldNames())
-            after = table.read(buckets=touched).join(keys, "incident_id", "left_semi").select(
-                *SERVICE_INCIDENT.fieldNames()
-            )
-            on_change(before, after, batch_id)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        versions = stamp_updated_at(batch.drop("landed_at"), as_of)
+        newest = latest_by_key(versions, ["incident_id"], ["updated_at", "_seq"], unique_order=True)
+        write_batch(conform_incidents(newest, keep=("_seq",)), out, batch_id)
+        if on_batch is not None:
+            on_batch(spark.read.schema(CURRENT_WITH_SEQ).parquet(f"{out}/{BATCH}={batch_id}"), batch_id)
 
     return (
         incident_stream(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(publish)
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def published_state(spark: SparkSession, out: str, buckets: int = 16) -> DataFrame:
-    """The newest published current-state table (the 13 current-incident columns)."""
-    table = BucketedTable(spark, out, CURRENT_WITH_SEQ, "incident_id", buckets)
-    return table.read().select(*SERVICE_INCIDENT.fieldNames())
+def newest_versions(spark: SparkSession, out: str) -> DataFrame:
+    """The current version of every incident, with its `_seq` and the `batch_id` that brought it."""
+    versions = read_batches(spark, out, CURRENT_WITH_SEQ)
+    return latest_by_key(versions, ["incident_id"], ["updated_at", "_seq", BATCH], unique_order=True)
+
+
+def published_state(spark: SparkSession, out: str) -> DataFrame:
+    """The current-state table (the 13 current-incident columns) as the batches so far leave it."""
+    return newest_versions(spark, out).select(*SERVICE_INCIDENT.fieldNames())

@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from servicegrid.operators.upsert import replace_by_key
 from servicegrid.plans import board, metrics, state
 from servicegrid.schemas import INCIDENT_LOG
 from servicegrid.streaming import board as board_stream
-from servicegrid.streaming.buckets import COMMITS, BucketedTable
 from servicegrid.streaming.current_state import published_state
 from tests.compare import _key
 from tests.seed import AS_OF, Seed
@@ -80,21 +76,33 @@ def test_board_stream_equals_full_board(spark, tmp_path):
     assert rows(board_stream.published(spark, out, "ops_replica")) == rows(state.ops_mirror(inc))
 
 
-def test_bucketed_table_rewrites_only_touched_buckets(spark, tmp_path):
-    schema = "k string, v int"
-    table = BucketedTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, "k", 8).create()
-    first = spark.createDataFrame([(f"key{i}", i) for i in range(40)], schema)
-    all_buckets = table.touched(first)
-    table.publish(first, 0, all_buckets, may_empty=False)
-    change = spark.createDataFrame([("key3", 300)], schema)
-    touched = table.touched(change)
-    assert len(touched) == 1
-    table.publish(replace_by_key(table.read(before=1, buckets=touched), change, ["k"]), 1, touched,
-                  may_empty=False)
-    commits = spark.read.schema(COMMITS).parquet(table.commits_path)
-    assert commits.where(F.col("version") == 1).count() == 1
-    got = {r.k: r.v for r in table.read().collect()}
-    assert len(got) == 40 and got["key3"] == 300 and got["key4"] == 4
-    emptied = table.read(buckets=touched).where(F.col("k") == "nothing")
-    table.publish(emptied, 2, touched)
-    assert table.read().count() == 40 - len(table.read(before=2, buckets=touched).collect())
+def test_late_versions_replays_and_compaction_keep_the_board_right(spark, tmp_path):
+    seed = Seed(spark)
+    seed.add_incident("INC-32", "ACC-11", "HARBOR", "P1", "CLOSED", "2026-06-03 12:00:00", updated_at="2026-06-05 11:00:00")
+    newer = seed.incidents.pop()
+    seed.add_incident("INC-33", "ACC-NONE", "HARBOR", "P3", "OPEN", "2026-06-05 06:00:00", updated_at="2026-06-05 11:00:00")
+    without_account = seed.incidents.pop()
+    landing, ckpt, out, small = (str(tmp_path / n) for n in ("landing", "ckpt", "out", "small"))
+    logs = seed.logs()
+    acc = state.current_accounts(logs["account_log"], AS_OF)
+    techs = state.current_technicians(logs["technician_log"], AS_OF)
+    links = logs["incident_assignments"]
+
+    def expected():
+        inc = state.current_incidents(spark.createDataFrame([*seed.incidents, newer, without_account], INCIDENT_LOG), AS_OF)
+        return rows(board.dispatch_board(inc, acc, techs, links))
+
+    def start(folder):
+        run(board_stream.stream_dispatch_board(spark, landing, ckpt, folder, AS_OF, acc, techs, links, max_files_per_trigger=1))
+
+    land(spark, [newer, seed.incidents[2]], landing)
+    land(spark, seed.incidents, landing)  # brings an older INC-32, and INC-33 again
+    land(spark, [without_account], landing)  # its board row goes
+    start(out)
+    assert rows(board_stream.published(spark, out, "dispatch_board")) == expected()
+    board_stream.compact(spark, out, small)
+    assert rows(board_stream.published(spark, small, "dispatch_board")) == expected()
+    seed.add_incident("INC-36", "ACC-12", "HARBOR", "P4", "CLOSED", "2026-06-04 12:00:00", updated_at="2026-06-05 11:00:00")
+    land(spark, [seed.incidents[-1], seed.incidents[0]], landing)
+    start(small)
+    assert rows(board_stream.published(spark, small, "dispatch_board")) == expected()
