@@ -12,7 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from servicegrid.config import run_dir
 
@@ -37,6 +38,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key(*columns: str) -> Column:
+    """A number that rows share if they are equal in these columns, NULL included.
+
+    It joins results back to the rows they came from where ids may be NULL or repeated.
+    """
+    return F.xxhash64(*[part for c in columns for part in (F.col(c).isNull(), F.col(c))])
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with underscores before it until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        taken.add(name.lower())
+        free.append(name)
+    return free
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield (first row, bytes, row offsets) of consecutive rows; NULL counts as empty."""
     texts = column.cast(pa.large_binary())

@@ -87,7 +87,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """Class and number of near-duplicate links of every document."""
-    return similarity.near_duplicates(_table(spark, root, "documents"))
+    return similarity.near_duplicates(_table(spark, root, "documents")).drop("text_id", "class_text")
 
 
 def selection_scores(spark: SparkSession, root: str) -> DataFrame:

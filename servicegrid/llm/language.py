@@ -5,11 +5,12 @@ with each dictionary, and the language whose dictionary gives the fewest bytes
 wins; a narrow margin over the second is a rejection.
 
 The dictionaries are fitted on a bounded sample: `documents_per_language` documents
-chosen by a hash of the id, with at most `excerpt_chars` characters of each. Prediction
+chosen by a hash of the id, and an excerpt of `excerpt_chars` characters of each, from a
+place that the hash picks, so every part of a text can be learned from. Prediction
 reads whole texts, in pieces short enough for the dictionary to matter in each.
 
-Defined results: text that is NULL or has no letter is `und` with score 0 and not
-accepted; with no learned language at all every text is `und`; equal sizes go to the
+Defined results: every row is judged by itself, rows with NULL or repeated ids included; text
+that is NULL or has no letter is `und` with score 0 and not accepted; with no learned language at all every text is `und`; equal sizes go to the
 alphabetically first language.
 """
 
@@ -22,6 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 DOCUMENTS_PER_LANGUAGE = 160
 EXCERPT_CHARS = 1000
@@ -29,6 +31,7 @@ PIECE_BYTES = 4096
 MIN_MARGIN = 0.01
 LEVEL = 3
 UNDETERMINED = "und"
+FOUND = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("accepted", BooleanType())])
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -53,10 +56,12 @@ def fit_dictionaries(
         .where(F.col("_n") <= documents_per_language)
         .select("doc_id")
     )
+    places = F.greatest(F.char_length("text") - excerpt_chars, F.lit(0)) + 1
+    start = (1 + F.pmod(F.xxhash64("doc_id"), places)).cast("int")
     # The chosen ids are at most `documents_per_language` per language.
     rows = (
         known.join(F.broadcast(chosen), "doc_id", "left_semi")
-        .select("doc_id", "lang", F.substring("text", 1, excerpt_chars).alias("text"))
+        .select("doc_id", "lang", F.substring("text", start, F.lit(excerpt_chars)).alias("text"))
         .collect()
     )
     samples: dict[str, list[bytes]] = {}
@@ -83,10 +88,15 @@ def _classifier(dictionaries: dict[str, bytes]) -> Callable[[bytes], tuple[str,
     return classify
 
 
-def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
-    """(doc_id, lang_pred, score, accepted) for each document; `score` is the margin, 0 to 1."""
+def with_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN, name: str = "found") -> DataFrame:
+    """`docs` with a struct column `name` of (lang_pred, score, accepted); `score` is the margin, 0 to 1.
+
+    The rows pass through as they are, so ids may be NULL or repeated.
+    """
     # One dictionary per language, each of bounded size.
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
+    rows = docs.drop(name)
+    schema = StructType([*rows.schema.fields, StructField(name, FOUND)])
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classify = _classifier(shared.value)
@@ -94,13 +104,17 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
             found = [classify(letters_only(text.as_py())) for text in batch.column("text")]
             langs, scores = [lang for lang, _ in found], [score for _, score in found]
             accepted = [lang != UNDETERMINED and score >= min_margin for lang, score in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
-                ["doc_id", "lang_pred", "score", "accepted"],
-            )
+            columns = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())]
+            result = pa.StructArray.from_arrays(columns, FOUND.fieldNames())
+            yield pa.RecordBatch.from_arrays([*batch.columns, result], [*batch.schema.names, name])
+
+    return rows.mapInArrow(predict, schema)
 
+
+def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
+    """(doc_id, lang_pred, score, accepted) for each document."""
     narrow = docs.select(F.col("doc_id").cast("long"), "text")
-    return narrow.mapInArrow(predict, "doc_id long, lang_pred string, score double, accepted boolean")
+    return with_language(narrow, dictionaries, min_margin).select("doc_id", "found.*")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

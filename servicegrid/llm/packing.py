@@ -6,9 +6,12 @@ its pieces best-fit (longest first, into the fullest sequence that still has roo
 emits the sequences that are nearly full. Underfull ones travel up a tree as single
 items and are packed again with those of other tasks, until the root is reached.
 
-A task hands up its `carried` emptiest sequences at most. That loses next to nothing:
-after best-fit at most one sequence of a task is half empty, and only such ones can still
-be joined. Sequences that stay behind are emitted as they are; no piece is dropped.
+A task hands up its `carried` emptiest sequences, and no join is lost by leaving the others. After
+best-fit at most one sequence of a task, or of a node of the tree, is half empty, and two
+sequences can only be joined if one of them is. So a node joins at most `fan_in` such
+sequences, each to the emptiest one with room. Over all levels that takes fewer sequences of any
+task than it hands up, as long as `carried` is `fan_in` times the number of levels or more: the
+ones left behind are fuller than some that were offered and not used.
 
 Defined results: NULL text counts as empty and gives one piece, the separator.
 """
@@ -16,7 +19,8 @@ Defined results: NULL text counts as empty and gives one piece, the separator.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +40,7 @@ FAN_IN = 16
 
 
 # The splitting rule of byte-level vocabularies without a pattern of their own.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -53,6 +58,25 @@ def byte_level_encoding(definition: str) -> Encoding:
     return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+def safe_encoder(encoding: Encoding) -> Callable[[str], np.ndarray]:
+    """Token ids of any text; the splitting rule cannot pass over very long white space by itself.
+
+    All of such a run but its last character is one word of the rule, so it is encoded apart.
+    """
+
+    def encode(text: str) -> np.ndarray:
+        parts, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(encoding.encode_to_numpy(text[done : run.start()], allowed_special="all"))
+            parts.append(np.array(encoding._encode_single_piece(text[run.start() : end]), np.uint32))
+            done = end
+        parts.append(encoding.encode_to_numpy(text[done:], allowed_special="all"))
+        return np.concatenate(parts)
+
+    return encode
+
+
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, separator_id: int = SEPARATOR_ID
 ) -> DataFrame:
@@ -65,13 +89,13 @@ def token_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_encoding(definition.value).encode_to_numpy
+        encode = safe_encoder(byte_level_encoding(definition.value))
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)
                 rows: dict[str, list] = {k: [] for k in ("doc_id", "piece", "start", "length", "ids")}
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                    ids = np.append(encode(text.as_py() or "", allowed_special="all"), separator_id).astype("<u4")
+                    ids = np.append(encode(text.as_py() or ""), separator_id).astype("<u4")
                     head = len(ids) % capacity
                     starts = [*([0] if head else []), *range(head, len(ids), capacity)]
                     for piece, (start, end) in enumerate(zip(starts, [*starts[1:], len(ids)])):

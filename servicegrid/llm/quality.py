@@ -10,7 +10,9 @@ longest line besides the counted one; documents known by the same line count onc
 found common stand for no document, so the count is repeated without them until none is added.
 
 Defined results: NULL or empty text has no words and fails the base rules; a NULL
-source is a host of its own; columns besides doc_id, text and source are ignored.
+source is a host of its own; columns besides doc_id, text and source are ignored. Rows equal
+in these three are one document recorded again: each gets its verdict, and its lines count once.
+`row_key` tells documents apart where ids are NULL or repeated.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servicegrid.llm.arrays import (
-    SpanHashes, lists, mix, repeated, row_totals, stored, text_slices, word_spans,
+    SpanHashes, lists, mix, repeated, row_key, row_totals, stored, text_slices, unused, word_spans,
 )
 
 MIN_WORDS = 50
@@ -33,7 +35,7 @@ MAX_LINE_SHARE = 0.001  # of the host's documents
 MIN_WORDS_LEFT = 0.5  # share of a document's words outside removed lines
 
 STATISTICS = """
-    doc_id long, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
+    doc_id long, source string, row_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, line_no array<int>, line_hash array<long>, line_words array<int>, line_first array<boolean>
 """
 _SYMBOLS = np.zeros(256, bool)
@@ -49,9 +51,10 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(offsets) - 1
             ids = batch.column("doc_id").slice(first, n)
             hosts = batch.column("source").slice(first, n)
+            keys = batch.column("row_key").slice(first, n)
             columns = _slice_statistics(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [ids.cast(pa.int64()), hosts.cast(pa.string()), *columns.values()], ["doc_id", "source", *columns]
+                [ids.cast(pa.int64()), hosts.cast(pa.string()), keys, *columns.values()], ["doc_id", "source", "row_key", *columns]
             )
 
 
@@ -119,7 +122,7 @@ def _common_lines(lines: DataFrame, stats: DataFrame, min_documents: int, max_sh
     line = F.struct("line_words", "line_hash")
     pages = (
         lines.join(shared.withColumn("shared", F.lit(True)), ["host", "line_hash"], "left")
-        .groupBy("host", "doc_id")
+        .groupBy("host", "row_key")
         .agg(
             F.max(F.when(F.col("shared").isNull(), line)).alias("own"),
             F.sum(F.when(F.col("shared").isNull(), F.col("line_words")).otherwise(-F.col("line_words"))).alias("balance"),
@@ -144,9 +147,9 @@ def _common_lines(lines: DataFrame, stats: DataFrame, min_documents: int, max_sh
         if more.isEmpty():
             return found
         # Lines already found no longer stand for a document.
-        left = pages.select("host", "doc_id", "own", "balance", F.explode("lines").alias("line"))
+        left = pages.select("host", "row_key", "own", "balance", F.explode("lines").alias("line"))
         left = left.withColumn("line_hash", F.col("line.line_hash")).join(more, ["host", "line_hash"], "left_anti")
-        pages = stored(left.groupBy("host", "doc_id", "own", "balance").agg(F.collect_list("line").alias("lines")), "pages-left")
+        pages = stored(left.groupBy("host", "row_key", "own", "balance").agg(F.collect_list("line").alias("lines")), "pages-left")
 
 
 def line_quality(
@@ -156,16 +159,18 @@ def line_quality(
     min_words_left: float = MIN_WORDS_LEFT,
 ) -> DataFrame:
     """One row per document: statistics, `removed_lines` (numbers from 0) and the verdict `kept`."""
-    narrow = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"))
+    key = row_key("doc_id", "source", "text").alias("row_key")
+    narrow = docs.select(F.col("doc_id").cast("long"), "text", F.col("source").cast("string"), key)
     stats = stored(narrow.mapInArrow(_statistics, STATISTICS), "line-statistics")
     lines = stats.select(
-        "doc_id", _host(),
+        "row_key", _host(),
         F.explode(F.arrays_zip("line_no", "line_hash", "line_words", "line_first")).alias("line"),
-    ).select("doc_id", "host", "line.*")
+    ).select("row_key", "host", "line.*")
     common = _common_lines(lines, stats, min_line_documents, max_line_share)
     removed = (
         lines.join(common, ["host", "line_hash"])
-        .groupBy("doc_id")
+        .select("row_key", "line_no", "line_words").distinct()  # a document can be recorded more than once
+        .groupBy("row_key")
         .agg(F.sort_array(F.collect_list("line_no")).alias("removed_lines"), F.sum("line_words").alias("removed_words"))
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (
@@ -174,7 +179,7 @@ def line_quality(
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (
         stats.drop("source", "line_no", "line_hash", "line_words", "line_first")
-        .join(removed, "doc_id", "left")
+        .join(removed, "row_key", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_words_left * F.col("n_words")))
         .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
@@ -183,8 +188,10 @@ def line_quality(
 
 
 def without_common_lines(docs: DataFrame, quality: DataFrame) -> DataFrame:
-    """The documents that `quality` keeps, without their removed lines."""
-    verdicts = quality.where("kept").select("doc_id", F.col("removed_lines").alias("_removed"))
-    lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_removed", i))
-    text = F.when(F.size("_removed") > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
-    return docs.join(verdicts, "doc_id").withColumn("text", text).select(docs.columns)
+    """The documents that `quality` keeps, without their removed lines; equal rows stay as many as they are."""
+    key, removed = unused(docs, "key", "removed")
+    verdicts = quality.where("kept").groupBy(F.col("row_key").alias(key)).agg(F.first("removed_lines").alias(removed))
+    lines = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains(removed, i))
+    text = F.when(F.size(removed) > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
+    keyed = docs.withColumn(key, row_key("doc_id", "source", "text"))
+    return keyed.join(verdicts, key).withColumn("text", text).select(docs.columns)

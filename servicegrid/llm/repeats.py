@@ -14,7 +14,9 @@ which strings have a neighbour that shares `span` bytes. If an anchor has so man
 different windows that they would not fit a shard, hashes of their strings are
 counted across tasks instead.
 
-Defined results: NULL text counts as empty; texts shorter than `span` bytes stay whole.
+Defined results: NULL text counts as empty; texts shorter than `span` bytes stay whole. Every
+row counts as a document, so a long text recorded twice goes from both rows. `row_key` tells
+rows apart where ids are NULL or repeated.
 """
 
 from __future__ import annotations
@@ -26,14 +28,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicegrid.llm.arrays import SpanHashes, lists, mix, stored, text_slices
+from servicegrid.llm.arrays import SpanHashes, lists, mix, row_key, stored, text_slices, unused
 
 SPAN = 200
 GRAM = 50
 SHARD_BYTES = 4 << 20
 SHARD_WINDOWS = 20_000
 
-ANCHORS = "doc_id long, anchor long, window long, start int, starts int"
+ANCHORS = "row_key long, anchor long, window long, start int, starts int"
 
 
 def anchors_of(data: np.ndarray, offsets: np.ndarray, span: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -163,14 +165,14 @@ def _find_anchors(span: int, gram: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
-                ids = batch.column("doc_id").slice(first, len(offsets) - 1).to_numpy(zero_copy_only=False)
+                keys = batch.column("row_key").slice(first, len(offsets) - 1).to_numpy(zero_copy_only=False)
                 rows, anchors, windows, start, starts = anchors_of(data, offsets, span, gram)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[rows], pa.int64()), pa.array(anchors.view(np.int64)), pa.array(windows.view(np.int64)),
+                        pa.array(keys[rows], pa.int64()), pa.array(anchors.view(np.int64)), pa.array(windows.view(np.int64)),
                         pa.array(start, pa.int32()), pa.array(starts, pa.int32()),
                     ],
-                    ["doc_id", "anchor", "window", "start", "starts"],
+                    ["row_key", "anchor", "window", "start", "starts"],
                 )
 
     return find
@@ -263,10 +265,10 @@ def _remove(span: int, whole_characters: bool):
                 kept.append(left.decode("utf-8", "ignore").encode() if whole_characters else left)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"), pa.array(sizes, pa.int64()),
+                    batch.column("doc_id"), batch.column("row_key"), pa.array(sizes, pa.int64()),
                     pa.array(removed, pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())]))), pa.array(kept, pa.binary()),
                 ],
-                ["doc_id", "n_bytes", "removed", "kept_bytes"],
+                ["doc_id", "row_key", "n_bytes", "removed", "kept_bytes"],
             )
 
     return remove
@@ -276,11 +278,12 @@ def remove_repeats(
     docs: DataFrame, span: int = SPAN, gram: int = GRAM,
     shard_bytes: int = SHARD_BYTES, shard_windows: int = SHARD_WINDOWS, whole_characters: bool = False,
 ) -> DataFrame:
-    """(doc_id, n_bytes, removed, kept_bytes): removed byte ranges and what is left of each document.
+    """(doc_id, row_key, n_bytes, removed, kept_bytes): removed byte ranges and what is left of each document.
 
     With `whole_characters`, what a cut leaves of a split character goes too.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row_key"), text)
     anchors = texts.mapInArrow(_find_anchors(span, gram), ANCHORS)
     # An anchor whose windows are all alike needs no search: they repeat as they are.
     often = (
@@ -291,16 +294,16 @@ def remove_repeats(
     seen = stored(anchors.join(often, "anchor"), "anchors")
 
     different = seen.where("not alike").groupBy("anchor", "window").agg(
-        F.min(F.struct("doc_id", "start", "starts")).alias("at"), F.count(F.lit(1)).alias("copies")
+        F.min(F.struct("row_key", "start", "starts")).alias("at"), F.count(F.lit(1)).alias("copies")
     )
     shards = different.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / shard_windows).alias("shards"))
     wanted = (
-        different.join(shards, "anchor").groupBy(F.col("at.doc_id").alias("doc_id"))
+        different.join(shards, "anchor").groupBy(F.col("at.row_key").alias("row_key"))
         .agg(F.collect_list(F.struct("anchor", "window", "copies", "shards", "at.start", "at.starts")).alias("wanted"))
     )
     # Both joins with the texts are outer joins of the same shape, so Spark shuffles the texts once.
     windows = stored(
-        texts.join(wanted, "doc_id", "left")
+        texts.join(wanted, "row_key", "left")
         .mapInArrow(_cut_windows(span), "anchor long, window long, copies long, shards long, bytes binary"),
         "windows",
     )
@@ -315,20 +318,22 @@ def remove_repeats(
     found = found.union(strings.join(twice, "string").selectExpr("anchor", "window", "first", "first + 1"))
 
     ranges = (
-        seen.where("alike").selectExpr("doc_id", "start first", "start + starts end")
+        seen.where("alike").selectExpr("row_key", "start first", "start + starts end")
         .union(
             seen.where("not alike").join(found, ["anchor", "window"])
-            .selectExpr("doc_id", "start + first", "start + end")
+            .selectExpr("row_key", "start + first", "start + end")
         )
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
+        .groupBy("row_key").agg(F.collect_list(F.struct("first", "end")).alias("ranges"))
     )
-    return texts.join(ranges, "doc_id", "left").mapInArrow(
-        _remove(span, whole_characters), "doc_id long, n_bytes long, removed array<struct<first:long,end:long>>, kept_bytes binary"
+    return texts.join(ranges, "row_key", "left").mapInArrow(
+        _remove(span, whole_characters), "doc_id long, row_key long, n_bytes long, removed array<struct<first:long,end:long>>, kept_bytes binary"
     )
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """`docs` with repeated passages cut from the text."""
     cut = remove_repeats(docs, whole_characters=True).where(F.size("removed") > 0)
-    cut = cut.select("doc_id", F.col("kept_bytes").cast("string").alias("_text"))
-    return docs.join(cut, "doc_id", "left").withColumn("text", F.coalesce("_text", "text")).select(docs.columns)
+    key, new_text = unused(docs, "key", "new_text")
+    cut = cut.groupBy(F.col("row_key").alias(key)).agg(F.first(F.col("kept_bytes").cast("string")).alias(new_text))
+    keyed = docs.withColumn(key, row_key("doc_id", "text"))
+    return keyed.join(cut, key, "left").withColumn("text", F.coalesce(new_text, "text")).select(docs.columns)

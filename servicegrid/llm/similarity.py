@@ -11,7 +11,8 @@ links of a spanning forest, so output stays in proportion to the documents even
 thousands are alike. A pair met in several trees counts in the first one only.
 
 Defined results: texts of fewer than five words are compared as one short n-gram; texts
-without words (NULL, empty) have no n-gram and no link, and only equal ones share a class.
+without words (NULL, empty) have no n-gram and no link, and only equal ones share a class. Rows
+recorded twice are copies. A class whose rows all lack an id has a NULL `class_id`.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servicegrid.llm.arrays import SpanHashes, lists, mix, stored, text_slices, word_spans
+from servicegrid.llm.arrays import SpanHashes, lists, mix, stored, text_slices, unused, word_spans
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -32,6 +33,7 @@ TREES = 24
 DEPTH = 8
 TARGET_RECALL = 0.999
 BLOCK = 256
+NO_ID = (1 << 63) - 1  # stands for a NULL id, after all others
 
 
 def prefix_length(threshold: float, trees: int, depth: int, recall: float) -> int:
@@ -81,11 +83,11 @@ def _prefixes(trees: int, length: int, with_grams: bool):
                     hashes, rows = hashes[:0], rows[:0]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column("doc_id").slice(first, n),
+                        batch.column("text_id").slice(first, n),
                         lists(hashes.view(np.int64), rows, n, pa.int64()),
                         lists(keys.view(np.int64).ravel(), np.repeat(some, trees), n, pa.int64()),
                     ],
-                    ["doc_id", "grams", "prefixes"],
+                    ["text_id", "grams", "prefixes"],
                 )
 
     return signatures
@@ -96,8 +98,8 @@ def _compare(threshold: float):
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         tree, left, right = int(group["tree"].iloc[0]), group["left"].iloc[0], group["right"].iloc[0]
-        group = group.sort_values("doc_id", ignore_index=True)
-        ids, blocks = group["doc_id"].to_numpy(), group["block"].to_numpy()
+        group = group.sort_values("text_id", ignore_index=True)
+        ids, blocks = group["text_id"].to_numpy(), group["block"].to_numpy()
         sizes = group["grams"].map(len).to_numpy()
         earlier = np.stack(group["prefixes"].to_numpy())[:, :tree]
         _, codes = np.unique(np.concatenate(group["grams"].to_numpy()), return_inverse=True)
@@ -129,7 +131,7 @@ def _compare(threshold: float):
             for j in found.tolist():
                 parent[root(j)] = root(i)
         some = np.flatnonzero(links)
-        return pd.DataFrame({"doc_id": ids[some], "linked": ids[[root(i) for i in some]], "links": links[some]})
+        return pd.DataFrame({"text_id": ids[some], "linked": ids[[root(i) for i in some]], "links": links[some]})
 
     return compare
 
@@ -142,71 +144,71 @@ def near_duplicates(
     recall: float = TARGET_RECALL,
     block: int = BLOCK,
 ) -> DataFrame:
-    """(doc_id, class_id, copy_of, n_links) for every document.
+    """(doc_id, class_id, copy_of, n_links, text_id, class_text) for every row.
 
     `copy_of` is the least id with an equal text, `n_links` the number of different texts that
-    are at least `threshold` alike, `class_id` the least id reached over such links.
+    are at least `threshold` alike, and `class_id` the least id reached over such links.
+    `text_id` is a number that only equal texts share, and `class_text` one that only rows of a
+    class share, also where ids are NULL or stand for several texts.
     """
     length = prefix_length(threshold, trees, depth, recall)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    members = stored(texts.select("doc_id", digest.alias("digest")), "text-digests")
-    first_copies = members.groupBy("digest").agg(F.min("doc_id").alias("copy_of"))
-    copies = stored(members.join(first_copies, "digest").select("doc_id", "copy_of"), "copies")
+    text = F.coalesce("text", F.lit("")).alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), text).withColumn("text_id", F.xxhash64("text"))
+    members = stored(texts.select("doc_id", "text_id"), "text-ids")
 
     # Prefixes of every text come first; n-gram sets travel only for texts that meet another.
-    signed = texts.mapInArrow(_prefixes(trees, length, False), "doc_id long, grams array<long>, prefixes array<long>")
-    prefixes = stored(
-        signed.select("doc_id", "prefixes").where(F.size("prefixes") > 0)
-        .join(copies.where("doc_id = copy_of").select("doc_id"), "doc_id", "left_semi"),
-        "prefixes",
-    )
-    spots = prefixes.select("doc_id", F.posexplode("prefixes").alias("tree", "prefix"))
+    signed = texts.mapInArrow(_prefixes(trees, length, False), "text_id long, grams array<long>, prefixes array<long>")
+    # Copies are dropped in the map tasks first, so a text copied very often stays a few rows.
+    one_each = signed.where(F.size("prefixes") > 0).groupBy("text_id").agg(F.first("prefixes").alias("prefixes"))
+    prefixes = stored(one_each, "prefixes")
+    spots = prefixes.select("text_id", F.posexplode("prefixes").alias("tree", "prefix"))
     # Groups with the same members in several trees are compared once, in the first.
     groups = (
         spots.groupBy("tree", "prefix")
-        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("doc_id")).alias("same"), F.min("doc_id").alias("least"))
+        .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("text_id")).alias("same"), F.min("text_id").alias("least"))
         .where("size > 1")
         .groupBy("size", "same", "least")
         .agg(F.min_by(F.struct("tree", "prefix"), "tree").alias("at"))
         .select("at.tree", "at.prefix", F.ceil(F.col("size") / block).cast("int").alias("blocks"))
     )
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks")).cast("int")
+    own = F.pmod(F.xxhash64("text_id", F.lit(1)), F.col("blocks")).cast("int")
     tiles = (
         spots.join(groups, ["tree", "prefix"]).withColumn("block", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
-            "doc_id", "tree", "prefix", "block",
+            "text_id", "tree", "prefix", "block",
             F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
         )
     )
     tiles = stored(tiles, "tiles")
-    meeting = tiles.select("doc_id").distinct()
+    # One document stands for its copies; the texts are dealt by both ids, so copies do not meet.
+    first = members.groupBy("text_id").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("key"))
+    meeting = first.join(tiles.select("text_id").distinct(), "text_id", "left_semi")
+    keyed = texts.withColumn("key", F.coalesce("doc_id", F.lit(NO_ID)))
     sets = stored(
-        texts.join(meeting, "doc_id", "left_semi")
-        .mapInArrow(_prefixes(trees, length, True), "doc_id long, grams array<long>, prefixes array<long>"),
+        keyed.join(meeting.hint("merge"), ["text_id", "key"], "left_semi").dropDuplicates(["text_id", "key"])
+        .mapInArrow(_prefixes(trees, length, True), "text_id long, grams array<long>, prefixes array<long>"),
         "gram-sets",
     )
     found = stored(
-        tiles.join(sets, "doc_id")
+        tiles.join(sets, "text_id")
         .groupBy("tree", "prefix", "left", "right")
-        .applyInPandas(_compare(threshold), "doc_id long, linked long, links long"),
+        .applyInPandas(_compare(threshold), "text_id long, linked long, links long"),
         "links",
     )
-    links = found.groupBy("doc_id").agg(F.sum("links").alias("n_links"))
-    roots = connected(found.where("doc_id != linked").select("doc_id", "linked"))
-    return (
-        copies.join(links.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")
-        .join(roots.withColumnRenamed("doc_id", "copy_of"), "copy_of", "left")
-        .select(
-            "doc_id", F.coalesce("root", "copy_of").alias("class_id"), "copy_of",
-            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        )
+    links = found.groupBy("text_id").agg(F.sum("links").alias("n_links"))
+    roots = connected(found.where("text_id != linked").select("text_id", "linked"))
+    each = members.groupBy("text_id").agg(F.min("doc_id").alias("copy_of"))
+    each = each.join(links, "text_id", "left").join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+    classes = each.groupBy("root").agg(F.min("copy_of").alias("class_id"))
+    return members.join(each.join(classes, "root"), "text_id").select(
+        "doc_id", "class_id", "copy_of", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), "text_id",
+        F.col("root").alias("class_text"),
     )
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """(doc_id, root): the least id of each connected component, for all ids in `links`.
+    """(text_id, root): the least id of each connected component, for all ids in `links`.
 
     Alternates between linking the larger and the smaller neighbours of every id to its
     least neighbour, until nothing changes; the number of passes grows with the logarithm of
@@ -227,10 +229,16 @@ def connected(links: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-    stars = edges.select(F.col("u").alias("doc_id"), F.col("v").alias("root"))
+    stars = edges.select(F.col("u").alias("text_id"), F.col("v").alias("root"))
     return stars.union(stars.select("root", "root").distinct())
 
 
 def one_of_each(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The document with the least id of every class."""
-    return docs.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of every class: the one with the least id, if any row of the class has one."""
+    key, text_id = unused(docs, "key", "text_id")
+    best = F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias(key), F.col("text_id").alias(text_id))).alias("best")
+    chosen = classes.groupBy("class_text").agg(best).select("best.*")
+    keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    keyed = keyed.withColumn(text_id, F.xxhash64(F.coalesce("text", F.lit(""))))
+    kept = keyed.join(chosen.hint("merge"), [key, text_id], "left_semi")
+    return kept.dropDuplicates([key, text_id]).select(docs.columns)
