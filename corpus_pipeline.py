@@ -4,7 +4,8 @@ Each stage takes the documents its predecessor kept and returns those that go on
 same columns; the last one returns packed pieces of tokens. Between stages the
 documents are stored as Parquet in the cluster's shared folder.
 
-A table without rows passes through every stage. NULL texts fail the quality rules.
+A table without rows passes through every stage. NULL texts fail the quality rules. Ids may be
+NULL or repeated: no stage loses or multiplies such rows; equal texts become one document.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicegrid.llm import language, packing, quality, repeats, similarity
-from servicegrid.llm.arrays import stored
+from servicegrid.llm.arrays import stored, unused
 from servicegrid.llm.jobs import SEQUENCE_TOKENIZER, tokenizer_path
 
 
@@ -31,9 +32,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, and set `lang` where it was missing."""
-    found = language.identify_language(docs, language.fit_dictionaries(docs)).where("accepted")
-    known = docs.join(found.select("doc_id", "lang_pred"), "doc_id")
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    (found,) = unused(docs, "found")
+    known = language.with_language(docs, language.fit_dictionaries(docs), name=found).where(f"{found}.accepted")
+    return known.withColumn("lang", F.coalesce("lang", f"{found}.lang_pred")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
