@@ -32,7 +32,7 @@ from servicegrid.llm.arrays import SpanHashes, lists, mix, row_key, stored, text
 
 SPAN = 200
 GRAM = 50
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20  # a suffix array takes about a hundred times as much memory
 SHARD_WINDOWS = 20_000
 
 ANCHORS = "row_key long, anchor long, window long, start int, starts int"
