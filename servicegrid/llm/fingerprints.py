@@ -1,18 +1,20 @@
 """Document fingerprints that tell how much two versions of a text differ.
 
-A text is cut into short passages, and the set of their 64-bit digests goes into an
+A text is cut into paragraphs, and the set of their 64-bit digests goes into an
 invertible Bloom lookup table: every digest is added to one cell in each of three rows,
 and a cell keeps a count, the XOR of its digests and the XOR of their checksums. Subtracting the
 tables of two versions cancels what they share. Peeling then takes out digests that are
 alone in a cell, one by one, until the table is empty and all differing digests are known.
 
-Long documents use many small tables, picked by the leading bits of the digest, so
-peeling stays linear in their length. A table that cannot be emptied is built again at twice
-the width; tables that fail at every width are compared digest by digest. Everything is
-built-in SQL functions on single rows.
+A paragraph is a line; a long one is divided at the ends of sentences. Long documents use many
+small tables, picked by the leading bits of the digest, so peeling stays linear in their
+length. The tables are sized for versions that share most of their text, and the fingerprint
+holds them: `likeness` compares two stored fingerprints without the texts. Where the texts are
+at hand, a table that cannot be emptied is built again at twice the width; tables that fail at
+every width are compared digest by digest. Everything is built-in SQL functions on single rows.
 
-Defined results: NULL text counts as empty; two texts without passages are alike (1.0), one
-without passages and one with some are not (0.0).
+Defined results: NULL text counts as empty; two texts without paragraphs are alike (1.0), one
+without paragraphs and one with some are not (0.0).
 """
 
 from __future__ import annotations
@@ -20,10 +22,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PASSAGE = r"[^.!?\n]{1,64}[.!?\s]*"
-CHARS_PER_TABLE = 256
-WIDTH_BITS = (3, 4, 5)  # cells in a row, as a power of two, at the first try and the next ones
-MAX_BLOCKS = 10_000
+from servicegrid.llm.arrays import unused
+
+# A line, or 128 characters of it and what is left of the sentence.
+PARAGRAPH = r"[^\n]{128}[^.!?。！？\n]{0,256}[.!?。！？]*|[^\n]+"
+DIGESTS_PER_TABLE = 6
+WIDTH_BITS = (2, 3, 4)  # cells in a row, as a power of two, at the first try and the next ones
+CELLS = 3 << WIDTH_BITS[0]  # of a table in a fingerprint
+CELL_BYTES = 13  # count, digests and checksums
+MAX_BLOCKS = 1_000_000
 BLOCK_ROWS = 5_000
 COARSE_BLOCKS = 100
 
@@ -38,9 +45,13 @@ def _place(digest: str, row: int, bits: int) -> str:
     return f"cast(shiftrightunsigned({digest}, {row * bits}) & {(1 << bits) - 1} as int)"
 
 
+def _check(digest: str) -> str:
+    return f"(xxhash64({digest}) & 4294967295L)"
+
+
 def _table(digests: str, bits: int) -> str:
     """The cells of a digest set, row after row."""
-    cell = "named_struct('n', s.n + 1, 'keys', s.keys ^ d, 'checks', s.checks ^ xxhash64(d))"
+    cell = f"named_struct('n', s.n + 1, 'keys', s.keys ^ d, 'checks', s.checks ^ {_check('d')})"
     rows = (
         f"""transform(sequence(0, {(1 << bits) - 1}), i -> aggregate(filter({digests}, d -> {_place('d', row, bits)} = i),
             named_struct('n', 0, 'keys', 0L, 'checks', 0L), (s, d) -> {cell}))"""
@@ -53,25 +64,28 @@ def _subtract(a: str, b: str) -> str:
     return f"named_struct('n', {a}.n - {b}.n, 'keys', {a}.keys ^ {b}.keys, 'checks', {a}.checks ^ {b}.checks)"
 
 
-def _peeled(left: str, right: str, steps: str, bits: int) -> str:
-    """How many digests differ between two tables, or NULL if peeling gets stuck."""
+def _peeled(left: str, right: str, bits: int) -> str:
+    """The digests that differ between two tables, or NULL if peeling gets stuck."""
     difference = f"zip_with({left}, {right}, (x, y) -> {_subtract('x', 'y')})"
-    alone = "filter(s.cells, c -> abs(c.n) = 1 and c.checks = xxhash64(c.keys))"
+    alone = f"filter(s.cells, c -> abs(c.n) = 1 and c.checks = {_check('c.keys')})"
     cells = "s.cells"
     for row in range(3):  # take the digest out of its cell in each row
         at = f"({row << bits} + {_place('p[0].keys', row, bits)})"
         taken = f"array({_subtract(f'c{row}[{at}]', 'p[0]')})"
         parts = f"concat(slice(c{row}, 1, {at}), {taken}, slice(c{row}, {at} + 2, {3 << bits}))"
         cells = _let(f"c{row}", cells, parts)
-    step = _let("p", alone, f"if(size(p) = 0, s, named_struct('cells', {cells}, 'found', s.found + 1))")
+    taken = f"named_struct('cells', {cells}, 'found', concat(s.found, array(p[0].keys)))"
+    # A table gives up at most as many digests as it has cells.
     return f"""aggregate(
-        sequence(1, greatest(1, {steps})), named_struct('cells', {difference}, 'found', 0),
-        (s, k) -> {step}, s -> if(forall(s.cells, c -> c.n = 0 and c.keys = 0), s.found, null))"""
+        sequence(1, {3 << bits}), named_struct('cells', {difference}, 'found', cast(array() as array<bigint>)),
+        (s, k) -> {_let("p", alone, f"if(size(p) = 0, s, {taken})")},
+        s -> if(forall(s.cells, c -> c.n = 0 and c.keys = 0), s.found, null))"""
 
 
-def passage_digests(text: Column) -> Column:
-    """The set of digests of the passages of a text."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PASSAGE), F.lit(0)), lambda p: F.xxhash64(p)))
+def paragraph_digests(text: Column) -> Column:
+    """The set of digests of the paragraphs of a text, without the spaces around them."""
+    paragraphs = F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda p: F.trim(p))
+    return F.array_distinct(F.transform(F.filter(paragraphs, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _dealt(digests: str, bits: str) -> str:
@@ -83,9 +97,9 @@ def _dealt(digests: str, bits: str) -> str:
     return f"flatten(transform(sequence(0, cast(shiftleft(1, {upper}) - 1 as int)), a -> {_let('g', outer, inner)}))"
 
 
-def table_bits(chars: Column) -> Column:
-    """Leading bits that pick the table, for a text of so many characters."""
-    return F.ceil(F.log2(F.greatest(chars / CHARS_PER_TABLE, F.lit(1.0)))).cast("int")
+def table_bits(digests: Column) -> Column:
+    """Leading bits that pick the table, for a set of so many digests."""
+    return F.ceil(F.log2(F.greatest(F.size(digests) / DIGESTS_PER_TABLE, F.lit(1.0)))).cast("int")
 
 
 def sketch(digests: str, bits: str) -> str:
@@ -94,19 +108,59 @@ def sketch(digests: str, bits: str) -> str:
 
 
 def fingerprint(tables: str) -> Column:
-    """128 bits that name the cells of a sketch."""
-    cells = F.transform(tables, lambda t: t["cells"])
-    return F.lower(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), cells)), 16, "0") for seed in (1, 2))))
+    """The cells of a sketch as text."""
+    cell = "concat(lpad(hex(c.n), 2, '0'), lpad(hex(c.keys), 16, '0'), lpad(hex(c.checks), 8, '0'))"
+    return F.expr(f"base64(unhex(array_join(transform({tables}, t -> array_join(transform(t.cells, c -> {cell}), '')), '')))")
 
 
 def differing(left: str, right: str) -> Column:
-    """Number of digests that only one of two sketches of the same size has, by subtracting and peeling."""
+    """The digests that only one of two sketches of the same size has, by subtracting and peeling."""
     x, y = "x.digests", "y.digests"
-    steps = f"size({x}) + size({y})"
-    tries = [_peeled("x.cells", "y.cells", steps, WIDTH_BITS[0])]
-    tries += [_peeled(_table(x, bits), _table(y, bits), steps, bits) for bits in WIDTH_BITS[1:]]
-    tries.append(f"size(array_except({x}, {y})) + size(array_except({y}, {x}))")
-    return F.expr(f"aggregate(zip_with({left}, {right}, (x, y) -> coalesce({', '.join(tries)})), 0, (n, m) -> n + m)")
+    tries = [_peeled("x.cells", "y.cells", WIDTH_BITS[0])]
+    tries += [_peeled(_table(x, bits), _table(y, bits), bits) for bits in WIDTH_BITS[1:]]
+    tries.append(f"concat(array_except({x}, {y}), array_except({y}, {x}))")
+    return F.expr(f"flatten(zip_with({left}, {right}, (x, y) -> coalesce({', '.join(tries)})))")
+
+
+def _shared(both: Column, apart: Column) -> Column:
+    """Shared digests over all digests, from the sizes of two sets together and of their difference."""
+    return F.when(both == 0, 1.0).otherwise((both - apart) / (both + apart))
+
+
+def likeness(df: DataFrame, left: str, right: str, name: str = "likeness") -> DataFrame:
+    """Add the likeness (0 to 1) of two fingerprint columns, or NULL where they differ too much to tell.
+
+    The larger fingerprint is first brought to the size of the smaller: neighbouring tables add up.
+    """
+    cells, count, apart = unused(df, "cells", "count", "apart")
+    number = "cast(conv(hex(substr({0}, {1}, {2})), 16, -10) as bigint)"
+    out = df
+    for side, column in enumerate((left, right)):
+        at = f"i * {CELL_BYTES} + "
+        cell = ", ".join((
+            f"'n', cast({number.format('b', at + '1', 1)} as int)", f"'keys', {number.format('b', at + '2', 8)}",
+            f"'checks', {number.format('b', at + '10', 4)}",
+        ))
+        parsed = f"transform(sequence(0, length(b) div {CELL_BYTES} - 1), i -> named_struct({cell}))"
+        out = out.withColumn(f"{cells}{side}", F.expr(_let("b", f"unbase64({column})", parsed)))
+    out = out.withColumn(count, F.expr(f"cast(least(size({cells}0), size({cells}1)) div {CELLS} as int)"))
+    tables = []
+    for side in (0, 1):
+        flat = f"{cells}{side}"
+        merged = "named_struct('n', s.n + c.n, 'keys', s.keys ^ c.keys, 'checks', s.checks ^ c.checks)"
+        ratio = f"cast(size({flat}) div ({count} * {CELLS}) as int)"
+        same_place = f"transform(sequence(0, {ratio} - 1), j -> {flat}[(t * {ratio} + j) * {CELLS} + i])"
+        tables.append(f"""transform(sequence(0, {count} - 1), t -> transform(sequence(0, {CELLS - 1}), i ->
+            aggregate({same_place}, named_struct('n', 0, 'keys', 0L, 'checks', 0L), (s, c) -> {merged})))""")
+    peeled = f"zip_with({tables[0]}, {tables[1]}, (x, y) -> size({_peeled('x', 'y', WIDTH_BITS[0])}))"
+    # The size of NULL is NULL or -1, depending on the session.
+    total = "aggregate({0}, 0, (n, m) -> n + if(m < 0, null, m))"
+    row = f"filter({{0}}, (c, i) -> i % {CELLS} < {CELLS // 3})"  # every digest is once in each row
+    both = " + ".join(f"aggregate({row.format(f'{cells}{side}')}, 0, (n, c) -> n + c.n)" for side in (0, 1))
+    out = out.withColumn(apart, F.expr(total.format(peeled)))
+    return out.withColumn(name, F.when(F.col(apart).isNotNull(), _shared(F.expr(both), F.col(apart)))).drop(
+        f"{cells}0", f"{cells}1", count, apart
+    )
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -144,31 +198,32 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def compare_versions(versions: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
-    """Add `fingerprint` of column `text` and, for each name in `others`, that column's fingerprint and likeness.
+    """Add `fingerprint` of column `text` and, for each name in `others`, how that column's text compares.
 
-    The new columns are `<name>_fingerprint` and `near_<name>`: shared passages over all
-    passages of the two texts, 0 to 1.
+    The new columns are `<name>_fingerprint`, `<name>_apart`, the digests of the paragraphs that only
+    one of the two texts has, and `near_<name>`: shared paragraphs over all paragraphs, 0 to 1.
     """
+    own, other = unused(versions, "own", "other")
 
     def sketched(df: DataFrame, column: str, name: str) -> DataFrame:
         return (
-            df.withColumn(name, passage_digests(F.col(column)))
-            .withColumn(f"{name}_bits", table_bits(F.char_length(column)))
+            df.withColumn(name, paragraph_digests(F.coalesce(column, F.lit(""))))
+            .withColumn(f"{name}_bits", table_bits(F.col(name)))
             .withColumn(f"{name}_sketch", F.expr(sketch(name, f"{name}_bits")))
         )
 
-    out = sketched(versions, text, "_own").withColumn("fingerprint", fingerprint("_own_sketch"))
+    out = sketched(versions, text, own).withColumn("fingerprint", fingerprint(f"{own}_sketch"))
     for name, column in others.items():
-        out = sketched(out, column, "_other").withColumn(f"{name}_fingerprint", fingerprint("_other_sketch"))
-        # Texts of unlike lengths are compared at the size of the longer one.
-        common = "greatest(_own_bits, _other_bits)"
-        for side in ("_own", "_other"):
+        out = sketched(out, column, other).withColumn(f"{name}_fingerprint", fingerprint(f"{other}_sketch"))
+        # Sets of unlike sizes are compared at the size of the larger one.
+        common = f"greatest({own}_bits, {other}_bits)"
+        for side in (own, other):
             same = f"if({side}_bits = {common}, {side}_sketch, {sketch(side, common)})"
             out = out.withColumn(f"{side}_common", F.expr(same))
-        both = F.size("_own") + F.size("_other")
+        both = F.size(own) + F.size(other)
         out = (
-            out.withColumn("_apart", differing("_own_common", "_other_common"))
-            .withColumn(f"near_{name}", F.when(both == 0, 1.0).otherwise((both - F.col("_apart")) / (both + F.col("_apart"))))
-            .drop("_other", "_other_bits", "_other_sketch", "_own_common", "_other_common", "_apart")
+            out.withColumn(f"{name}_apart", differing(f"{own}_common", f"{other}_common"))
+            .withColumn(f"near_{name}", _shared(both, F.size(f"{name}_apart")))
+            .drop(other, f"{other}_bits", f"{other}_sketch", f"{own}_common", f"{other}_common")
         )
-    return out.drop("_own", "_own_bits", "_own_sketch")
+    return out.drop(own, f"{own}_bits", f"{own}_sketch")

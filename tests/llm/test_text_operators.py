@@ -155,17 +155,47 @@ def test_names_of_wrappers_do_not_drop_the_article(wrapper):
     assert html.main_text(page) == story
 
 
+def paragraphs(text):
+    """Lines, the long ones divided after the first end of a sentence beyond 128 characters."""
+    found = set()
+    for line in text.split("\n"):
+        while line:
+            end = 128
+            while end < min(len(line), 384) and line[end] not in ".!?":
+                end += 1
+            while end < len(line) and line[end] in ".!?":
+                end += 1
+            found.add(line[:end].strip(" "))
+            line = line[end:]
+    return found - {""}
+
+
+def test_stored_fingerprints_tell_versions_apart(spark):
+    """Texts of many paragraphs with a few changed, removed or added ones; made up for the test."""
+    lines = [prose(500 + i, 12) for i in range(60)]
+    versions = [(i, "\n".join(lines), "\n".join([*lines[: 60 - i], *(f"new {i} {j}" for j in range(i % 3))])) for i in range(8)]
+    compared = fingerprints.compare_versions(spark.createDataFrame(versions, "doc_id long, text string, edited string"), "text", {"edited": "edited"})
+    told = fingerprints.likeness(compared, "fingerprint", "edited_fingerprint").collect()
+    for r in told:
+        assert r.near_edited == pytest.approx((60 - r.doc_id) / (60 + r.doc_id % 3))
+        assert r.likeness in (None, pytest.approx(r.near_edited))
+    assert sum(r.likeness is not None for r in told) >= 6
+
+
 def test_fingerprints(docs, rows, empty):
     pairs = by_id(fingerprints.with_next(docs))
     order = sorted(rows, reverse=True, key=lambda r: r[0])
     for row, following in zip(order, order[1:] + order[:1]):
         assert pairs[row[0]].next_text == (following[1] or "")
     compared = fingerprints.compare_versions(fingerprints.with_next(docs), "text", {"next": "next_text"})
-    digests = [fingerprints.passage_digests(F.col(c)) for c in ("text", "next_text")]
-    exact = F.size(F.array_intersect(*digests)) / F.greatest(F.size(F.array_union(*digests)), F.lit(1))
-    for r in compared.withColumn("exact", exact).withColumn("none", F.size(F.array_union(*digests)) == 0).collect():
-        assert r.near_next == pytest.approx(1.0 if r.none else r.exact)
-        assert (r.fingerprint == r.next_fingerprint) or r.text != r.next_text
+    assert len(set(compared.columns)) == len(compared.columns)
+    for r in fingerprints.likeness(compared, "fingerprint", "next_fingerprint").collect():
+        own, following = paragraphs(r.text), paragraphs(r.next_text)
+        assert len(r.next_apart) == len(set(r.next_apart)) == len(own ^ following)
+        exact = len(own & following) / len(own | following) if own | following else 1.0
+        assert r.near_next == pytest.approx(exact)
+        assert r.likeness is None or r.likeness == pytest.approx(exact)
+        assert (r.fingerprint == r.next_fingerprint) == (own == following)
     assert fingerprints.with_next(empty).count() == 0
 
 
