@@ -3,10 +3,10 @@
 Every paragraph earns points for its length and commas. Its parent receives them in full,
 its grandparent half and higher ancestors less; an element's total is discounted by the
 share of its text inside links. The best container is kept with those siblings that score
-well themselves or are plain paragraphs. Navigation, page headers and footers, sidebars, forms,
+well themselves, are plain paragraphs or are further blocks of its own class. Navigation, page headers and footers, sidebars, forms,
 scripts, and elements named for adverts, notices or comments count for nothing and are
-left out wherever they stand. Only a whole name counts, and never that of a marked article or of
-an element with most of the page's text outside links: there the scores decide.
+left out wherever they stand. A name counts only if all its words fit, and never that of a marked
+article or of an element with most of the page's text outside links: there the scores decide.
 
 Defined results: a page without main text (NULL, empty, only boilerplate) gives the
 empty string. Unclosed and stray tags are read as browsers do for common cases.
@@ -31,17 +31,18 @@ SKIPPED = frozenset(
     "object menu dialog".split()
 )
 PARAGRAPHS = frozenset("p pre blockquote li td dd h1 h2 h3 h4 h5 h6 div section article main body".split())
-# Whole roles, classes and ids of elements that hold no article text.
+# Words that name elements without article text, in roles, classes and ids.
 BOILERPLATE = re.compile(
     r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|comments?|"
-    r"disqus|replies|respond|sidebar|side-bar|widget|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|related|"
-    r"recommended|share|sharing|social|toolbar|pagination|pager|contentinfo|complementary|search|"
-    r"ad-(?:banner|container|slot|unit|wrapper)|(?:cookie|consent)-(?:banner|notice|bar|popup)|"
-    r"comments?-(?:list|area|section|form)|disqus_thread|(?:site|page|main)-?(?:header|footer|nav|navigation|menu)|nav-menu|"
-    r"related-(?:posts|articles|stories|links)|(?:share|social)-(?:buttons|links|icons|bar)|search-(?:form|box|bar)|"
-    r"newsletter-(?:signup|form|box)|widget-area|sidebar-(?:left|right|widget)|(?:left|right)-sidebar",
-    re.IGNORECASE,
+    r"disqus|replies|respond|sidebar|widget|nav|navbar|navigation|menu|breadcrumbs?|footer|masthead|related|recommended|"
+    r"share|sharing|social|toolbar|pagination|pager|contentinfo|complementary|search"
 )
+# Words that may stand beside them: `advert-box` is an advert, `content-sidebar-wrap` holds more than a sidebar.
+COMPANIONS = frozenset(
+    "area articles bar block body box buttons container form header icons inner item items left links list main message page "
+    "panel posts reader right section signup site slot stories text thread top unit user users wrapper".split()
+)
+PAGE_HEADERS = re.compile(r"(?:site|page|main)[-_]?header|side-bar")
 # A new paragraph, list item or cell closes an open one of its kind.
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
@@ -52,15 +53,21 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "skipped", "named", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "skipped", "named", "classes", "score", "chars", "link_chars")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool, named: bool = False):
-        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, named: bool = False, classes: str = ""):
+        self.tag, self.parent, self.skipped, self.named, self.classes = tag, parent, skipped, named, classes
         self.children: list[Element | str] = []
         self.score = 0.0
         self.chars = self.link_chars = 0
 
 
+def _names_boilerplate(name: str) -> bool:
+    words = [w for w in re.split("[-_]+", name.lower()) if w]
+    known = [bool(BOILERPLATE.fullmatch(w)) for w in words]
+    return bool(PAGE_HEADERS.fullmatch(name.lower())) or (any(known) and all(k or w in COMPANIONS for k, w in zip(known, words)))
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -79,9 +86,10 @@ class _TreeBuilder(HTMLParser):
         if tag in CLOSES:
             self._close_open(tag, CLOSES[tag])
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).split()
-        named = tag not in ("article", "main") and any(BOILERPLATE.fullmatch(name) for name in names)
+        named = tag not in ("article", "main") and any(map(_names_boilerplate, names))
         skipped = self.here.skipped or tag in SKIPPED or any(k == "hidden" for k, _ in attrs)
-        element = Element(tag, self.here, skipped, named)
+        classes = " ".join(v for k, v in attrs if k == "class" and v)
+        element = Element(tag, self.here, skipped, named, classes)
         self.here.children.append(element)
         self.elements.append(element)
         self.here = element
@@ -172,6 +180,10 @@ def _blocks(element: Element, out: list[str]) -> None:
             stack += [*border, *reversed(node.children), *border]
 
 
+def _alike(a: Element, b: Element) -> bool:
+    return a.tag == b.tag and a.classes == b.classes
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text."""
     if not html:
@@ -200,6 +212,8 @@ def main_text(html: str | None) -> str:
                 continue
             links = sibling.link_chars / sibling.chars if sibling.chars else 1.0
             plain = sibling.tag in ("p", "h1", "h2", "pre", "blockquote") and links < 0.3
+            # An article may be split into several blocks, the last of them short.
+            plain = plain or (sibling.tag in ("div", "section") and links < 0.3 and _alike(sibling, best))
             if sibling is best or plain or value(sibling) >= max(1.0, SIBLING_SHARE * value(best)):
                 _blocks(sibling, out)
     return " ".join("".join(out).split())

@@ -155,6 +155,21 @@ def test_names_of_wrappers_do_not_drop_the_article(wrapper):
     assert html.main_text(page) == story
 
 
+@pytest.mark.parametrize("name", ["advert-box", "cookie-consent", "comment-thread", "user-comments", "site-header", "related_links"])
+def test_compound_names_of_boilerplate(name):
+    page = f"<div><p>The river rose overnight, and the fields flooded.</p><div class='{name}'><p>Something, else</p></div></div>"
+    assert html.main_text(page) == "The river rose overnight, and the fields flooded."
+
+
+@pytest.mark.parametrize("block", ["div", "section", "div class='part'"])
+def test_short_last_block_of_an_article_stays(block):
+    end = f"</{block.split()[0]}>"
+    long = "<p>The river rose overnight, and the lower fields, roads, and yards were under water by noon.</p>" * 4
+    for longer in (1, 2):
+        page = "<body>" + f"<{block}>{long}{end}" * longer + f"<{block}><p>It fell again.</p>{end}</body>"
+        assert html.main_text(page).endswith("by noon. It fell again.")
+
+
 def paragraphs(text):
     """Lines, the long ones divided after the first end of a sentence beyond 128 characters."""
     found = set()
