@@ -1,4 +1,4 @@
-"""Jobs that follow the headline figures over time: per landing day and per change batch."""
+"""Jobs over the change history: headline figures per landing day and change batch, response times, deliveries."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from servicegrid.config import DEFAULT_FIRST_DAY
 from servicegrid.jobs.tables import ServiceTables, out_dir
 from servicegrid.operators.dedup import distinct_copies
 from servicegrid.operators.ranking import ranked
-from servicegrid.plans import history
+from servicegrid.plans import history, service_levels
 from servicegrid.schemas import ENTITY_LOGS
 from servicegrid.sources.landing import table_path, write_snapshot
 
@@ -50,3 +50,15 @@ def kpi_delta_by_scenario(
         rows.write.partitionBy("batch").parquet(path)
         landed[entity] = spark.read.schema(rows.schema).parquet(path)
     return history.kpi_delta_by_batch(logs, landed, batches, t.as_of)
+
+
+def response_times(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Hours until incidents were first dispatched and resolved, per market and severity."""
+    t = ServiceTables(spark, root, as_of)
+    return service_levels.response_times(t.incident_log, t.as_of)
+
+
+def order_delivery_record(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Orders delivered by the date first promised, late and overdue, per market and service type."""
+    t = ServiceTables(spark, root, as_of)
+    return service_levels.order_delivery_record(t.order_log, t.as_of)

@@ -85,9 +85,11 @@ def conform_incidents(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return conformed if keep else conformed.to(SERVICE_INCIDENT)
 
 
-def conform_orders(rows: DataFrame) -> DataFrame:
-    """Upper-case service type, status and market; parse the promised date."""
-    return rows.select(
+def conform_orders(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Upper-case service type, status and market; parse the promised date. Columns named in
+    `keep` follow the order columns.
+    """
+    conformed = rows.select(
         F.col("order_id").cast("string").alias("order_id"),
         F.col("customer_account_id"),
         F.upper("service_type").alias("service_type"),
@@ -95,7 +97,9 @@ def conform_orders(rows: DataFrame) -> DataFrame:
         F.upper("market").alias("market"),
         iso_date("promised_date").alias("promised_date"),
         F.col("updated_at"),
-    ).to(SERVICE_ORDER)
+        *[F.col(c) for c in keep],
+    )
+    return conformed if keep else conformed.to(SERVICE_ORDER)
 
 
 def conform_technicians(rows: DataFrame) -> DataFrame:
