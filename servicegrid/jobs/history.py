@@ -62,3 +62,9 @@ def order_delivery_record(spark: SparkSession, root: str, as_of: str | None = No
     """Orders delivered by the date first promised, late and overdue, per market and service type."""
     t = ServiceTables(spark, root, as_of)
     return service_levels.order_delivery_record(t.order_log, t.as_of)
+
+
+def crew_coverage(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Technicians available and other incidents open in an incident's market when it opened."""
+    t = ServiceTables(spark, root, as_of)
+    return service_levels.crew_coverage(t.incidents, t.incident_log, t.technician_log, t.as_of)

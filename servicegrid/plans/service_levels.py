@@ -8,12 +8,12 @@ shuffled once, after each task has cut it down to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from servicegrid.functions.columns import ts_literal, utc_timestamp
+from servicegrid.functions.columns import is_open, ts_literal, utc_timestamp
 from servicegrid.operators.ranking import numbered_within
-from servicegrid.plans.state import conform_orders, stamp_updated_at
+from servicegrid.plans.state import conform_orders, periods, stamp_updated_at
 
 STAGES = {"dispatch": ("DISPATCHED",), "resolution": ("RESOLVED", "CLOSED")}
 TENTHS = {"median_hours": 5, "p90_hours": 9}
@@ -92,3 +92,58 @@ def order_delivery_record(log: DataFrame, as_of: str) -> DataFrame:
         F.count_if(F.col("last_promised") > F.col("promised")).alias("postponed"),
         F.avg(F.when(late, F.date_diff("delivered_on", "promised"))).alias("mean_days_late"),
     )
+
+
+def _placed_periods(log: DataFrame, key: str, counts: Column, as_of: str) -> DataFrame:
+    """(key, market, started_at, ended_at): when each key counted, and in which market."""
+    place = F.when(counts, F.upper("market")).alias("place")  # NULL while it counts nowhere
+    versions = stamp_updated_at(log, as_of).select(key, "_seq", "updated_at", place)
+    found = periods(versions, key, "place").where("place is not null")
+    return found.select(key, F.col("place").alias("market"), "started_at", "ended_at")
+
+
+def _moves(found: DataFrame, name: str) -> DataFrame:
+    """(market, at, name): one more at the start of a period, one less at its end."""
+    ends = F.array(F.struct(F.col("started_at").alias("at"), F.lit(1).alias(name)), F.struct(F.col("ended_at").alias("at"), F.lit(-1).alias(name)))
+    return found.select("market", F.inline(ends)).where("at is not null").groupBy("market", "at").agg(F.sum(name).alias(name))
+
+
+def crew_coverage(incidents: DataFrame, incident_log: DataFrame, technician_log: DataFrame, as_of: str) -> DataFrame:
+    """(incident_id, market, severity, opened_at, available_technicians, open_incidents).
+
+    For each current incident: the technicians available in its market at the moment it opened, and
+    the other incidents open there, wherever they are and whatever they do now. An incident without
+    `opened_at` has NULL for both, one without a market 0.
+
+    Arrivals and departures add up over time, first within each hour of a market and then over its hours,
+    so no task holds all of a market's history.
+    """
+    crews = _placed_periods(technician_log, "technician_id", F.upper("status") == "AVAILABLE", as_of)
+    cases = _placed_periods(incident_log, "incident_id", is_open(F.upper("status")), as_of)
+    names = ["available_technicians", "open_incidents"]
+    asked = incidents.select("incident_id", "market", "severity", "opened_at")
+    rows = asked.where("opened_at is not null").withColumn("at", F.col("opened_at")).withColumn("asked", F.lit(True))
+    for found, name in zip((crews, cases), names):
+        rows = rows.unionByName(_moves(found, name), allowMissingColumns=True)
+    rows = rows.withColumn("hour", F.floor(F.unix_seconds("at") / 3600))
+
+    hours = rows.groupBy("market", "hour").agg(*(F.sum(n).alias(n) for n in names))
+    earlier = Window.partitionBy("market").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = hours.select(F.struct("market", "hour").alias("block"), *(F.sum(n).over(earlier).alias(f"earlier_{n}") for n in names))
+    # A range takes in all that happened at the same moment.
+    so_far = Window.partitionBy("block").orderBy(F.unix_micros("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("block", F.struct("market", "hour"))
+    counted = rows.select("*", *(F.sum(n).over(so_far).alias(f"now_{n}") for n in names)).where("asked").join(hours, "block")
+    counted = counted.select(
+        "incident_id", "market", "severity", "opened_at",
+        *((F.coalesce(f"earlier_{n}", F.lit(0)) + F.coalesce(f"now_{n}", F.lit(0))).alias(n) for n in names),
+    )
+
+    own = cases.select(F.col("incident_id").alias("own_id"), F.col("market").alias("own_market"), "started_at", "ended_at")
+    itself = (
+        (F.col("incident_id") == F.col("own_id")) & (F.col("market") == F.col("own_market"))
+        & (F.col("opened_at") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("opened_at") < F.col("ended_at")))
+    )
+    others = F.col("open_incidents") - F.col("own_id").isNotNull().cast("long")
+    counted = counted.join(own, itself, "left").withColumn("open_incidents", others).select(*asked.columns, *names)
+    return counted.unionByName(asked.where("opened_at is null"), allowMissingColumns=True)

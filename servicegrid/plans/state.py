@@ -142,18 +142,17 @@ def ops_mirror(incidents: DataFrame, updated_by: str = PIPELINE_AUTHOR) -> DataF
     ).to(OPS_MIRROR)
 
 
-def status_periods(log: DataFrame, as_of: str) -> DataFrame:
-    """(incident_id, period_no, status, started_at, ended_at, seconds) from the incident log.
+def periods(versions: DataFrame, key: str, value: str) -> DataFrame:
+    """(key, period_no, value, started_at, ended_at): for how long each key had one value.
 
-    Consecutive versions with one status form a period; the last one is open and measured up to
-    `as_of`. Periods are first found within each day of an incident, then joined where a day begins
-    with the status in which the one before ended. So an incident with a large share of the log
-    is spread over many tasks, and only one row per day meets in one of them.
+    `versions` has the key, the value, `updated_at` and `_seq`. Consecutive versions with one value
+    form a period; the last one has no end. Periods are first found within each day of a key,
+    then joined where a day begins with the value in which the one before ended. So a key with a
+    large share of the log is spread over many tasks, and only one row per day meets in one of them.
     """
-    versions = stamp_updated_at(log.select("incident_id", "_seq", F.upper("status").alias("status"), "updated_at"), as_of)
-    day = ["incident_id", "day"]
+    day = [key, "day"]
     in_day = Window.partitionBy(*day).orderBy("updated_at", "_seq")
-    same = F.col("status").eqNullSafe(F.lag("status").over(in_day)) & (F.row_number().over(in_day) > 1)
+    same = F.col(value).eqNullSafe(F.lag(value).over(in_day)) & (F.row_number().over(in_day) > 1)
     # A version landed twice follows itself, so it never begins a period.
     starts = versions.withColumn("day", F.to_date("updated_at")).withColumn("same", same).where("not same")
     starts = starts.withColumn("n", F.row_number().over(in_day))
@@ -162,26 +161,34 @@ def status_periods(log: DataFrame, as_of: str) -> DataFrame:
         return F.max(F.when(F.col("n") == n, F.col(column)))
 
     days = starts.groupBy(*day).agg(
-        F.count(F.lit(1)).alias("found"), nth("status", 1).alias("opens_as"), nth("updated_at", 1).alias("first"),
-        nth("updated_at", 2).alias("second"), F.max_by("status", "n").alias("closes_as"),
+        F.count(F.lit(1)).alias("found"), nth(value, 1).alias("opens_as"), nth("updated_at", 1).alias("first"),
+        nth("updated_at", 2).alias("second"), F.max_by(value, "n").alias("closes_as"),
     )
-    by_day = Window.partitionBy("incident_id").orderBy("day")
-    later = Window.partitionBy("incident_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(key).orderBy("day")
+    later = Window.partitionBy(key).orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
     goes_on = F.col("opens_as").eqNullSafe(F.lag("closes_as").over(by_day)) & (F.row_number().over(by_day) > 1)
     days = days.withColumn("goes_on", goes_on.cast("int"))
     days = days.withColumn("earlier", F.sum(F.col("found") - F.col("goes_on")).over(by_day) - F.col("found"))
     begins = F.when(F.col("goes_on") == 1, F.col("second")).otherwise(F.col("first"))
     days = days.select(*day, "goes_on", "earlier", F.min(begins).over(later).alias("next_day_start"))
 
-    periods = starts.withColumn("next_start", F.lead("updated_at").over(in_day)).join(days, day)
-    end = F.coalesce("next_start", "next_day_start")
-    return periods.where(F.col("n") > F.col("goes_on")).select(
-        "incident_id", (F.col("earlier") + F.col("n")).alias("period_no"), "status",
-        F.col("updated_at").alias("started_at"), end.alias("ended_at"),
-        F.timestamp_diff("SECOND", F.col("updated_at"), F.coalesce(end, ts_literal(as_of))).alias("seconds"),
+    found = starts.withColumn("next_start", F.lead("updated_at").over(in_day)).join(days, day)
+    return found.where(F.col("n") > F.col("goes_on")).select(
+        key, (F.col("earlier") + F.col("n")).alias("period_no"), value, F.col("updated_at").alias("started_at"),
+        F.coalesce("next_start", "next_day_start").alias("ended_at"),
     )
 
 
+def status_periods(log: DataFrame, as_of: str) -> DataFrame:
+    """(incident_id, period_no, status, started_at, ended_at, seconds) from the incident log.
+
+    The last period of an incident is open and measured up to `as_of`.
+    """
+    versions = stamp_updated_at(log.select("incident_id", "_seq", F.upper("status").alias("status"), "updated_at"), as_of)
+    end = F.coalesce("ended_at", ts_literal(as_of))
+    return periods(versions, "incident_id", "status").withColumn("seconds", F.timestamp_diff("SECOND", "started_at", end))
+
+
 def read_overlay(overlay: DataFrame) -> DataFrame:
     """The overlay columns an operator edit carries, one row per incident (newest kept)."""
     cols = overlay.select(*WRITEBACK.fieldNames())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from servicegrid.plans.service_levels import order_delivery_record, response_times
+from servicegrid.plans.service_levels import crew_coverage, order_delivery_record, response_times
 from tests.seed import AS_OF, ts
 
 INCIDENT = "incident_id string, market string, severity string, status string, opened_at string, updated_at timestamp, _seq long"
@@ -42,3 +42,21 @@ def test_orders_are_judged_by_their_first_promise(spark):
     ]
     row = order_delivery_record(spark.createDataFrame(rows + rows, ORDER), AS_OF).collect()
     assert [tuple(r) for r in row] == [("EAST", "FIBER", 5, 3, 1, 1, 1, 1, 4.0)]
+
+
+def test_crews_and_other_incidents_count_where_they_were(spark):
+    def at(hour):
+        return ts(f"2026-06-01 {hour}:00")
+
+    crews = spark.createDataFrame([
+        ("T-1", "east", "available", at("01:00"), 1), ("T-1", "east", "OFF_DUTY", at("03:00"), 2),
+        ("T-2", "west", "AVAILABLE", at("01:00"), 3), ("T-2", "east", "AVAILABLE", at("02:00"), 4), ("T-3", None, "AVAILABLE", at("01:00"), 5),
+    ], "technician_id string, market string, status string, updated_at timestamp, _seq long")
+    cases = spark.createDataFrame([
+        ("I-1", "east", "OPEN", at("02:00"), 1), ("I-2", "east", "OPEN", at("01:30"), 2), ("I-2", "east", "CLOSED", at("02:00"), 3),
+        ("I-3", "east", "OPEN", at("05:00"), 4), ("I-3", "east", "OPEN", at("05:00"), 4),
+    ], "incident_id string, market string, status string, updated_at timestamp, _seq long")
+    opened = [("I-1", "EAST", at("02:00")), ("I-2", "EAST", at("01:30")), ("I-3", "EAST", at("02:30")), ("I-4", None, at("02:30")), ("I-5", "EAST", None)]
+    incidents = spark.createDataFrame([(i, m, "P1", t) for i, m, t in opened], "incident_id string, market string, severity string, opened_at timestamp")
+    got = {r.incident_id: (r.available_technicians, r.open_incidents) for r in crew_coverage(incidents, cases, crews, AS_OF).collect()}
+    assert got == {"I-1": (2, 0), "I-2": (1, 0), "I-3": (2, 1), "I-4": (0, 0), "I-5": (None, None)}
