@@ -68,3 +68,11 @@ def crew_coverage(spark: SparkSession, root: str, as_of: str | None = None) -> D
     """Technicians available and other incidents open in an incident's market when it opened."""
     t = ServiceTables(spark, root, as_of)
     return service_levels.crew_coverage(t.incidents, t.incident_log, t.technician_log, t.as_of)
+
+
+def incident_timeline(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+    """Every change, assignment, edit and audited call of each incident, beside its status at that time."""
+    t = ServiceTables(spark, root, as_of)
+    mirror = t.read("ops_mirror") if t.stored_mirror is None else t.stored_mirror
+    audit = t.read("audit_log") if t.stored_audit is None else t.stored_audit
+    return service_levels.incident_timeline(t.incident_log, t.assignments, t.writeback, mirror, audit, t.as_of)

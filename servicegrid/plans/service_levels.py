@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from servicegrid.functions.columns import is_open, ts_literal, utc_timestamp
 from servicegrid.operators.ranking import numbered_within
-from servicegrid.plans.state import conform_orders, periods, stamp_updated_at
+from servicegrid.plans.state import conform_orders, periods, stamp_updated_at, status_periods
 
 STAGES = {"dispatch": ("DISPATCHED",), "resolution": ("RESOLVED", "CLOSED")}
 TENTHS = {"median_hours": 5, "p90_hours": 9}
@@ -147,3 +147,51 @@ def crew_coverage(incidents: DataFrame, incident_log: DataFrame, technician_log:
     others = F.col("open_incidents") - F.col("own_id").isNotNull().cast("long")
     counted = counted.join(own, itself, "left").withColumn("open_incidents", others).select(*asked.columns, *names)
     return counted.unionByName(asked.where("opened_at is null"), allowMissingColumns=True)
+
+
+def incident_timeline(
+    log: DataFrame, assignments: DataFrame, writeback: DataFrame, mirror: DataFrame, audit: DataFrame, as_of: str
+) -> DataFrame:
+    """(incident_id, happened_at, source, actor, action, detail, own_status): who changed what.
+
+    Status changes, assignments, edits by operators and agents, and audited calls that name an
+    incident, each beside the status the incident had at that moment; NULL before its first one.
+    Values stay as they are, events of unknown incidents and equal events included.
+
+    The status is looked up within the event's day and, failing that, taken from the last day before
+    it with a change, so a busy incident is spread over its days.
+    """
+    changes = status_periods(log, as_of)
+
+    def events(df: DataFrame, source: str, at: str, actor: str, action: str, detail: str) -> DataFrame:
+        return df.select(
+            "incident_id", F.col(at).alias("happened_at"), F.lit(source).alias("source"), F.col(actor).alias("actor"),
+            F.col(action).alias("action"), F.col(detail).alias("detail"),
+        )
+
+    named = F.regexp_extract("query_text", "(?s)^(?:PROPOSED )?incident_id=([^,]*)", 1)
+    calls = audit.where(F.col("query_text").rlike("^(?:PROPOSED )?incident_id=")).withColumn("incident_id", named)
+    parts = [
+        changes.select(
+            "incident_id", F.col("started_at").alias("happened_at"), F.lit("status").alias("source"), F.lit(None).cast("string").alias("actor"),
+            F.col("status").alias("action"), F.lit(None).cast("string").alias("detail"), F.struct("period_no", "status").alias("began"),
+        ),
+        events(assignments, "assignment", "assigned_at", "assigned_by", "assignment_status", "technician_id"),
+        events(writeback, "writeback", "updated_at", "updated_by", "status", "ops_notes"),
+        events(mirror, "mirror", "updated_at", "updated_by", "status", "ops_notes"),
+        events(calls, "audit", "created_at", "user_id", "tool_name", "query_text"),
+    ]
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part, allowMissingColumns=True)
+    every = every.withColumn("block", F.struct("incident_id", F.to_date("happened_at").alias("day")))
+
+    # The greatest period that has begun, those of the same moment included.
+    so_far = Window.partitionBy("block").orderBy(F.unix_micros("happened_at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    days = every.groupBy("block").agg(F.max("began").alias("last"))
+    before = Window.partitionBy("block.incident_id").orderBy("block.day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("block", F.max("last").over(before).alias("earlier"))
+    own = F.coalesce("began_so_far", "earlier")["status"]
+    return every.withColumn("began_so_far", F.max("began").over(so_far)).join(days, "block").select(
+        "incident_id", "happened_at", "source", "actor", "action", "detail", own.alias("own_status")
+    )

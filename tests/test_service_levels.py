@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from servicegrid.plans.service_levels import crew_coverage, order_delivery_record, response_times
+from servicegrid.plans.service_levels import crew_coverage, incident_timeline, order_delivery_record, response_times
 from tests.seed import AS_OF, ts
 
 INCIDENT = "incident_id string, market string, severity string, status string, opened_at string, updated_at timestamp, _seq long"
@@ -60,3 +60,27 @@ def test_crews_and_other_incidents_count_where_they_were(spark):
     incidents = spark.createDataFrame([(i, m, "P1", t) for i, m, t in opened], "incident_id string, market string, severity string, opened_at timestamp")
     got = {r.incident_id: (r.available_technicians, r.open_incidents) for r in crew_coverage(incidents, cases, crews, AS_OF).collect()}
     assert got == {"I-1": (2, 0), "I-2": (1, 0), "I-3": (2, 1), "I-4": (0, 0), "I-5": (None, None)}
+
+
+def test_timeline_shows_the_status_at_each_event(spark):
+    def at(day, hour=0):
+        return ts(f"2026-06-0{day} {hour:02}:00:00")
+
+    log = spark.createDataFrame(
+        [("I-1", "open", at(1, 8), 1), ("I-1", "OPEN", at(1, 9), 2), ("I-1", None, at(3, 8), 3), ("I-1", None, at(3, 8), 3)],
+        "incident_id string, status string, updated_at timestamp, _seq long",
+    )
+    link = ("I-1", "T-1", "PROPOSED", at(2), "made-up-user")
+    links = spark.createDataFrame([link, link], "incident_id string, technician_id string, assignment_status string, assigned_at timestamp, assigned_by string")
+    edit = "incident_id string, status string, ops_notes string, updated_at timestamp, updated_by string"
+    edits = spark.createDataFrame([("I-1", "CLOSED", "", at(1, 7), "a"), ("I-9", "OPEN", None, None, "b")], edit)
+    mirror = spark.createDataFrame([("I-1", "OPEN", None, at(3, 8), "c")], edit)
+    texts = ["incident_id=I-1, status=x", "PROPOSED incident_id=I-1", "market=EAST, incident_id=I-1"]
+    calls = spark.createDataFrame([(q, at(1, 8), "u", "tool") for q in texts], "query_text string, created_at timestamp, user_id string, tool_name string")
+    got = incident_timeline(log, links, edits, mirror, calls, AS_OF).select("incident_id", "source", "action", "detail", "own_status").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        ("I-1", "status", "OPEN", None, "OPEN"), ("I-1", "status", None, None, None),
+        ("I-1", "assignment", "PROPOSED", "T-1", "OPEN"), ("I-1", "assignment", "PROPOSED", "T-1", "OPEN"),
+        ("I-1", "writeback", "CLOSED", "", None), ("I-9", "writeback", "OPEN", None, None), ("I-1", "mirror", "OPEN", None, None),
+        ("I-1", "audit", "tool", texts[0], "OPEN"), ("I-1", "audit", "tool", texts[1], "OPEN"),
+    ], key=str)
