@@ -286,6 +286,17 @@ def test_byte_pair_round_trip(docs, rows, empty):
     assert bpe.encode_text(empty, path).count() == 0
 
 
+def test_words_stay_merged_when_runs_are_forgotten(monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_RUNS", 5)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = bpe.BytePairEncoder(f.read())
+    texts = ["river,stone stone,river river,river stone,stone river,stone,river stone,river,stone"]
+    first = encoder.encode(texts)[0].tolist()
+    merged, merge = [], encoder._merge
+    monkeypatch.setattr(encoder, "_merge", lambda word: merged.append(word) or merge(word))
+    assert encoder.encode(texts)[0].tolist() == first and merged == []
+
+
 def test_cross_entropy_difference_ranks_held_out_text(spark, empty):
     good, bad = "river stone field cloud meadow forest".split(), "buy cheap offer click winner prize".split()
     rows = []
