@@ -19,6 +19,11 @@ def key_digests(table: DataFrame, key: str) -> DataFrame:
 
 
 def changed_keys(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """The keys that only one of two digest tables has, or that have other rows in each."""
-    both = before.unionByName(after).groupBy(key, "rows", "digest").agg(F.count(F.lit(1)).alias("tables"))
-    return both.where(F.col("tables") == 1).select(key).distinct()
+    """The keys that only one of two digest tables has, or that have other rows in each.
+
+    Rows and digests of one table count against those of the other, so every key is compared
+    in a single grouping, whose task holds one number pair for it.
+    """
+    against = after.select(key, (-F.col("rows")).alias("rows"), (-F.col("digest")).alias("digest"))
+    both = before.unionByName(against).groupBy(key).agg(F.sum("rows").alias("rows"), F.sum("digest").alias("digest"))
+    return both.where((F.col("rows") != 0) | (F.col("digest") != 0)).select(key)

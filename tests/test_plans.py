@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from servicegrid.jobs import reports, state, triage
+from servicegrid.operators.digests import changed_keys, key_digests
 from servicegrid.plans import board
 
 
@@ -110,3 +111,10 @@ def test_hot_account_and_hot_incident_are_split_across_tasks(spark):
                 spark.conf.set(k, v)
     assert text.count("SortMergeJoin(skew=true)") >= 2
     assert "AQEShuffleRead skewed" in text
+
+
+def test_snapshots_are_compared_in_one_grouping(spark):
+    before, after = (key_digests(spark.range(n).selectExpr("cast(id as string) k", "id"), "k") for n in (5, 6))
+    digests = sum(plan(df).count("HashAggregate(") for df in (before, after))
+    # One grouping has a partial and a final step.
+    assert plan(changed_keys(before, after, "k")).count("HashAggregate(") == digests + 2
