@@ -83,9 +83,7 @@ def read_landing(spark: SparkSession, root: str, log_name: str) -> DataFrame:
 
     Every file must have every declared column.
     """
-    rows = read_table(spark, root, log_name)
-    check_every_file(rows, DECLARED[log_name])
-    return rows.withColumn("_ingested_at", F.current_timestamp())
+    return read_landed(spark, root, log_name).withColumn("_ingested_at", F.current_timestamp())
 
 
 def read_landed(
