@@ -92,9 +92,8 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def selection_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document reads like labelled good text than like the whole corpus."""
-    good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("good"))
-    docs = _table(spark, root, "documents").select("doc_id", "text").join(good, "doc_id", "left")
-    return language_model.cross_entropy_difference(docs, F.col("good"))
+    good = _table(spark, root, "labels").where("quality = 1 and toxic = 0")
+    return language_model.cross_entropy_difference(_table(spark, root, "documents"), good)
 
 
 def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -335,3 +335,22 @@ def test_cross_entropy_difference_counts_every_ngram(docs, rows, slice_bytes, pa
     assert {i: r.n_words for i, r in got.items()} == {i: len(words) for i, words in texts.items()}
     for i, words in texts.items():
         assert got[i].score == (pytest.approx(loss(i, set(texts)) - loss(i, target), abs=1e-9) if words else None)
+
+
+def test_target_documents_can_be_named_by_a_table(spark, docs, rows, monkeypatch):
+    named = [i for i, *_ in rows if i % 2] + [rows[1][0]] * 2 + [-5, None]
+    ids = spark.createDataFrame([(i,) for i in named], "doc_id long")
+    joined = docs.join(ids.withColumn("named", F.lit(True)), "doc_id", "left")
+    want = language_model.cross_entropy_difference(joined, F.col("named"), 900, 50).collect()
+    read, seen = language_model._word_slices, []
+    monkeypatch.setattr(language_model, "_word_slices", lambda texts, size: seen.append(texts) or read(texts, size))
+    got = language_model.cross_entropy_difference(docs, ids, 900, 50).collect()
+
+    def order(row):
+        return row.doc_id, row.n_words
+
+    assert len(got) == len(want) > len(rows)
+    for a, b in zip(sorted(got, key=order), sorted(want, key=order)):
+        assert order(a) == order(b) and a.score == (None if b.score is None else pytest.approx(b.score, abs=1e-12))
+    # The texts are read in place, not moved to meet the ids.
+    assert "Join" not in seen[0]._jdf.queryExecution().executedPlan().toString()
