@@ -49,6 +49,8 @@ def stream_dispatch_board(
     # Stored once, so that no batch derives them again.
     folder = run_dir(spark, "board-stream")
     fixed = write_snapshots({"accounts": (accounts, f"{folder}/accounts"), "technicians": (technicians, f"{folder}/technicians")})
+    # Joined by shuffling: a broadcast would send the whole table through the driver again with every batch.
+    fixed = {name: table.hint("merge") for name, table in fixed.items()}
 
     def refresh(newest: DataFrame, batch_id: int) -> None:
         incidents = newest.select(*SERVICE_INCIDENT.fieldNames())

@@ -106,3 +106,22 @@ def test_late_versions_replays_and_compaction_keep_the_board_right(spark, tmp_pa
     land(spark, [seed.incidents[-1], seed.incidents[0]], landing)
     start(small)
     assert rows(board_stream.published(spark, small, "dispatch_board")) == expected()
+
+
+def test_board_batches_do_not_broadcast_whole_tables(spark, tmp_path, monkeypatch):
+    seed = Seed(spark)
+    landing, ckpt, out = (str(tmp_path / n) for n in ("landing", "ckpt", "out"))
+    land(spark, seed.incidents, landing)
+    logs, plans = seed.logs(), []
+    acc = state.current_accounts(logs["account_log"], AS_OF)
+    techs = state.current_technicians(logs["technician_log"], AS_OF)
+    write = board_stream.write_batch
+
+    def watched(batch, folder, batch_id):
+        plans.append(batch._jdf.queryExecution().executedPlan().toString())
+        write(batch, folder, batch_id)
+
+    monkeypatch.setattr(board_stream, "write_batch", watched)
+    run(board_stream.stream_dispatch_board(spark, landing, ckpt, out, AS_OF, acc, techs, logs["incident_assignments"]))
+    for key in ("customer_account_id", "_link_technician"):
+        assert f"SortMergeJoin [{key}" in plans[-1] and f"BroadcastHashJoin [{key}" not in plans[-1]
