@@ -77,6 +77,16 @@ def _all_unpacked(table: pa.Table, column: str) -> np.ndarray:
     return np.concatenate([_unpacked(p.as_py(), n.as_py()) for p, n in zip(table.column(column), table.column("n"))])
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of each word. Texts are hashed a few at a time, since that takes some 50 times their size."""
+    hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, data, offsets in text_slices(texts):
+        starts, ends, rows = word_spans(data, offsets)
+        hashes.append(SpanHashes(_LOWER[data]).of(starts, ends))
+        places.append(first + rows)
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 def _word_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
     """Documents as word numbers, one row for each slice."""
 
@@ -85,10 +95,9 @@ def _word_slices(docs: DataFrame, slice_bytes: int) -> DataFrame:
 
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for first, data, offsets in text_slices(batch.column("text"), slice_bytes):
+            for first, _, offsets in text_slices(batch.column("text"), slice_bytes):
                 n = len(offsets) - 1
-                starts, ends, rows = word_spans(data, offsets)
-                hashes = SpanHashes(_LOWER[data]).of(starts, ends)
+                hashes, rows = _hashed_words(batch.column("text").slice(first, n))
                 vocabulary, words = np.unique(np.append(hashes, np.uint64(0)), return_inverse=True)
                 sizes = np.bincount(rows, minlength=n)
                 chosen = batch.column("is_target").slice(first, n).to_numpy(zero_copy_only=False).astype(bool)
@@ -157,7 +166,7 @@ class _NGrams:
         firsts = mix(vocabulary[pairs // n] ^ _FIRST)
         keys = np.concatenate([vocabulary, mix(firsts ^ vocabulary[pairs % n])])
         # For each word of the slice the places of the word, its context and the pair.
-        self.places = words, before, pair + n
+        self.places = tuple(p.astype(np.int32) for p in (words, before, pair + n))
         self.order = np.argsort(keys)
         self.keys = keys[self.order]
         # Each part of the table has a range of keys.
@@ -175,22 +184,25 @@ class _NGrams:
 def _requests(slices: DataFrame, parts: int) -> DataFrame:
     """(part, slice, n, keys, *COUNTS): the n-grams of each slice and their counts in it."""
 
+    def request(row: pa.Table) -> pa.RecordBatch:
+        ngrams = _NGrams(row, parts)
+        ends = np.append(ngrams.starts[1:], len(ngrams.keys))
+        steps = np.diff(ngrams.keys, prepend=np.uint64(0))
+        steps[ngrams.starts] = ngrams.keys[ngrams.starts]
+        columns = steps.view(np.int64), *ngrams.counts()
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(ngrams.parts), pa.array(np.full(len(ends), row.column("slice")[0].as_py())), pa.array(ends - ngrams.starts),
+                *(pa.array([_packed(c[a:b]) for a, b in zip(ngrams.starts, ends)], pa.binary()) for c in columns),
+            ],
+            ["part", "slice", "n", "keys", *COUNTS],
+        )
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = pa.Table.from_batches([batch.slice(i, 1)])
-                ngrams = _NGrams(row, parts)
-                ends = np.append(ngrams.starts[1:], len(ngrams.keys))
-                steps = np.diff(ngrams.keys, prepend=np.uint64(0))
-                steps[ngrams.starts] = ngrams.keys[ngrams.starts]
-                columns = steps.view(np.int64), *ngrams.counts()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(ngrams.parts), pa.array(np.full(len(ends), row.column("slice")[0].as_py())), pa.array(ends - ngrams.starts),
-                        *(pa.array([_packed(c[a:b]) for a, b in zip(ngrams.starts, ends)], pa.binary()) for c in columns),
-                    ],
-                    ["part", "slice", "n", "keys", *COUNTS],
-                )
+                # The n-grams of one slice are gone before those of the next are built.
+                yield request(pa.Table.from_batches([batch.slice(i, 1)]))
 
     return slices.mapInArrow(count, f"part long, slice long, n long, keys binary, {' binary, '.join(COUNTS)} binary")
 
@@ -212,7 +224,7 @@ def _summed(requests: pa.Table) -> pa.Table:
 def _count_in_row(rows: np.ndarray, places: np.ndarray) -> np.ndarray:
     """How often the row of each word has its n-gram."""
     _, which, counts = np.unique(rows << 32 | places, return_inverse=True, return_counts=True)
-    return counts[which]
+    return counts.astype(np.int32)[which]
 
 
 def cross_entropy_difference(
@@ -242,17 +254,21 @@ def cross_entropy_difference(
         ngrams = _NGrams(slice_row, parts)
         counts, rows, sizes = counts.sort_by("part"), ngrams.rows, ngrams.sizes
         own = [_count_in_row(rows, p) for p in ngrams.places]
-        losses = []
-        for model, total, member in zip(("target", "background"), totals, (ngrams.in_target, True)):
-            found, contexts = np.zeros((2, len(ngrams.keys)), np.int64)
-            found[ngrams.order] = _all_unpacked(counts, model)
-            contexts[ngrams.order] = _all_unpacked(counts, f"{model}_contexts")
-            word, context, both = (t[p] - o * member for t, p, o in zip((found, contexts, found), ngrams.places, own))
-            single = (word + 1.0) / (total - sizes[rows] * member + n_words)
+
+        def others(column: str, i: int, member: np.ndarray | bool) -> np.ndarray:
+            """For each word, how often other documents have its n-gram."""
+            found = np.zeros(len(ngrams.keys), np.int64)
+            found[ngrams.order] = _all_unpacked(counts, column)
+            return found[ngrams.places[i]] - own[i] * member
+
+        def loss(model: str, total: int, member: np.ndarray | bool) -> np.ndarray:
+            single = (others(model, 0, member) + 1.0) / (total - sizes[rows] * member + n_words)
             # The pair estimate backs off to the single word as far as its context is rare.
-            pair = (both + single) / (context + 1.0)
-            losses.append(-np.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single))
-        means = np.bincount(rows, losses[1] - losses[0], minlength=len(sizes)) / np.maximum(sizes, 1)
+            pair = (others(model, 2, member) + single) / (others(f"{model}_contexts", 1, member) + 1.0)
+            return -np.log(PAIR_WEIGHT * pair + (1 - PAIR_WEIGHT) * single)
+
+        gain = loss("background", totals[1], True) - loss("target", totals[0], ngrams.in_target)
+        means = np.bincount(rows, gain, minlength=len(sizes)) / np.maximum(sizes, 1)
         ids = pa.concat_arrays([c.flatten() for c in slice_row.column("doc_ids").chunks]).take(pa.array(ngrams.docs))
         return pa.table([ids, pa.array(sizes, pa.int64()), pa.array(means, mask=sizes == 0)], ["doc_id", "n_words", "score"])
 

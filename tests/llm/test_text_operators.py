@@ -2,10 +2,12 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -337,6 +339,20 @@ def test_cross_entropy_difference_counts_every_ngram(docs, rows, slice_bytes, pa
         assert got[i].score == (pytest.approx(loss(i, set(texts)) - loss(i, target), abs=1e-9) if words else None)
 
 
+def test_words_of_a_large_slice_are_hashed_in_little_memory():
+    texts = pa.array([prose(1, 2000), None, "", "ONE one"] * 600)
+    n_bytes = texts.nbytes
+    tracemalloc.start()
+    try:
+        hashes, rows = language_model._hashed_words(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_bytes > language_model.SLICE_BYTES * 0.8 and peak < 20 * n_bytes
+    assert np.bincount(rows, minlength=len(texts)).tolist() == [2000, 0, 0, 2] * 600
+    assert (hashes.reshape(600, 2002) == hashes[:2002]).all() and hashes[-1] == hashes[-2]
+
+
 def test_target_documents_can_be_named_by_a_table(spark, docs, rows, monkeypatch):
     named = [i for i, *_ in rows if i % 2] + [rows[1][0]] * 2 + [-5, None]
     ids = spark.createDataFrame([(i,) for i in named], "doc_id long")
